@@ -98,3 +98,17 @@ def local_date(ts: Column, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
 def minutes_between(start: Column, end: Column) -> Column:
     """``end - start`` in minutes with fractions (microsecond precision)."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(60_000_000.0)
+
+
+HOUR_MICROS = 3_600_000_000
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def floor_to_hour(ts: Column) -> Column:
+    """Start of the hour of a ``timestamp_ntz``, computed without the session time zone.
+
+    ``date_trunc`` goes through the session zone and would shift hours in zones
+    with daylight saving or half-hour offsets; microsecond arithmetic does not.
+    """
+    micros = F.timestamp_diff("MICROSECOND", ts_lit(_EPOCH), ts)
+    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(HOUR_MICROS)), ts_lit(_EPOCH))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeops.functions.clock import RunClock, local_date, minutes_between, to_local, ts_lit
+from storeops.functions.clock import RunClock, floor_to_hour, local_date, minutes_between, to_local, ts_lit
 from storeops.functions.text import normalize_person
 from storeops.schemas import (
     CANCELLED,
@@ -178,7 +178,7 @@ def ticket_service_daily(current: DataFrame, offset_hours: int = -3) -> DataFram
 
 
 def local_hour_start(ts: Column, offset_hours: int = -3) -> Column:
-    return F.date_trunc("hour", to_local(ts, offset_hours)).cast("timestamp_ntz")
+    return floor_to_hour(to_local(ts, offset_hours))
 
 
 def hourly_arrivals(first_seen: DataFrame, offset_hours: int = -3) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeops.functions.clock import RunClock
+from storeops.functions.clock import RunClock, floor_to_hour
 from storeops.functions.dates import parse_ymd
 from storeops.operators import attendance as att
 from storeops.operators import stores as st
@@ -265,7 +265,7 @@ def queue_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("store_id", "local_day", "_e.ts", "_e.delta")
     net = events.groupBy("store_id", "local_day", "ts").agg(F.sum("delta").alias("delta"))
     level = running_total(
-        net, ["store_id", "local_day"], ["ts"], F.date_trunc("hour", F.col("ts")), "delta", "waiting"
+        net, ["store_id", "local_day"], ["ts"], floor_to_hour(F.col("ts")), "delta", "waiting"
     )
     peak = level.groupBy("store_id", "local_day").agg(
         F.max("waiting").alias("peak_waiting"),
@@ -285,7 +285,7 @@ def busy_periods(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) ->
     """
     first = tk.earliest_snapshots(tables(spark, tables_dir).tickets.select(*tk.TICKET_COLUMNS))
     arrivals = first.filter(F.col("store_id").isNotNull()).select("store_id", "created_at")
-    sessions = gap_sessions(arrivals, "store_id", "created_at", gap_minutes, F.date_trunc("hour", F.col("created_at")))
+    sessions = gap_sessions(arrivals, "store_id", "created_at", gap_minutes, floor_to_hour(F.col("created_at")))
     return sessions.select(
         "store_id",
         F.col("session_start").cast("timestamp_ntz"),

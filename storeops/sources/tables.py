@@ -20,6 +20,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def table_glob(tables_dir: str, name: str) -> str:
+    """A glob matching exactly the table's path, whether it is one file or a folder.
+
+    Spark's file stream source takes a folder or a glob, not a single file; a
+    one-letter character class turns the plain path into a glob with one match.
+    """
+    return os.path.join(tables_dir, f"[{name[0]}]{name[1:]}.parquet")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one lake table with its declared schema."""
     schema = TABLES[name]
