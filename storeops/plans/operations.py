@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from storeops.functions.clock import RunClock, floor_to_hour
 from storeops.functions.dates import parse_ymd
 from storeops.operators import attendance as att
+from storeops.operators.forecast import hourly_arrival_forecast
 from storeops.operators import stores as st
 from storeops.operators import tickets as tk
 from storeops.operators.people import (
@@ -350,3 +351,15 @@ def unreachable_staff(spark: SparkSession, tables_dir: str, as_of=None, offset:
 
 def punch_day_column(text_col: str = "punch_date"):
     return parse_ymd(F.col(text_col))[1]
+
+
+def queue_demand_forecast(
+    spark: SparkSession, tables_dir: str, as_of=None, weeks: int = 4, horizon_hours: int = 168
+) -> DataFrame:
+    """Chat arrivals per store and local hour forecast from the same weekday-hour of past weeks.
+
+    Tickets are counted once each, in their state known at the run instant.
+    """
+    clock = run_clock(spark, as_of)
+    current = tk.current_tickets(tables(spark, tables_dir).tickets, clock.as_of)
+    return hourly_arrival_forecast(current, clock.as_of, weeks, horizon_hours, clock.offset_hours)

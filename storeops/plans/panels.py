@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from storeops.operators import attainment as att
 from storeops.operators import flash
+from storeops.operators.forecast import daily_sales_forecast
 from storeops.operators.people import LOGIN_OFFSET, SELLER_COMPANY
 from storeops.operators.people import seller_roster as roster_of
 from storeops.operators.sequences import connected_components
@@ -179,3 +180,16 @@ def staff_sharing_clusters(spark: SparkSession, tables_dir: str, as_of=None) ->
     return labels.join(sizes, "component").select(
         "store_id", F.col("component").alias("cluster_id"), "cluster_size"
     )
+
+
+def sales_forecast(
+    spark: SparkSession, tables_dir: str, as_of=None, lookback_days: int = 56, recent_days: int = 7
+) -> DataFrame:
+    """Daily merchandise sales per store forecast for the rest of the month.
+
+    History ends yesterday; the forecast is the store's recent daily level times
+    its weekday index over the last ``lookback_days`` days.
+    """
+    clock = run_clock(spark, as_of)
+    merch = tables(spark, tables_dir).merchandise_sales
+    return daily_sales_forecast(merch, clock.yesterday, lookback_days, recent_days)
