@@ -156,20 +156,46 @@ def _has(v: Column, field: str) -> Column:
 ISO_INSTANT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)(Z|[+-][0-9]{2}:?[0-9]{2})?$"
 
 
-def parse_utc_instant(text: Column) -> Column:
-    """ISO-8601 text as a UTC ``timestamp_ntz``; NULL when the text does not parse.
+def with_utc_instants(df: DataFrame, texts: dict[str, str]) -> DataFrame:
+    """Add each ``out`` column of ``texts`` as the ISO-8601 text column parsed to UTC.
 
-    A ``Z`` or numeric offset is applied; text without one is read as UTC.
+    The value is a ``timestamp_ntz``, NULL when the text does not parse. A ``Z``
+    or numeric offset is applied; text without one is read as UTC. Each step is
+    its own projection, so every regex runs once per value instead of once per
+    place the parsed value is used.
     """
-    wall = F.concat_ws(" ", F.regexp_extract(text, ISO_INSTANT, 1), F.regexp_extract(text, ISO_INSTANT, 2))
-    ts = F.when(text.rlike(ISO_INSTANT), wall.try_cast("timestamp_ntz"))
-    zone = F.regexp_extract(text, ISO_INSTANT, 4)
-    digits = F.regexp_replace(zone, ":", "")
-    sign = F.when(F.substring(digits, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    minutes = F.when(
-        (zone == "") | (zone == "Z"), F.lit(0)
-    ).otherwise(sign * (F.substring(digits, 2, 2).cast("int") * 60 + F.substring(digits, 4, 2).cast("int")))
-    return F.when(ts.isNotNull(), ts - F.make_dt_interval(mins=minutes))
+    def tmp(out: str, part: str) -> str:
+        return f"_{out}_{part}"
+
+    df = df.withColumns(
+        {
+            tmp(out, part): F.regexp_extract(F.col(text), ISO_INSTANT, idx)
+            for out, text in texts.items()
+            for part, idx in (("day", 1), ("time", 2), ("zone", 4))
+        }
+        | {tmp(out, "ok"): F.col(text).rlike(ISO_INSTANT) for out, text in texts.items()}
+    )
+
+    def offset_minutes(zone: Column) -> Column:
+        digits = F.regexp_replace(zone, ":", "")
+        sign = F.when(F.substring(digits, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+        whole = F.substring(digits, 2, 2).cast("int") * 60 + F.substring(digits, 4, 2).cast("int")
+        return F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(sign * whole)
+
+    df = df.withColumns(
+        {
+            tmp(out, "wall"): F.when(
+                F.col(tmp(out, "ok")),
+                F.concat_ws(" ", F.col(tmp(out, "day")), F.col(tmp(out, "time"))).try_cast("timestamp_ntz"),
+            )
+            for out in texts
+        }
+        | {tmp(out, "mins"): offset_minutes(F.col(tmp(out, "zone"))) for out in texts}
+    )
+    df = df.withColumns(
+        {out: F.col(tmp(out, "wall")) - F.make_dt_interval(mins=F.col(tmp(out, "mins"))) for out in texts}
+    )
+    return df.drop(*(tmp(out, part) for out in texts for part in ("day", "time", "zone", "ok", "wall", "mins")))
 
 
 # Source field of each ticket column and whether the document must carry it.
@@ -190,25 +216,32 @@ def parse_ticket_documents(lines: DataFrame) -> ParsedExport:
 
     A line must be a JSON object carrying ``_id``, ``dataHoraCadastro`` and
     ``exportedAt``, and every timestamp it carries must parse. Absent fields are
-    NULL and unknown fields are ignored.
+    NULL and unknown fields are ignored. The document is parsed once, each field
+    is read once, and the quarantine reason refers to the read columns.
     """
     v, is_object = _json_object(F.col("line"))
     docs = lines.withColumn("_v", v).withColumn("_obj", is_object)
-    cols = {}
+    instants = {c: f"_text_{c}" for c, (_, kind, _) in TICKET_FIELDS.items() if kind == "instant"}
+    docs = docs.withColumns(
+        {f"_has_{c}": _has(F.col("_v"), source) for c, (source, _, _) in TICKET_FIELDS.items()}
+        | {
+            (instants[c] if kind == "instant" else c): F.try_variant_get(
+                F.col("_v"), f"$.{source}", "string" if kind == "instant" else kind
+            )
+            for c, (source, kind, _) in TICKET_FIELDS.items()
+        }
+    )
+    docs = with_utc_instants(docs, instants)
     reason = F.when(~F.col("_obj"), F.lit("not a JSON object"))
     for column, (source, kind, required) in TICKET_FIELDS.items():
-        present = _has(F.col("_v"), source)
+        present = F.col(f"_has_{column}")
         if required:
             reason = reason.when(~present, F.lit(f"missing {source}"))
         if kind == "instant":
-            value = parse_utc_instant(F.try_variant_get(F.col("_v"), f"$.{source}", "string"))
-            reason = reason.when(present & value.isNull(), F.lit(f"{source} is not an ISO-8601 instant"))
-        else:
-            value = F.try_variant_get(F.col("_v"), f"$.{source}", kind)
-        cols[column] = value
+            reason = reason.when(present & F.col(column).isNull(), F.lit(f"{source} is not an ISO-8601 instant"))
     docs = docs.withColumn("_reason", reason)
     rows = docs.filter(F.col("_reason").isNull()).select(
-        *(cols[c].cast(TABLES["tickets"][c].dataType).alias(c) for c in TICKET_COLUMNS)
+        *(F.col(c).cast(TABLES["tickets"][c].dataType).alias(c) for c in TICKET_COLUMNS)
     )
     return ParsedExport(rows, _quarantine(docs.filter(F.col("_reason").isNotNull()), F.col("_reason")))
 
