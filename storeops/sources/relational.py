@@ -88,6 +88,24 @@ def in_months(months: Iterable[tuple[int, int]]) -> Column:
     return cond
 
 
+def write_sales_copy(spark: SparkSession, source: DataFrame, target: str, months: Iterable[tuple[int, int]] | None = None) -> DataFrame:
+    """Write a sales table read from any source into ``target``; return the copy as read back.
+
+    ``months`` limits the copy (and the replaced partitions) to those
+    ``(year, month)`` pairs; ``None`` copies everything. Column names are
+    lower-cased; rows keep their repeats and NULLs and columns their types.
+    """
+    source = source.toDF(*(c.lower() for c in source.columns))
+    if months is not None:
+        source = source.filter(in_months(list(months)))
+    schema = source.schema
+    write_partitions(source, target, SALES_PARTITIONS)
+    copy = spark.read.parquet(target)
+    if months is not None:
+        copy = copy.filter(in_months(list(months)))
+    return copy.select(*(F.col(f.name).cast(f.dataType) for f in schema))
+
+
 def copy_sales_table(
     spark: SparkSession,
     url: str,
@@ -100,21 +118,12 @@ def copy_sales_table(
     num_partitions: int = 8,
     properties: dict | None = None,
 ) -> DataFrame:
-    """Copy a sales table into ``target`` and return the lake copy as read back.
+    """Copy a relational sales table into ``target`` with sliced JDBC reads.
 
-    ``months`` limits the copy (and the replaced partitions) to those
-    ``(year, month)`` pairs; ``None`` copies everything. Rows keep their
-    repeats and NULLs; columns keep the source's names and types.
+    The month filter is applied before any action, so Spark pushes it into each
+    slice's ``WHERE`` clause.
     """
     source = read_sql_table(
         spark, url, table, partition_column, lower_bound, upper_bound, num_partitions, properties
     )
-    source = source.toDF(*(c.lower() for c in source.columns))
-    if months is not None:
-        source = source.filter(in_months(list(months)))
-    schema = source.schema
-    write_partitions(source, target, SALES_PARTITIONS)
-    copy = spark.read.parquet(target)
-    if months is not None:
-        copy = copy.filter(in_months(list(months)))
-    return copy.select(*(F.col(f.name).cast(f.dataType) for f in schema))
+    return write_sales_copy(spark, source, target, months)
