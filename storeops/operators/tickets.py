@@ -177,6 +177,45 @@ def ticket_service_daily(current: DataFrame, offset_hours: int = -3) -> DataFram
     )
 
 
+def ticket_abandonment(snapshots: DataFrame, offset_hours: int = -3) -> DataFrame:
+    """Per store and local day: chat tickets that ended cancelled without ever being started.
+
+    Reads the whole snapshot history, not just the current state. A ticket is
+    abandoned when its latest snapshot says cancelled and no snapshot ever carried
+    a start time. Cancelled tickets have no cancel time of their own, so the
+    first export that shows the ticket cancelled bounds how long the customer
+    waited before giving up. Two partial aggregations: per ticket, then per
+    store and day.
+    """
+    per_ticket = snapshots.groupBy("ticket_id").agg(
+        F.max_by(F.struct("store_id", "status", "created_at"), F.col("exported_at")).alias("_s"),
+        F.min(F.when(F.col("status") == CANCELLED, F.col("exported_at"))).alias("cancel_seen_at"),
+        F.count("started_at").alias("_starts"),
+    )
+    t = per_ticket.select(
+        "_s.store_id",
+        "_s.created_at",
+        "cancel_seen_at",
+        ((F.col("_s.status") == CANCELLED) & (F.col("_starts") == 0)).alias("_abandoned"),
+    ).filter(F.col("store_id").isNotNull())
+    gave_up = F.when(F.col("_abandoned"), minutes_between(F.col("created_at"), F.col("cancel_seen_at")))
+    daily = t.groupBy("store_id", local_date(F.col("created_at"), offset_hours).alias("local_day")).agg(
+        F.count(F.lit(1)).alias("created"),
+        F.count_if(F.col("_abandoned")).alias("abandoned"),
+        F.avg(gave_up).alias("avg_minutes_to_cancel"),
+        F.max(gave_up).alias("max_minutes_to_cancel"),
+    )
+    return daily.select(
+        "store_id",
+        "local_day",
+        "created",
+        "abandoned",
+        (F.col("abandoned") / F.col("created")).alias("abandoned_share"),
+        "avg_minutes_to_cancel",
+        "max_minutes_to_cancel",
+    )
+
+
 def local_hour_start(ts: Column, offset_hours: int = -3) -> Column:
     return floor_to_hour(to_local(ts, offset_hours))
 

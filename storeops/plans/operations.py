@@ -218,6 +218,15 @@ def ticket_service_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tk.ticket_service_daily(tk.current_tickets(tables(spark, tables_dir).tickets))
 
 
+def ticket_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and local day: tickets cancelled before any seller started them.
+
+    Reports their share of the day's tickets and the minutes from creation to
+    the first export that shows each one cancelled.
+    """
+    return tk.ticket_abandonment(tables(spark, tables_dir).tickets)
+
+
 def hourly_ticket_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticket arrivals per store and local hour, each ticket once."""
     return tk.hourly_arrivals(tk.current_tickets(tables(spark, tables_dir).tickets))
