@@ -127,16 +127,22 @@ def _transition(kept, candidate, newer_wins: bool):
 
 
 def _ticket_deltas(newer_wins: bool):
-    """The per-ticket state function: keep the newest (or oldest) snapshot, emit deltas."""
+    """The per-ticket state function: keep the newest (or oldest) snapshot, emit deltas.
+
+    It runs once per ticket touched by a batch, so it reads values straight from
+    the column arrays and builds one small output frame, with no per-row pandas
+    indexing.
+    """
+    out_columns = ["store_id", "exported_us", "tag", "n"]
 
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         candidate = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            idx = pdf["exported_us"].idxmax() if newer_wins else pdf["exported_us"].idxmin()
-            row = pdf.loc[idx]
-            cand = (int(row["exported_us"]), _nullable_long(row["store_id"]), int(row["tag"]))
+            exported = pdf["exported_us"].to_numpy()
+            i = int(exported.argmax() if newer_wins else exported.argmin())
+            cand = (int(exported[i]), _nullable_long(pdf["store_id"].iat[i]), int(pdf["tag"].iat[i]))
             if candidate is None or (cand[0] > candidate[0] if newer_wins else cand[0] < candidate[0]):
                 candidate = cand
         if candidate is None:
@@ -152,9 +158,16 @@ def _ticket_deltas(newer_wins: bool):
         rows = [(enter[1], enter[0], enter[2], 1)]
         if leave is not None:
             rows.append((leave[1], leave[0], leave[2], -1))
-        out = pd.DataFrame(rows, columns=["store_id", "exported_us", "tag", "n"])
-        out["store_id"] = out["store_id"].astype("Int64")
-        yield out
+        stores, exported_us, tags, ns = zip(*rows)
+        yield pd.DataFrame(
+            {
+                "store_id": pd.array(stores, dtype="Int64"),
+                "exported_us": pd.array(exported_us, dtype="int64"),
+                "tag": pd.array(tags, dtype="int64"),
+                "n": pd.array(ns, dtype="int64"),
+            },
+            columns=out_columns,
+        )
 
     return step
 
