@@ -2,9 +2,11 @@
 
 The export table holds one row per ticket snapshot. Every ticket job starts from
 the *current* state at an instant: per ticket, the snapshot with the greatest
-``exported_at`` not after the instant. That is one hash aggregate on
-``ticket_id`` with ``max_by`` (partial aggregation on the map side), not a window
-sort, and a ticket's snapshots are few, so no key can grow a hot group.
+``exported_at`` not after the instant. That is one aggregation on ``ticket_id``
+with ``max_by``, combined partially on the map side before the shuffle (sort-based,
+since the buffer holds strings), not a window over the table. Because of the map-side
+combine, even a ticket holding a third of all snapshots reaches its reducer as one row
+per map task.
 """
 
 from __future__ import annotations
