@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from storeops.functions.dates import parse_hhmm_minute, parse_ymd
 from storeops.schemas import TABLES, TICKET_COLUMNS
@@ -51,8 +52,7 @@ def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def _quarantine(rows: DataFrame, reason: Column) -> DataFrame:
-    return rows.select("file", "line_no", "line", reason.alias("reason"))
+REASON = "_reason"
 
 
 # ------------------------------------------------------------ store master
@@ -73,8 +73,40 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
 @dataclass
 class ParsedExport:
-    rows: DataFrame
-    quarantine: DataFrame
+    """Every numbered line with its parsed fields and ``_reason``, NULL for a good line.
+
+    ``rows`` and ``quarantine`` are the two sides of that one frame. A job that
+    writes both should call :meth:`persisted` first. Otherwise the optimizer
+    pushes each side's filter into the parse, and every field is parsed again
+    for the filter and once more for each output.
+    """
+
+    docs: DataFrame
+    row_columns: dict[str, Column]
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.docs.filter(F.col(REASON).isNull()).select(
+            *(value.alias(name) for name, value in self.row_columns.items())
+        )
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return self.docs.filter(F.col(REASON).isNotNull()).select(
+            "file", "line_no", "line", F.col(REASON).alias("reason")
+        )
+
+    def persisted(self) -> ParsedExport:
+        """The same export over a cached frame of only the line, its typed fields and reason."""
+        # Typed only on good lines: a cast of a quarantined line's text could fail.
+        typed = [F.when(F.col(REASON).isNull(), value).alias(name) for name, value in self.row_columns.items()]
+        kept = self.docs.select("file", "line_no", "line", *typed, REASON)
+        return ParsedExport(
+            kept.persist(StorageLevel.MEMORY_AND_DISK), {name: F.col(name) for name in self.row_columns}
+        )
+
+    def unpersist(self) -> None:
+        self.docs.unpersist()
 
 
 def _csv_fields(line: Column, width: int, sep: str) -> Column:
@@ -113,14 +145,15 @@ def parse_store_master(lines: DataFrame, sep: str = ";") -> ParsedExport:
     for source in STORE_MASTER_IDS:
         text = field(source)
         bad = bad | (text.isNotNull() & ~F.coalesce(text.rlike(WHOLE_NUMBER) & text.try_cast("long").isNotNull(), F.lit(False)))
-    parsed = parsed.withColumn("_bad", bad)
-
     schema = {f.name: f.dataType for f in TABLES["stores"].fields}
-    rows = parsed.filter(~F.col("_bad")).select(
-        *(field(src).cast(schema[dst]).alias(dst) for src, dst in STORE_MASTER_COLUMNS.items())
+    parsed = parsed.select(
+        "file",
+        "line_no",
+        "line",
+        *(field(src).alias(dst) for src, dst in STORE_MASTER_COLUMNS.items()),
+        F.when(bad, F.lit("store or manager code is not a whole number")).alias(REASON),
     )
-    quarantine = _quarantine(parsed.filter(F.col("_bad")), F.lit("store or manager code is not a whole number"))
-    return ParsedExport(rows, quarantine)
+    return ParsedExport(parsed, {dst: F.col(dst).cast(schema[dst]) for dst in STORE_MASTER_COLUMNS.values()})
 
 
 def read_store_master(spark: SparkSession, paths: str | list[str], sep: str = ";") -> ParsedExport:
@@ -131,9 +164,12 @@ def ingest_store_master(
     spark: SparkSession, paths: str | list[str], dest: str, quarantine_dest: str, sep: str = ";"
 ) -> DataFrame:
     """Read the store master text, write the typed store table and its quarantine."""
-    parsed = read_store_master(spark, paths, sep)
-    parsed.rows.write.mode("overwrite").parquet(dest)
-    parsed.quarantine.write.mode("overwrite").parquet(quarantine_dest)
+    parsed = read_store_master(spark, paths, sep).persisted()
+    try:
+        parsed.rows.write.mode("overwrite").parquet(dest)
+        parsed.quarantine.write.mode("overwrite").parquet(quarantine_dest)
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(dest)
 
 
@@ -141,9 +177,13 @@ def ingest_store_master(
 
 
 def _json_object(line: Column) -> tuple[Column, Column]:
-    """``(variant, is_object)`` for one text line."""
+    """``(variant, is_object)`` for one text line.
+
+    A line that parses and whose first character after JSON whitespace is ``{``
+    is an object. This avoids deriving the whole document's schema per line.
+    """
     v = F.try_parse_json(line)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(v.isNotNull() & line.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
     return v, is_object
 
 
@@ -239,11 +279,8 @@ def parse_ticket_documents(lines: DataFrame) -> ParsedExport:
             reason = reason.when(~present, F.lit(f"missing {source}"))
         if kind == "instant":
             reason = reason.when(present & F.col(column).isNull(), F.lit(f"{source} is not an ISO-8601 instant"))
-    docs = docs.withColumn("_reason", reason)
-    rows = docs.filter(F.col("_reason").isNull()).select(
-        *(F.col(c).cast(TABLES["tickets"][c].dataType).alias(c) for c in TICKET_COLUMNS)
-    )
-    return ParsedExport(rows, _quarantine(docs.filter(F.col("_reason").isNotNull()), F.col("_reason")))
+    docs = docs.withColumn(REASON, reason)
+    return ParsedExport(docs, {c: F.col(c).cast(TABLES["tickets"][c].dataType) for c in TICKET_COLUMNS})
 
 
 PUNCH_FIELDS = {
@@ -272,9 +309,8 @@ def parse_punch_documents(lines: DataFrame) -> ParsedExport:
         .when(F.col("punch_date").isNull(), F.lit("missing dt_mrred"))
         .when(~valid, F.lit("dt_mrred is not a calendar date"))
     )
-    docs = docs.withColumn("_reason", reason)
-    rows = docs.filter(F.col("_reason").isNull()).select(*PUNCH_TABLE_COLUMNS)
-    return ParsedExport(rows, _quarantine(docs.filter(F.col("_reason").isNotNull()), F.col("_reason")))
+    docs = docs.withColumn(REASON, reason)
+    return ParsedExport(docs, {c: F.col(c) for c in PUNCH_TABLE_COLUMNS})
 
 
 # ------------------------------------------------------------ incremental ingestion
@@ -318,22 +354,25 @@ def ingest_exports(
         paths = [r["path"] for r in batch.collect()]
         if not paths:
             return
-        parsed = parse(numbered_lines(spark, paths))
+        parsed = parse(numbered_lines(spark, paths)).persisted()
         tag = F.lit(batch_id).cast("long").alias(BATCH_COLUMN)
-        (
-            parsed.rows.select("*", tag)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by, BATCH_COLUMN)
-            .parquet(dest)
-        )
-        (
-            parsed.quarantine.select("*", tag)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(quarantine_dest)
-        )
+        try:
+            (
+                parsed.rows.select("*", tag)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*partition_by, BATCH_COLUMN)
+                .parquet(dest)
+            )
+            (
+                parsed.quarantine.select("*", tag)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BATCH_COLUMN)
+                .parquet(quarantine_dest)
+            )
+        finally:
+            parsed.unpersist()
 
     query = files.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination(timeout_s)
