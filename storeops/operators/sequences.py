@@ -141,14 +141,13 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         left_labels = pairs.join(labels, right).groupBy(left).agg(F.min("_label").alias("_l"))
         new = pairs.join(left_labels, left).groupBy(right).agg(F.min("_l").alias("_label"))
         new = checkpoint_dataframe(new)
-        changed = (
+        settled = (
             new.alias("n")
             .join(labels.alias("o"), right)
             .filter(F.col("n._label") != F.col("o._label"))
-            .limit(1)
-            .count()
+            .isEmpty()
         )
         labels = new
-        if changed == 0:
+        if settled:
             break
     return labels.withColumnRenamed("_label", "component")
