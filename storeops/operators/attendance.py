@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeops.functions.dates import parse_hhmm_minute, parse_ymd
+from storeops.operators.sequences import running_total
 
 PUNCH_COMPANY = 21
 
@@ -99,19 +100,21 @@ def valid_punches(punches: DataFrame) -> DataFrame:
 def punch_pairs(valid: DataFrame) -> DataFrame:
     """Pair sorted punches 1st-2nd, 3rd-4th... per employee, store and day.
 
-    A window partition is one person's punches in one store on one day, bounded
-    by what a person can punch in a day.
+    A punch's place in its day comes from a running count split by the minute of
+    the day, so no window holds a whole employee-day. The i-th punch then meets
+    the (i+1)-th through an equi-join on the day key and place, which hashes on
+    the place too, so even an employee-day holding a large share of all punches
+    spreads over many tasks.
     """
     day_key = ["employee_id", "store_id", "work_day"]
-    w = Window.partitionBy(*day_key).orderBy("minute", "punch_id")
-    ordered = valid.withColumn("_rn", F.row_number().over(w)).withColumn(
-        "_next", F.lead("minute").over(w)
+    ranked = running_total(
+        valid.withColumn("_one", F.lit(1)), day_key, ["minute", "punch_id"], F.col("minute"), "_one", "_rn"
     )
-    return ordered.filter((F.col("_rn") % 2) == 1).select(
-        *day_key,
-        F.col("minute").alias("start_minute"),
-        F.col("_next").alias("end_minute"),
+    starts = ranked.filter((F.col("_rn") % 2) == 1).select(*day_key, "_rn", F.col("minute").alias("start_minute"))
+    ends = ranked.filter((F.col("_rn") % 2) == 0).select(
+        *day_key, (F.col("_rn") - 1).alias("_rn"), F.col("minute").alias("end_minute")
     )
+    return starts.join(ends, [*day_key, "_rn"], "left").select(*day_key, "start_minute", "end_minute")
 
 
 def worked_minutes(punches: DataFrame) -> DataFrame:

@@ -205,3 +205,27 @@ def test_company_scope_filter_matches_raw_employees(spark, sf001, odd, folder):
     want = sorted([("incentives", i, "21") for i in ids] + [("schedule_params", i, "21") for i in ids])
     got = sorted(tuple(r) for r in operations.company_scope_filter(spark, tables_dir).collect())
     assert got == want
+
+
+def test_punch_pairs_match_sorted_pairing(spark):
+    from storeops.operators.attendance import punch_pairs
+
+    day = dt.date(2024, 1, 10)
+    rows = []
+    # One busy employee-day spread over many minutes, with ties on the minute.
+    for i in range(301):
+        rows.append((f"p{i:03d}", 1, 7, day, (i * 7) % 1440))
+    # A short day with an unmatched last punch, and a day of exactly two punches.
+    rows += [("q1", 2, 7, day, 480), ("q2", 2, 7, day, 720), ("q3", 2, 7, day, 900)]
+    rows += [("r1", 3, 8, day, 600), ("r2", 3, 8, day, 600)]
+    valid = spark.createDataFrame(rows, "punch_id string, employee_id long, store_id long, work_day date, minute int")
+    want = []
+    by_key = defaultdict(list)
+    for pid, e, s, d, m in rows:
+        by_key[(e, s, d)].append((m, pid))
+    for (e, s, d), punches in by_key.items():
+        ordered = [m for m, _ in sorted(punches)]
+        for i in range(0, len(ordered), 2):
+            want.append((e, s, d, ordered[i], ordered[i + 1] if i + 1 < len(ordered) else None))
+    got = [tuple(r) for r in punch_pairs(valid).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
