@@ -16,6 +16,7 @@ from storeops.operators import tickets as tk
 from storeops.operators.people import LOGIN_OFFSET, observers
 from storeops.plans.common import run_clock, tables
 from storeops.plans.operations import _on_duty_sellers, _window_start
+from storeops.session import checkpoint_dataframe
 from storeops.sources.tables import Tables
 
 OUTBOX_TAIL = ["type", "image_url", "send_at", "text", "intent"]
@@ -104,7 +105,10 @@ def daily_outbox(
     """
     clock = run_clock(spark, as_of)
     t = tables(spark, tables_dir)
-    current = tk.current_tickets(t.tickets, clock.as_of)
+    # Seller rows, manager rows and observer copies all read the current tickets.
+    # Writing them once to the shared checkpoint folder (one row per ticket)
+    # spares every branch its own scan and shuffle of the whole snapshot history.
+    current = checkpoint_dataframe(tk.current_tickets(t.tickets, clock.as_of))
     sellers = _seller_alerts(t, clock, offset, al.SELLER_TEMPLATES, current)
     managers, mirrors = _manager_outbox(t, clock, start, offset, al.MANAGER_TEMPLATES, current)
     run_date = F.lit(clock.local_date.isoformat()).cast("date")
