@@ -1,0 +1,52 @@
+"""Connected components of a large undirected graph given as edge rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storeops.session import checkpoint_dataframe
+
+
+def _to_smallest(pairs: DataFrame) -> DataFrame:
+    """(u, v) pairs with the smallest neighbour of each u added as ``low``."""
+    low = pairs.groupBy("u").agg(F.min("v").alias("low"))
+    return pairs.join(low, "u")
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges`` (u, v) with the smallest node it reaches.
+
+    Alternates two steps until nothing changes: every node links its larger
+    neighbours to its smallest one, then its smaller neighbours likewise. The graph
+    turns into stars in a number of rounds that grows with the logarithm of its
+    size, not with its diameter. Edges are never expanded into all pairs of a group,
+    and each round is written to the shared checkpoint folder.
+
+    Returns (node, component). Nodes without an edge to another node are absent.
+    """
+    edges = checkpoint_dataframe(
+        edges.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    )
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = (
+            _to_smallest(both)
+            .filter("v > u")
+            .select(F.col("v").alias("u"), F.least("u", "low").alias("v"))
+            .distinct()
+        )
+        small = _to_smallest(large)
+        edges = checkpoint_dataframe(
+            small.select("u", F.col("low").alias("v"))
+            .unionByName(small.filter("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v")))
+            .distinct()
+        )
+        now = edges.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    )
