@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeops.llm import lines, packing, quality, simhash
+from storeops.llm import licenses, lines, packing, quality, simhash, topk
 from storeops.llm.texts import read
 from storeops.session import checkpoint_dataframe
 
@@ -47,3 +47,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document's token pieces in sequences of 2048 tokens."""
     docs = read(spark, tables_dir, "documents")
     return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices and labels of every document."""
+    return licenses.scan(read(spark, tables_dir, "documents"))
+
+
+def vector_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors for every fiftieth one."""
+    return topk.top_k(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
