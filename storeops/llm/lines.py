@@ -10,7 +10,7 @@ is missed; a false positive costs one more row in the exact count.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -18,12 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeops.llm.bloom import filter_bits, known, repeat_filter
 from storeops.llm.texts import code_points, utf8
 from storeops.session import checkpoint_dataframe
 
-SLICE_BYTES = 1 << 16
-BITS_PER_DOCUMENT = 512
-
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
     """The line trimmed and with A-Z lower-cased, or None if it is too short to count."""
@@ -39,67 +37,8 @@ def line_keys(text: bytes, min_chars: int) -> set[bytes]:
     return keys
 
 
-def probes(keys: list[bytes], bits: int) -> np.ndarray:
-    """Two bit positions for each key, as an array of shape (2, keys)."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
-    return np.stack([hashes & np.uint64(bits - 1), (hashes >> np.uint64(32)) & np.uint64(bits - 1)]).astype(np.int64)
-
-
-def known(filled: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Which keys have both of their bits set in the packed filter."""
-    return ((filled[at >> 3] >> (at & 7).astype(np.uint8)) & 1).all(axis=0)
-
-
-def fill(filled: np.ndarray, at: np.ndarray) -> None:
-    at = at.ravel()
-    np.bitwise_or.at(filled, at >> 3, np.left_shift(1, at & 7).astype(np.uint8))
-
-
-def filter_bits(documents: int, most: int = 1 << 29) -> int:
-    """A power of two that gives each document's lines room; ``most`` bounds the memory.
-
-    Beyond the bound the filters let more lines through to the exact count, whose
-    result stays the same.
-    """
-    return min(most, 1 << max(20, (documents * BITS_PER_DOCUMENT - 1).bit_length()))
-
-
-def repeat_filter(docs: DataFrame, text: str, min_chars: int, bits: int) -> np.ndarray:
-    """The filter of keys that stand in two or more rows of ``docs``.
-
-    Each task fills its own pair of filters and sends only their non-empty slices.
-    Merged, a bit counts as seen twice if one side has it twice or both have it once.
-    """
-
-    def fill_both(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
-        for batch in batches:
-            for data in batch["data"]:
-                if keys := list(line_keys(data, min_chars)):
-                    at = probes(keys, bits)
-                    fill(twice, at[:, known(once, at)])
-                    fill(once, at)
-        for k in range(0, len(once), SLICE_BYTES):
-            part = once[k : k + SLICE_BYTES]
-            if part.any():
-                yield pd.DataFrame({"slice": [k], "once": [part.tobytes()], "twice": [twice[k : k + SLICE_BYTES].tobytes()]})
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for k, a, b in zip(batch["slice"], batch["once"], batch["twice"]):
-                a, b = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
-                once, twice = merged.get(k, (np.zeros_like(a), np.zeros_like(b)))
-                merged[k] = once | a, twice | b | (once & a)
-        for k, (_, twice) in merged.items():
-            if twice.any():
-                yield pd.DataFrame({"slice": [k], "twice": [twice.tobytes()]})
-
-    parts = docs.select(utf8(text).alias("data")).mapInPandas(fill_both, "slice long, once binary, twice binary")
-    whole = np.zeros(bits // 8, np.uint8)
-    for row in parts.repartition("slice").mapInPandas(merge, "slice long, twice binary").toLocalIterator():
-        whole[row["slice"] : row["slice"] + SLICE_BYTES] = np.frombuffer(row["twice"], np.uint8)
-    return whole
+def key_hashes(keys: Iterable[bytes]) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(key) for key in keys], np.uint64)
 
 
 def digest(key: bytes) -> bytes:
@@ -108,14 +47,18 @@ def digest(key: bytes) -> bytes:
 
 def shared_lines(docs: DataFrame, doc_id: str, text: str, min_chars: int, min_docs: int) -> DataFrame:
     """Per document the digests of the lines it must drop: (_id, _drop array<binary>)."""
-    bits = filter_bits(docs.count())
-    repeats = docs.sparkSession.sparkContext.broadcast(repeat_filter(docs, text, min_chars, bits))
+
+    def hashed(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        return key_hashes(line_keys(data, min_chars)), np.zeros(0, np.uint64)
+
+    filled = repeat_filter(docs.select(utf8(text).alias("data")), hashed, filter_bits(docs.count()))
+    repeats = docs.sparkSession.sparkContext.broadcast(filled)
 
     @F.pandas_udf("array<binary>")
     def suspects(texts: pd.Series) -> pd.Series:
         def of(data: bytes) -> list[bytes]:
             keys = list(line_keys(data, min_chars))
-            return [digest(k) for k, hit in zip(keys, known(repeats.value, probes(keys, bits))) if hit] if keys else []
+            return [digest(k) for k, hit in zip(keys, known(repeats.value, key_hashes(keys))) if hit] if keys else []
 
         return texts.map(of)
 
@@ -123,8 +66,10 @@ def shared_lines(docs: DataFrame, doc_id: str, text: str, min_chars: int, min_do
         docs.select(F.col(doc_id).alias("_id"), F.explode(suspects(utf8(text))).alias("_line"))
     )
     counted = found.groupBy("_line").agg(F.count(F.lit(1)).alias("_n"), F.max("_id").alias("_keeper"))
+    # Written once, so that the join can split the rows of a very common line.
+    shared = checkpoint_dataframe(counted.filter(F.col("_n") >= min_docs))
     return (
-        found.join(counted.filter(F.col("_n") >= min_docs), "_line")
+        found.join(shared, "_line")
         .filter(F.col("_id") != F.col("_keeper"))
         .groupBy("_id")
         .agg(F.collect_set("_line").alias("_drop"))

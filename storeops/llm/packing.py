@@ -8,44 +8,84 @@ place by joining the plan on its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
+from array import array
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 from functools import cache
+from itertools import compress
+from operator import not_
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
-from storeops.llm.texts import utf8
 from storeops.session import checkpoint_dataframe
 
 RANK_ROWS = 50_000
 CACHED_WORDS = 1_000_000
+BATCH_TEXTS = 4096
+MARKS = ".,;:!?"
+
+
+@cache
+def ends_in_letter(char: str) -> bool:
+    """Whether a word's last character is still a letter once it is normalised."""
+    return unicodedata.normalize("NFC", char.lower())[-1:].isalpha()
 
 
 class WordEncoder:
-    """Encodes texts word by word, each distinct word once while the cache has room.
+    """Encodes texts by their distinct words, each once while the cache has room.
 
-    Tokens never cross white space in the vocabularies this serves: they drop it.
+    It serves vocabularies that lower-case texts and drop white space, so tokens never
+    cross it. Letters and punctuation marks don't share a token either: a word is
+    encoded without the marks that end it.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.ids: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = [text.split() for text in texts]
+        self.normalised = Tokenizer.from_file(path)
+        self.normalised.encode_special_tokens = True
+        self.normalised.normalizer = normalizers.Sequence([])
+        self.ids: dict[str, bytes] = {}
+
+    def learn(self, words: list[str]) -> None:
+        """Put the ids of new words in the cache."""
+        stems = {word: word.rstrip(MARKS) for word in words}
+        whole = {s if ends_in_letter(s[-1:]) else w for w, s in stems.items()}
+        marks = {w[len(s) :] for w, s in stems.items()}
+        new = [part for part in whole | marks if part not in self.ids]
+        ready = [w.lower() == w and unicodedata.is_normalized("NFC", w) for w in new]
+        for tokenizer, parts in (
+            (self.normalised, list(compress(new, ready))),
+            (self.tokenizer, list(compress(new, map(not_, ready)))),
+        ):
+            for k in range(0, len(parts), 10_000):
+                encoded = tokenizer.encode_batch_fast(parts[k : k + 10_000], add_special_tokens=False)
+                self.ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(parts[k:], encoded))
+        self.ids.update((w, self.ids[s] + self.ids[w[len(s) :]]) for w, s in stems.items() if w not in self.ids)
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, in order."""
+        words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
-        new = list({word for words in split for word in words if word not in self.ids})
-        for k in range(0, len(new), 10_000):
-            part = new[k : k + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            self.ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
-        return [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), "<u4") for words in split]
+        self.learn([word for word in distinct if word not in self.ids])
+        ids = [self.ids[word] for word in distinct]
+        stops = np.cumsum([0, *map(len, ids)], dtype=np.int32) // 4
+        lists = pa.ListArray.from_arrays(stops, np.frombuffer(b"".join(ids), np.uint32)).take(coded.indices)
+        flat = lists.flatten().to_numpy()
+        ends = lists.offsets.to_numpy()[words.offsets.to_numpy() - words.offsets[0].as_py()].tolist()
+        for first, last in zip(ends[:-1], ends[1:]):
+            yield flat[first:last]
 
 
 @cache
@@ -59,14 +99,15 @@ def cut(docs: DataFrame, tokenizer: str, doc_id: str, text: str, size: int, end:
     @F.pandas_udf("array<struct<piece int, start long, length long, ids_crc32 long>>")
     def pieces(texts: pd.Series) -> pd.Series:
         rows = []
-        for k in range(0, len(texts), 256):
-            for ids in encoder(tokenizer).encode(texts.iloc[k : k + 256].tolist()):
+        for k in range(0, len(texts), BATCH_TEXTS):
+            for ids in encoder(tokenizer).encode(pa.array(texts.iloc[k : k + BATCH_TEXTS], pa.string())):
                 ids = np.append(ids, np.uint32(end))
                 parts = [ids[i : i + size] for i in range(0, len(ids), size)]
-                rows.append([(i, i * size, len(part), zlib.crc32(part.tobytes())) for i, part in enumerate(parts)])
+                rows.append([(i, i * size, len(part), zlib.crc32(part.astype("<u4"))) for i, part in enumerate(parts)])
         return pd.Series(rows, dtype=object)
 
-    return docs.select(F.col(doc_id).alias("doc_id"), F.inline(pieces(utf8(text))))
+    whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    return docs.select(F.col(doc_id).alias("doc_id"), F.inline(pieces(whole)))
 
 
 def plan(histogram: dict[int, int], size: int) -> list[tuple[int, int, int, int, int, int]]:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeops.llm import licenses, lines, packing, quality, simhash, topk
+from storeops.llm import bpe, licenses, lines, packing, quality, simhash, substrings, topk, wrappers
 from storeops.llm.texts import read
 from storeops.session import checkpoint_dataframe
 
@@ -57,3 +57,29 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors for every fiftieth one."""
     return topk.top_k(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words every document loses to passages repeated elsewhere, with a hash of the rest."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    kept = F.array_join(F.array_remove(F.split("text", "[ \t-\r]+"), ""), " ")
+    return substrings.drop_repeats(docs).select(
+        "doc_id", "words.n_words", "words.n_removed", F.sha2(kept, 256).alias("kept_sha256")
+    )
+
+
+def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and hash of every document's token ids, with a hash of the decoded text."""
+    vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = bpe.decode(bpe.encode(read(spark, tables_dir, "documents"), vocabulary), vocabulary)
+    return encoded.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return wrappers.extract(read(spark, tables_dir, "pages"))
