@@ -54,20 +54,20 @@ def _weekday_count(weekday: int, first: Column, last: Column) -> Column:
 
 
 def daily_sales_forecast(
-    merch: DataFrame, through: dt.date, lookback_days: int = 56, recent_days: int = 7
+    merch: DataFrame, through: dt.date, lookback_days: int | None = None, recent_days: int = 7
 ) -> DataFrame:
     """Forecast each store's daily merchandise sales from the day after ``through``
     to the end of that day's month.
 
     A store's history runs from its first day with sales rows inside the lookback
-    to ``through``; days inside it without rows are days without sales. The sums
+    (all of it by default) to ``through``; days inside it without rows are days without sales. The sums
     come from one aggregate per store over the raw rows and the day counts by
     arithmetic, so no calendar is materialised and the table is scanned once.
 
     Columns: store_id, sale_date, weekday (1 = Sunday), forecast_sales,
     recent_level, weekday_index, history_days.
     """
-    window_start = through - dt.timedelta(days=lookback_days - 1)
+    window_start = through - dt.timedelta(days=lookback_days - 1) if lookback_days else None
     recent_start = through - dt.timedelta(days=recent_days - 1)
     first_future = through + dt.timedelta(days=1)
     last_future = first_future.replace(
@@ -76,9 +76,10 @@ def daily_sales_forecast(
 
     sale_date = calendar_date(F.col("sale_year"), F.col("sale_month"), F.col("sale_day"))
     dated = (
-        merch.filter(_in_months(_months_between(window_start, through)))
+        merch.filter(_in_months(_months_between(window_start, through)) if window_start else F.lit(True))
         .select("store_id", sale_date.alias("sale_date"), "merch_actual")
-        .filter(F.col("sale_date").between(F.lit(window_start), F.lit(through)))
+        .filter(F.col("sale_date") <= F.lit(through))
+        .filter(F.col("sale_date") >= F.lit(window_start) if window_start else F.lit(True))
         .withColumn("weekday", F.dayofweek("sale_date"))
     )
 
@@ -150,20 +151,20 @@ def _occurrences(slot: Column, start: Column, end: Column) -> Column:
 def hourly_arrival_forecast(
     current: DataFrame,
     as_of: dt.datetime,
-    weeks: int = 4,
+    weeks: int | None = None,
     horizon_hours: int = HOURS_PER_WEEK,
     offset_hours: int = LOCAL_OFFSET_HOURS,
 ) -> DataFrame:
     """Forecast chat arrivals per store for ``horizon_hours`` local hours from the
     hour holding ``as_of``; the input holds one row per ticket.
 
-    History is the ``weeks`` whole weeks of local hours before the current hour.
+    History is all local hours before the current one, or the last ``weeks`` weeks if given.
     Columns: store_id, hour_start (local), weekday (1 = Sunday), hour,
     forecast_arrivals, weeks_observed.
     """
     now_utc = ts_lit(as_of)
     now_h = local_hour_index(now_utc, offset_hours)
-    window_start = now_h - F.lit(weeks * HOURS_PER_WEEK)
+    window_start = now_h - F.lit(weeks * HOURS_PER_WEEK) if weeks else F.lit(0)
 
     arrivals = current.filter(
         F.col("store_id").isNotNull() & (F.col("created_at") < now_utc)

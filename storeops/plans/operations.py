@@ -106,12 +106,12 @@ def shift_end_filter(spark: SparkSession, tables_dir: str, as_of=None, day: dt.d
     clock = run_clock(spark, as_of)
     day = day or clock.local_date
     valid = att.valid_punches(tables(spark, tables_dir).punches.filter(F.col("company_id") == company))
-    shifts = valid.groupBy("employee_id", "store_id", "work_day").agg(
+    shifts = valid.filter(F.col("work_day") == F.lit(day)).groupBy("employee_id", "store_id", "work_day").agg(
         F.min("minute").alias("first_minute"),
         F.max("minute").alias("last_minute"),
         F.count(F.lit(1)).alias("punches"),
     )
-    return shifts.filter(F.col("work_day") == F.lit(day)).select(
+    return shifts.select(
         "employee_id",
         "store_id",
         F.col("work_day").alias("shift_end_date"),
@@ -170,9 +170,9 @@ def punch_date_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ticket_state_merge(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Current ticket state: each ticket's latest exported snapshot at the run instant."""
-    clock = run_clock(spark, as_of)
-    return tk.current_tickets(tables(spark, tables_dir).tickets, clock.as_of)
+    """Each ticket's latest exported snapshot, up to ``as_of`` only if it is given."""
+    cutoff = None if as_of is None else run_clock(spark, as_of).as_of
+    return tk.current_tickets(tables(spark, tables_dir).tickets, cutoff)
 
 
 def store_queue_depth(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -363,7 +363,7 @@ def punch_day_column(text_col: str = "punch_date"):
 
 
 def queue_demand_forecast(
-    spark: SparkSession, tables_dir: str, as_of=None, weeks: int = 4, horizon_hours: int = 168
+    spark: SparkSession, tables_dir: str, as_of=None, weeks: int | None = None, horizon_hours: int = 168
 ) -> DataFrame:
     """Chat arrivals per store and local hour forecast from the same weekday-hour of past weeks.
 

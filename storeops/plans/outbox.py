@@ -17,6 +17,7 @@ from storeops.operators.people import LOGIN_OFFSET, observers
 from storeops.plans.common import run_clock, tables
 from storeops.plans.operations import _on_duty_sellers, _window_start
 from storeops.session import checkpoint_dataframe
+from storeops.sinks import publish
 from storeops.sources.tables import Tables
 
 OUTBOX_TAIL = ["type", "image_url", "send_at", "text", "intent"]
@@ -35,11 +36,14 @@ def seller_alerts(
     offset: int = LOGIN_OFFSET,
     templates: al.Templates = al.SELLER_TEMPLATES,
 ) -> DataFrame:
-    """Outbox rows telling each on-duty seller of an open store how many customers wait."""
+    """Outbox rows telling each on-duty seller of an open store how many customers wait.
+
+    The rows are appended to the table ``alerts/seller/<run date>``.
+    """
     clock = run_clock(spark, as_of)
     t = tables(spark, tables_dir)
     current = tk.current_tickets(t.tickets, clock.as_of)
-    return _seller_alerts(t, clock, offset, templates, current)
+    return publish(_seller_alerts(t, clock, offset, templates, current), f"alerts/seller/{clock.local_date}")
 
 
 def _manager_rows(t: Tables, clock: RunClock, start, offset: int, templates: al.Templates, current: DataFrame) -> DataFrame:
@@ -75,12 +79,15 @@ def manager_alerts(
     offset: int = LOGIN_OFFSET,
     templates: al.Templates = al.MANAGER_TEMPLATES,
 ) -> DataFrame:
-    """Outbox rows telling each manager of a trading store with a queue, plus observer copies."""
+    """Outbox rows telling each manager of a trading store with a queue, plus observer copies.
+
+    The rows are appended to the table ``alerts/manager/<run date>``.
+    """
     clock = run_clock(spark, as_of)
     t = tables(spark, tables_dir)
     current = tk.current_tickets(t.tickets, clock.as_of)
     managers, mirrors = _manager_outbox(t, clock, start, offset, templates, current)
-    return managers.unionByName(mirrors)
+    return publish(managers.unionByName(mirrors), f"alerts/manager/{clock.local_date}")
 
 
 def manager_statement(spark: SparkSession, tables_dir: str, as_of=None, start=None) -> DataFrame:
@@ -100,8 +107,8 @@ def daily_outbox(
 ) -> DataFrame:
     """The day's send table: seller, manager and observer rows with their kind and run date.
 
-    Publish it with :func:`storeops.sinks.write_outbox`, which replaces only the
-    run date's partition.
+    Published as the newest version of the table ``outbox/<run date>``. A re-run
+    replaces that date, also if it has no alerts any more; other dates stay.
     """
     clock = run_clock(spark, as_of)
     t = tables(spark, tables_dir)
@@ -119,4 +126,5 @@ def daily_outbox(
     )
     manager_rows = managers.select(*head, *OUTBOX_TAIL, F.lit("manager").alias("kind"))
     mirror_rows = mirrors.select(*head, *OUTBOX_TAIL, F.lit("observer").alias("kind"))
-    return seller_rows.unionByName(manager_rows).unionByName(mirror_rows).withColumn("run_date", run_date)
+    rows = seller_rows.unionByName(manager_rows).unionByName(mirror_rows).withColumn("run_date", run_date)
+    return publish(rows, f"outbox/{clock.local_date}")

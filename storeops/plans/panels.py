@@ -17,6 +17,7 @@ from storeops.operators.people import seller_roster as roster_of
 from storeops.operators.sequences import connected_components
 from storeops.plans.common import run_clock, tables
 from storeops.schemas import INDICATOR_COLUMNS
+from storeops.sinks import publish
 
 TEAM_PANEL_HEAD = [
     "username",
@@ -36,9 +37,12 @@ TEAM_PANEL_HEAD = [
 
 
 def category_panel(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Daily category report: target, in-store and online sales per store and category."""
+    """Daily category report: target, in-store and online sales per store and category.
+
+    Published as the newest version of the table ``category_panel``.
+    """
     clock = run_clock(spark, as_of)
-    return flash.category_panel(tables(spark, tables_dir).category_flash, clock)
+    return publish(flash.category_panel(tables(spark, tables_dir).category_flash, clock), "category_panel")
 
 
 def month_to_date_attainment(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -69,6 +73,8 @@ def team_panel(
 ) -> DataFrame:
     """Month-to-date seller scorecard, ordered by coaching status.
 
+    Published as the newest version of the table ``team_panel``.
+
     Attainment is aggregated per seller key before any join; the roster join is an
     inner join on the employee alone (a seller in two stores keeps both rows) and
     indicators attach by a left join, one output row per indicator row.
@@ -86,7 +92,8 @@ def team_panel(
         .withColumn("customers_served", F.col("total_viamais_mes") + F.col("total_leads_mes"))
     )
     columns = TEAM_PANEL_HEAD + [name for name, _ in INDICATOR_COLUMNS] + ["customers_served"]
-    return panel.select(*columns).distinct().orderBy("status")
+    written = publish(panel.select(*columns).distinct(), "team_panel")
+    return written.orderBy("status", "employee_id", "store_id")
 
 
 def seller_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,12 +190,12 @@ def staff_sharing_clusters(spark: SparkSession, tables_dir: str, as_of=None) ->
 
 
 def sales_forecast(
-    spark: SparkSession, tables_dir: str, as_of=None, lookback_days: int = 56, recent_days: int = 7
+    spark: SparkSession, tables_dir: str, as_of=None, lookback_days: int | None = None, recent_days: int = 7
 ) -> DataFrame:
     """Daily merchandise sales per store forecast for the rest of the month.
 
     History ends yesterday; the forecast is the store's recent daily level times
-    its weekday index over the last ``lookback_days`` days.
+    its weekday index over all days, or the last ``lookback_days`` if given.
     """
     clock = run_clock(spark, as_of)
     merch = tables(spark, tables_dir).merchandise_sales

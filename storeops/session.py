@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -70,6 +71,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def finish(query: StreamingQuery, timeout_s: int | None) -> None:
+    """Wait for a stream over all available data; an unfinished one is an error, not a result."""
+    if not query.awaitTermination(timeout_s) and timeout_s is not None:
+        query.stop()
+        raise TimeoutError(f"the stream did not finish within {timeout_s} s; run it again to resume")
+
+
 def checkpoint_dataframe(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     work_dir(df.sparkSession)

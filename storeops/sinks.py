@@ -1,21 +1,26 @@
 """Writers for published tables.
 
-* snapshot tables (panels, current state) are replaced as a whole;
-* the outbox is partitioned by run date and a re-run replaces only its own date;
-* sales copies are partitioned by year and month and replace only the months read.
-
-Partition replacement uses Spark's dynamic partition overwrite, so untouched
-partitions are never deleted.
+* Panels and outboxes are published as versions: each run writes a folder of its own
+  and then lists it in the table's log. Readers see the newest version, also when it
+  has no rows, or all versions of a table that grows. Nothing is deleted, so a reader
+  or a failed run never meets a half-written table.
+* Sales copies are partitioned by year and month and replace only the months read, by
+  Spark's dynamic partition overwrite.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from storeops.session import work_dir
 
-def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the table at ``path`` with ``df``."""
-    df.write.mode("overwrite").format(fmt).save(path)
+PUBLISH_CONF = "storeops.publish.dir"
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
@@ -29,10 +34,30 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str
     )
 
 
-def write_outbox(df: DataFrame, path: str) -> None:
-    """Publish the day's outbox; re-running a date replaces that date only."""
-    write_partitions(df, path, ["run_date"])
-
-
-def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    df.write.mode("append").format(fmt).save(path)
+def publish_dir(spark: SparkSession) -> str:
+    """The folder of published tables, by default one in the shared work folder."""
+    return spark.conf.get(PUBLISH_CONF, None) or os.path.join(work_dir(spark), "published")
+
+
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table ``name``; returns what was written."""
+    spark = df.sparkSession
+    root = os.path.join(publish_dir(spark), name)
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    path = os.path.join(root, "versions", version)
+    df.write.parquet(path)
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(os.path.join(root, "log"))
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def published(spark: SparkSession, name: str, every_version: bool = False) -> DataFrame | None:
+    """The newest version of a published table, or all of them; None before the first."""
+    root = os.path.join(publish_dir(spark), name)
+    try:
+        log = spark.read.schema("version string").parquet(os.path.join(root, "log"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    versions = [row["version"] for row in log.orderBy(F.desc("version")).limit(2**31 - 1 if every_version else 1).collect()]
+    return spark.read.parquet(*(os.path.join(root, "versions", v) for v in versions)) if versions else None

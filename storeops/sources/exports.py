@@ -27,6 +27,7 @@ from pyspark.storagelevel import StorageLevel
 
 from storeops.functions.dates import parse_hhmm_minute, parse_ymd
 from storeops.schemas import TABLES, TICKET_COLUMNS
+from storeops.session import finish
 
 QUARANTINE_COLUMNS = ["file", "line_no", "line", "reason"]
 
@@ -375,7 +376,7 @@ def ingest_exports(
             parsed.unpersist()
 
     query = files.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination(timeout_s)
+    finish(query, timeout_s)
 
 
 def read_ingested(spark: SparkSession, dest: str, columns: list[str], schema: T.StructType | None = None) -> DataFrame:

@@ -41,7 +41,7 @@ from storeops.operators.tickets import local_hour_start
 from storeops.functions.dates import parse_ymd
 from storeops.operators.attendance import PUNCH_COMPANY
 from storeops.schemas import IN_PROGRESS, STARTED, TABLES, WAITING
-from storeops.session import scratch_path
+from storeops.session import finish, scratch_path
 from storeops.sources.tables import table_glob
 from storeops.streaming.state import VersionedTable, from_micros, to_micros
 
@@ -222,7 +222,7 @@ def _run(stream_writer, checkpoint: str, available_now: bool, timeout_s: int | N
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="10 seconds")
     handle = query.start()
     if available_now:
-        handle.awaitTermination(timeout_s)
+        finish(handle, timeout_s)
     return handle
 
 

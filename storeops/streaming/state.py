@@ -48,7 +48,10 @@ class VersionedTable:
     def _committed_ids(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:  # no batch has committed yet: the log folder does not exist
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # No batch has committed yet.
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def latest_before(self, batch_id: int | None = None) -> int | None:
