@@ -11,7 +11,7 @@ the whole windows by a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,11 +24,7 @@ from storeops.llm.bloom import filter_bits, known, repeat_filter
 from storeops.llm.texts import utf8
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
-
-def mix(hashes: np.ndarray) -> np.ndarray:
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * FACTOR
-    return hashes ^ (hashes >> np.uint64(29))
+SHORTEST = 12
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -39,7 +35,8 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
         return words
     half = window_hashes(words, (size + 1) // 2)
     shift = size // 2
-    return mix(half[: len(half) - shift] * FACTOR + half[shift:])
+    # Each length has a factor of its own, so that the order of the words counts.
+    return half[: len(half) - shift] * (FACTOR ^ np.uint64(size << 8)) + half[shift:]
 
 
 def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
@@ -57,10 +54,10 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def levels(size: int) -> list[int]:
+def levels(size: int, shortest: int = SHORTEST) -> list[int]:
     """Window lengths below ``size`` that are searched first, each half the next."""
     lengths = [-(-size // 2)]
-    while lengths[0] > 12:
+    while lengths[0] > 2 * shortest:
         lengths.insert(0, -(-lengths[0] // 2))
     return [length for length in lengths if length < size]
 
@@ -76,24 +73,27 @@ def candidates(words: np.ndarray, size: int, filters: list[tuple[int, np.ndarray
     open_ = np.ones(max(0, len(words) - size + 1), bool)
     for length, filled in filters:
         if open_.any():
-            open_ &= known(filled, anchors(words, length, size)[0])
+            best = anchors(words, length, size)[0]
+            runs = np.flatnonzero(np.concatenate(([True], best[1:] != best[:-1])))
+            open_ &= np.repeat(known(filled, best[runs]), np.diff(np.append(runs, len(best))))
     return open_
 
 
-def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
-    """Windows of ``size`` words that start in more than one place.
+def repeat_filters(
+    texts: DataFrame, size: int, lengths: list[int], units: Callable[[bytes], np.ndarray]
+) -> list[tuple[int, np.ndarray]]:
+    """For each length a filter of the repeated sub-windows in ``texts`` (data binary).
 
-    ``texts`` has (row long, data binary). Returns (row, starts array<int>), where a
-    start may be listed more than once.
+    ``units`` gives the hashes of the words, or other units, that make up a text.
     """
     context = texts.sparkSession.sparkContext
     bits = filter_bits(texts.count())
     filters: list[tuple[int, np.ndarray]] = []
-    for length in levels(size):
+    for length in lengths:
         held = context.broadcast(filters)
 
         def hashed(data: bytes, length: int = length, held=held) -> tuple[np.ndarray, np.ndarray]:
-            words = word_hashes(data)
+            words = units(data)
             if len(words) < size:
                 return words[:0], words[:0]
             best, subs = anchors(words, length, size)
@@ -104,7 +104,17 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
         filters = [*filters, (length, repeat_filter(texts.select("data"), hashed, bits))]
         if not filters[-1][1].any():
             break
-    held = context.broadcast(filters)
+    return filters
+
+
+def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
+    """Windows of ``size`` words that start in more than one place.
+
+    ``texts`` has (row long, data binary). Returns (row, starts array<int>), where a
+    start may be listed more than once.
+    """
+    filters = repeat_filters(texts, size, levels(size), word_hashes)
+    held = texts.sparkSession.sparkContext.broadcast(filters)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per candidate window. Of those equal within a batch only one goes to
@@ -168,6 +178,11 @@ def without_words(text: bytes, starts: np.ndarray, size: int) -> tuple[bytes, in
     return b" ".join(w for w, drop in zip(words, gone.tolist()) if not drop), len(words), int(gone.sum())
 
 
+def row_key(doc_id: str, text: str) -> Column:
+    """Rows with the same key have the same text, so they share their windows."""
+    return F.xxhash64(F.col(doc_id), utf8(text))
+
+
 def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 35) -> DataFrame:
     """Remove every word that lies in a ``size``-word sequence found in two or more places.
 
@@ -188,10 +203,6 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
             rows.append((kept.decode("utf-8", "replace"), words, removed))
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
-    def row_key(of: str, value: str) -> Column:
-        """Rows with the same key have the same text, so they share their windows."""
-        return F.xxhash64(F.col(of), utf8(value))
-
     repeats = repeated_windows(docs.select(row_key(doc_id, text).alias("row"), utf8(text).alias("data")), size)
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("_row"), row_key(doc_id, text).alias("row"))
     joined = rows.join(repeats, "row", "left").withColumn("_new", cleaned(utf8(f"_row.{text}"), "starts"))
