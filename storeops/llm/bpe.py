@@ -9,12 +9,14 @@ once and stands for the text by positions in that list.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 import xxhash
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARS = 32 << 20
+BLOCK_CHARS = 6 << 20
 
 
 @cache
@@ -75,25 +77,24 @@ ROWS = "bucket int, block long, part int, sizes binary, data binary, docs array<
 def block_rows(ids: list[int | None], texts: list[str], block: int, buckets: int) -> pd.DataFrame:
     """The block itself (part -1) and the distinct words that it asks each bucket for."""
     split = regex.compile(PATTERN).findall
-    counts, words = [], []
-    for text in texts:
-        found = split(text)
-        counts.append(len(found))
-        words.extend(found)
-    coded = pa.array(words, pa.string()).dictionary_encode()
-    distinct = [word.encode("utf-8", "replace") for word in coded.dictionary.to_pylist()]
+    words = [pa.array(split(text), pa.string()) for text in texts]
+    counts = np.fromiter(map(len, words), np.int64, len(words))
+    coded = pa.concat_arrays(words).dictionary_encode()
     codes = coded.indices.to_numpy()
     del words
+    dictionary = coded.dictionary.cast(pa.binary())
+    bucket = np.fromiter((xxhash.xxh3_64_intdigest(w) % buckets for w in dictionary.to_pylist()), np.int64, len(dictionary))
     # Frequent words get small numbers, which compress well.
-    by_count = np.argsort(-np.bincount(codes, minlength=len(distinct)), kind="stable")
-    number = np.empty(len(distinct), np.int64)
-    number[by_count] = np.arange(len(distinct))
-    bucket = np.fromiter((xxhash.xxh3_64_intdigest(w) % buckets for w in distinct), np.int64, len(distinct))
-    order = sorted(range(len(distinct)), key=lambda i: (bucket[i], distinct[i]))
+    by_count = np.argsort(-np.bincount(codes, minlength=len(dictionary)), kind="stable")
+    number = np.empty(len(dictionary), np.int64)
+    number[by_count] = np.arange(len(dictionary))
+    keys = pa.table({"bucket": bucket, "word": dictionary})
+    order = pc.sort_indices(keys, [("bucket", "ascending"), ("word", "ascending")]).to_numpy()
+    distinct = dictionary.take(pa.array(order)).to_pylist()
     ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    rows = [(block % buckets, block, -1, squeeze(np.array(counts)), None, ids, squeeze(number[codes]), squeeze(number[order]))]
+    rows = [(block % buckets, block, -1, squeeze(counts), None, ids, squeeze(number[codes]), squeeze(number[order]))]
     for part in range(buckets):
-        asked = [distinct[i] for i in order[ends[part] : ends[part + 1]]]
+        asked = distinct[ends[part] : ends[part + 1]]
         if asked:
             rows.append((part, block, part, *squeeze_words(asked), None, None, None))
     return pd.DataFrame(rows, columns=[column.split()[0] for column in ROWS.split(", ")])
@@ -138,17 +139,17 @@ def encode(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str =
                 block += 1
 
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[bytes, np.ndarray] = {}
+        known: dict[bytes, bytes] = {}
         encoder = encoding(vocabulary)
         for batch in batches:
             for i in np.flatnonzero(batch["part"] >= 0):
                 words = expand_words(batch.at[i, "sizes"], batch.at[i, "data"])
                 for word in words:
                     if word not in known:
-                        known[word] = np.array(encoder.encode_ordinary(word.decode()), np.uint32)
+                        known[word] = array("I", encoder.encode_ordinary(word.decode())).tobytes()
                 ids = [known[word] for word in words]
-                batch.at[i, "sizes"] = squeeze(np.fromiter(map(len, ids), np.uint32, len(ids)))
-                batch.at[i, "data"] = squeeze(np.concatenate(ids))
+                batch.at[i, "sizes"] = squeeze(np.fromiter(map(len, ids), np.uint32, len(ids)) // 4)
+                batch.at[i, "data"] = squeeze(np.frombuffer(b"".join(ids), np.uint32))
             yield batch
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
@@ -161,7 +162,11 @@ def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids", into: str = "d
 
     @F.pandas_udf("binary")
     def bytes_of(column: pd.Series) -> pd.Series:
-        table = token_bytes(vocabulary)
-        return column.map(lambda data: b"".join(table.take(pa.array(np.frombuffer(data, "<u4"))).to_pylist()))
+        def joined(data: bytes) -> bytes:
+            found = token_bytes(vocabulary).take(pa.array(np.frombuffer(data, "<u4")))
+            _, ends, content = found.buffers()
+            return content.to_pybytes()[: np.frombuffer(ends, np.int32)[len(found)]] if len(found) else b""
+
+        return column.map(joined)
 
     return encoded.withColumn(into, bytes_of(ids))
