@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeops.llm import bpe, licenses, lines, packing, quality, simhash, substrings, topk, wrappers
+from storeops.llm import bpe, licenses, lines, packing, quality, simhash, substrings, suffixes, topk, wrappers
 from storeops.llm.texts import read
 from storeops.session import checkpoint_dataframe
 
@@ -83,3 +83,10 @@ def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return wrappers.extract(read(spark, tables_dir, "pages"))
+
+
+def earlier_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes every document loses to strings of earlier ones, with a hash of the rest."""
+    return suffixes.drop_earlier_strings(read(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
