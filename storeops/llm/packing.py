@@ -29,7 +29,7 @@ from storeops.session import checkpoint_dataframe
 
 RANK_ROWS = 50_000
 CACHED_WORDS = 1_000_000
-BATCH_TEXTS = 4096
+BATCH_TEXTS = 1024
 MARKS = ".,;:!?"
 
 
