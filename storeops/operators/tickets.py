@@ -38,12 +38,6 @@ def latest_snapshots(snapshots: DataFrame, key: str = "ticket_id", order: str =
     return agg.select(*(F.col("_s." + c).alias(c) for c in cols))
 
 
-def earliest_snapshots(snapshots: DataFrame, key: str = "ticket_id", order: str = "exported_at") -> DataFrame:
-    cols = [c for c in snapshots.columns]
-    agg = snapshots.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(order)).alias("_s"))
-    return agg.select(*(F.col("_s." + c).alias(c) for c in cols))
-
-
 def current_tickets(tickets: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Each ticket's latest exported state at ``as_of`` (no cutoff when None).
 
@@ -54,15 +48,6 @@ def current_tickets(tickets: DataFrame, as_of: dt.datetime | None = None) -> Dat
     return latest_snapshots(tickets.select(*TICKET_COLUMNS))
 
 
-def merge_ticket_state(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a snapshot batch into a current-state table; the later export wins.
-
-    Latest-wins is associative and commutative, so batches may be merged in any
-    order or replayed after a failure without changing the result.
-    """
-    return latest_snapshots(current.select(*TICKET_COLUMNS).unionByName(batch.select(*TICKET_COLUMNS)))
-
-
 def _in_window(ts: Column, start: dt.datetime, end: dt.datetime) -> Column:
     return ts.between(ts_lit(start), ts_lit(end))
 

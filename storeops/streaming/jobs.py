@@ -1,102 +1,50 @@
-"""Incremental forms of the queue, arrivals and presence reports.
-
-The ticket and punch exports arrive as files; each job reads them as a stream
-and keeps a result table current after every micro-batch:
-
-* ``queue_depth_stream``: per store, waiting and in-service tickets counted over
-  each ticket's latest exported state, and the newest export seen.
-* ``arrivals_by_hour_stream``: per store and local hour, tickets counted once,
-  under the store and creation time of their earliest export.
-* ``presence_by_day_stream``: per employee, store and local day, distinct punch
-  documents with a time; an odd count means clocked in.
-
-Ticket state lives in Spark's state store, keyed by ``ticket_id``, through
-``applyInPandasWithState``: for each ticket touched by a batch the function
-compares the batch's snapshots with the kept one and emits a ``-1`` row for the
-state it leaves and a ``+1`` row for the state it enters. The batch's deltas are
-summed per output key on the JVM and added to the previous version of a small
-result table (see :mod:`storeops.streaming.state`), so a batch costs its own
-rows plus the result table, never a rescan of the ticket history. A snapshot
-older than the kept one changes nothing, whenever it arrives.
-
-Punch presence needs no custom state: Spark's streaming de-duplication on
-``punch_id`` feeds a streaming aggregation in complete mode.
-
-All three checkpoint in a folder the caller names; stopping and restarting from
-it resumes where the last committed batch ended.
+"""Incremental ticket and presence reports.
+
+The ticket and punch exports arrive as files. Each job reads them as a stream and merges
+every micro-batch into a table (:class:`storeops.streaming.state.MergedTable`):
+
+* ``current_ticket_stream``: each ticket's latest exported state. The current tickets and
+  the queue depth per store are read from it.
+* ``first_ticket_stream``: each ticket's earliest exported state. Hourly arrivals and busy
+  periods are read from it.
+* ``ticket_history_stream``: every distinct snapshot, from which the history of each
+  ticket's states is read.
+* ``presence_by_day_stream``: per employee, store and local day, distinct punch documents
+  with a time; an odd count means clocked in.
+
+A batch costs its own rows, whatever the age or order of its snapshots, and no Python runs
+per ticket. All jobs checkpoint in a folder the caller names; a restart from it resumes
+where the last committed batch ended.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from storeops.operators.tickets import local_hour_start
+from storeops.functions.clock import RunClock, floor_to_hour, ts_lit
 from storeops.functions.dates import parse_ymd
 from storeops.operators.attendance import PUNCH_COMPANY
+from storeops.operators.sequences import gap_sessions
+from storeops.operators.tickets import hourly_arrivals
 from storeops.schemas import IN_PROGRESS, STARTED, TABLES, WAITING
 from storeops.session import finish, scratch_path
+from storeops.sinks import publish
 from storeops.sources.tables import table_glob
-from storeops.streaming.state import VersionedTable, from_micros, to_micros
+from storeops.streaming.state import MergedTable
 
-# Status classes of a ticket's latest state.
-WAITING_CLASS = 0
-IN_SERVICE_CLASS = 1
-OTHER_CLASS = 2
-
-
-_DELTA_QUEUE = T.StructType(
-    [
-        T.StructField("store_id", T.LongType()),
-        T.StructField("exported_us", T.LongType()),
-        T.StructField("klass", T.IntegerType()),
-        T.StructField("n", T.LongType()),
-    ]
-)
-_DELTA_ARRIVALS = T.StructType(
-    [
-        T.StructField("store_id", T.LongType()),
-        T.StructField("hour_us", T.LongType()),
-        T.StructField("n", T.LongType()),
-    ]
-)
-# Kept per ticket: the chosen snapshot's export instant and what it counts under.
-_TICKET_STATE = T.StructType(
-    [
-        T.StructField("exported_us", T.LongType()),
-        T.StructField("store_id", T.LongType()),
-        T.StructField("tag", T.LongType()),
-    ]
-)
-
-QUEUE_RESULT = T.StructType(
-    [
-        T.StructField("store_id", T.LongType()),
-        T.StructField("waiting", T.LongType()),
-        T.StructField("in_service", T.LongType()),
-        T.StructField("last_export", T.TimestampNTZType()),
-    ]
-)
-ARRIVALS_RESULT = T.StructType(
-    [
-        T.StructField("store_id", T.LongType()),
-        T.StructField("hour_start", T.TimestampNTZType()),
-        T.StructField("arrivals", T.LongType()),
-    ]
-)
-PRESENCE_RESULT = T.StructType(
+TICKETS = TABLES["tickets"]
+FIRST_SEEN = T.StructType([TICKETS[name] for name in ("ticket_id", "store_id", "created_at", "exported_at")])
+PRESENCE = T.StructType(
     [
         T.StructField("punch_day", T.DateType()),
         T.StructField("employee_id", T.LongType()),
         T.StructField("store_id", T.LongType()),
         T.StructField("punch_count", T.LongType()),
-        T.StructField("on_duty", T.BooleanType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -109,196 +57,114 @@ def read_export_stream(spark: SparkSession, path: str, table: str, max_files_per
     return reader.parquet(path)
 
 
-def _nullable_long(value) -> object:
-    return None if value is None or pd.isna(value) else int(value)
+def _run(stream_writer, checkpoint: str, available_now: bool, timeout_s: int | None):
+    query = stream_writer.option("checkpointLocation", checkpoint)
+    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="10 seconds")
+    handle = query.start()
+    if available_now:
+        finish(handle, timeout_s)
+    return handle
 
 
-def _transition(kept, candidate, newer_wins: bool):
-    """``(leave, enter)`` rows for a ticket moving from ``kept`` to ``candidate``.
+# ----------------------------------------------------------------- tickets
 
-    Rows are ``(exported_us, store_id, tag)``; ``kept`` is None for a new ticket.
-    Equal export instants are copies of one snapshot and change nothing.
-    """
-    if kept is not None:
-        better = candidate[0] > kept[0] if newer_wins else candidate[0] < kept[0]
-        if not better:
-            return None, None
-    return kept, candidate
 
+def current_table(spark: SparkSession, root: str) -> MergedTable:
+    return MergedTable(spark, os.path.join(root, "current"), TICKETS, ["ticket_id"], "exported_at")
 
-def _ticket_deltas(newer_wins: bool):
-    """The per-ticket state function: keep the newest (or oldest) snapshot, emit deltas.
 
-    It runs once per ticket touched by a batch, so it reads values straight from
-    the column arrays and builds one small output frame, with no per-row pandas
-    indexing.
-    """
-    out_columns = ["store_id", "exported_us", "tag", "n"]
-
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        candidate = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            exported = pdf["exported_us"].to_numpy()
-            i = int(exported.argmax() if newer_wins else exported.argmin())
-            cand = (int(exported[i]), _nullable_long(pdf["store_id"].iat[i]), int(pdf["tag"].iat[i]))
-            if candidate is None or (cand[0] > candidate[0] if newer_wins else cand[0] < candidate[0]):
-                candidate = cand
-        if candidate is None:
-            return
-        kept = None
-        if state.exists:
-            e, s, t = state.get
-            kept = (int(e), _nullable_long(s), int(t))
-        leave, enter = _transition(kept, candidate, newer_wins)
-        if enter is None:
-            return
-        state.update(enter)
-        rows = [(enter[1], enter[0], enter[2], 1)]
-        if leave is not None:
-            rows.append((leave[1], leave[0], leave[2], -1))
-        stores, exported_us, tags, ns = zip(*rows)
-        yield pd.DataFrame(
-            {
-                "store_id": pd.array(stores, dtype="Int64"),
-                "exported_us": pd.array(exported_us, dtype="int64"),
-                "tag": pd.array(tags, dtype="int64"),
-                "n": pd.array(ns, dtype="int64"),
-            },
-            columns=out_columns,
-        )
+def first_table(spark: SparkSession, root: str) -> MergedTable:
+    return MergedTable(spark, os.path.join(root, "first"), FIRST_SEEN, ["ticket_id"], "exported_at", newest=False)
 
-    return step
 
+def snapshot_table(spark: SparkSession, root: str) -> MergedTable:
+    return MergedTable(spark, os.path.join(root, "snapshots"), TICKETS, ["ticket_id", "exported_at"], "exported_at")
 
-def _stateful_deltas(snapshots: DataFrame, tag, newer_wins: bool) -> DataFrame:
-    keyed = snapshots.select(
-        "ticket_id",
-        to_micros(F.col("exported_at")).alias("exported_us"),
-        "store_id",
-        tag.cast("long").alias("tag"),
-    )
-    schema = T.StructType(
-        [
-            T.StructField("store_id", T.LongType()),
-            T.StructField("exported_us", T.LongType()),
-            T.StructField("tag", T.LongType()),
-            T.StructField("n", T.LongType()),
-        ]
-    )
-    return keyed.groupBy("ticket_id").applyInPandasWithState(
-        _ticket_deltas(newer_wins),
-        outputStructType=schema,
-        stateStructType=_TICKET_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
 
+def _ticket_stream(table_of):
+    def start(
+        spark: SparkSession,
+        source: str,
+        result_root: str,
+        checkpoint: str,
+        max_files_per_trigger: int | None = None,
+        available_now: bool = True,
+        timeout_s: int | None = None,
+        cutoff=None,
+    ):
+        """Start (or resume) merging the ticket export; returns the streaming query.
 
-def _status_class():
-    return (
-        F.when(F.col("status") == WAITING, F.lit(WAITING_CLASS))
-        .when(F.col("status").isin(STARTED, IN_PROGRESS), F.lit(IN_SERVICE_CLASS))
-        .otherwise(F.lit(OTHER_CLASS))
-    )
+        Snapshots exported after ``cutoff`` are left out if it is given.
+        """
+        snapshots = read_export_stream(spark, source, "tickets", max_files_per_trigger)
+        if cutoff is not None:
+            snapshots = snapshots.filter(F.col("exported_at") <= ts_lit(RunClock.at(cutoff).as_of))
+        table = table_of(spark, result_root)
+        return _run(snapshots.writeStream.foreachBatch(table.merge), checkpoint, available_now, timeout_s)
 
+    return start
 
-def queue_result(latest_counts: DataFrame) -> DataFrame:
-    """Per store from the counts of latest states by (store, export instant, class)."""
-    return (
-        latest_counts.filter(F.col("store_id").isNotNull() & (F.col("n") > 0))
-        .groupBy("store_id")
-        .agg(
-            F.sum(F.when(F.col("klass") == WAITING_CLASS, F.col("n")).otherwise(0)).cast("long").alias("waiting"),
-            F.sum(F.when(F.col("klass") == IN_SERVICE_CLASS, F.col("n")).otherwise(0)).cast("long").alias("in_service"),
-            from_micros(F.max("exported_us")).alias("last_export"),
-        )
-    )
 
+current_ticket_stream = _ticket_stream(current_table)
+first_ticket_stream = _ticket_stream(first_table)
+ticket_history_stream = _ticket_stream(snapshot_table)
 
-def _run(stream_writer, checkpoint: str, available_now: bool, timeout_s: int | None):
-    query = stream_writer.option("checkpointLocation", checkpoint)
-    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="10 seconds")
-    handle = query.start()
-    if available_now:
-        finish(handle, timeout_s)
-    return handle
 
+def read_current_tickets(spark: SparkSession, result_root: str) -> DataFrame:
+    return current_table(spark, result_root).read()
 
-def queue_depth_stream(
-    spark: SparkSession,
-    source: str,
-    result_root: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-    timeout_s: int | None = None,
-):
-    """Start (or resume) the queue-depth stream; returns the streaming query.
 
-    The result table under ``result_root`` keeps, per (store, export instant,
-    status class), how many tickets have that latest state; the report groups it
-    by store (:func:`read_queue_depth`).
-    """
-    counts = VersionedTable(spark, os.path.join(result_root, "latest_counts"), _DELTA_QUEUE)
-    snapshots = read_export_stream(spark, source, "tickets", max_files_per_trigger)
-    deltas = _stateful_deltas(snapshots, _status_class(), newer_wins=True).withColumnRenamed("tag", "klass")
+def read_queue_depth(spark: SparkSession, result_root: str) -> DataFrame:
+    """Per store: tickets waiting and in service now, and the newest export."""
+    current = read_current_tickets(spark, result_root).filter(F.col("store_id").isNotNull())
+    return current.groupBy("store_id").agg(
+        F.count_if(F.col("status") == WAITING).alias("waiting"),
+        F.count_if(F.col("status").isin(STARTED, IN_PROGRESS)).alias("in_service"),
+        F.max("exported_at").alias("last_export"),
+    )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        keys = ["store_id", "exported_us", "klass"]
-        merged = (
-            counts.previous(batch_id)
-            .unionByName(batch.select(*keys, "n"))
-            .groupBy(*keys)
-            .agg(F.sum("n").cast("long").alias("n"))
-            .filter(F.col("n") != 0)
-        )
-        counts.commit(merged, batch_id)
 
-    return _run(deltas.writeStream.foreachBatch(apply), checkpoint, available_now, timeout_s)
+def read_arrivals(spark: SparkSession, result_root: str) -> DataFrame:
+    """Tickets per store and local hour, each counted once."""
+    return hourly_arrivals(first_table(spark, result_root).read())
 
 
-def read_queue_depth(spark: SparkSession, result_root: str) -> DataFrame:
-    counts = VersionedTable(spark, os.path.join(result_root, "latest_counts"), _DELTA_QUEUE)
-    return queue_result(counts.read_latest())
+def read_busy_periods(spark: SparkSession, result_root: str, gap_minutes: int = 30) -> DataFrame:
+    """Bursts of arrivals per store, closed by ``gap_minutes`` without a new ticket.
 
+    Sessions are found with hour buckets, so a store with most of the traffic is still
+    split over many window partitions.
+    """
+    first = first_table(spark, result_root).read().filter(F.col("store_id").isNotNull())
+    sessions = gap_sessions(first.select("store_id", "created_at"), "store_id", "created_at", gap_minutes, floor_to_hour(F.col("created_at")))
+    return sessions.select(
+        "store_id",
+        F.col("session_start").cast("timestamp_ntz"),
+        (F.col("last_event") + F.make_dt_interval(mins=F.lit(gap_minutes))).cast("timestamp_ntz").alias("session_end"),
+        F.col("events").cast("long").alias("arrivals"),
+    )
 
-def arrivals_by_hour_stream(
-    spark: SparkSession,
-    source: str,
-    result_root: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-    timeout_s: int | None = None,
-):
-    """Start (or resume) the hourly-arrivals stream; returns the streaming query."""
-    table = VersionedTable(spark, os.path.join(result_root, "arrivals"), _DELTA_ARRIVALS)
-    snapshots = read_export_stream(spark, source, "tickets", max_files_per_trigger)
-    deltas = _stateful_deltas(snapshots, to_micros(local_hour_start(F.col("created_at"))), newer_wins=False)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        keys = ["store_id", "hour_us"]
-        merged = (
-            table.previous(batch_id)
-            .unionByName(batch.select("store_id", F.col("tag").alias("hour_us"), "n"))
-            .groupBy(*keys)
-            .agg(F.sum("n").cast("long").alias("n"))
-            .filter(F.col("n") != 0)
-        )
-        table.commit(merged, batch_id)
+def read_ticket_history(spark: SparkSession, result_root: str) -> DataFrame:
+    """One row per period in which a ticket's exported state stayed the same."""
+    state = ["store_id", "status", "customer_name", "created_at", "started_at", "finished_at"]
+    in_order = Window.partitionBy("ticket_id").orderBy("exported_at")
+    rows = snapshot_table(spark, result_root).read().withColumn("_state", F.struct(*state))
+    before = F.lag("_state").over(in_order)
+    opened = rows.withColumn("_opens", (F.row_number().over(in_order) == 1) | ~F.col("_state").eqNullSafe(before))
+    numbered = opened.withColumn("version", F.sum(F.col("_opens").cast("long")).over(in_order))
+    versions = numbered.groupBy("ticket_id", "version").agg(
+        F.first("_state").alias("_state"), F.min("exported_at").alias("valid_from"), F.count(F.lit(1)).alias("snapshots")
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("ticket_id").orderBy("version"))
+    return versions.select("ticket_id", "version", "_state.*", "valid_from", following.alias("valid_to"), "snapshots")
 
-    return _run(deltas.writeStream.foreachBatch(apply), checkpoint, available_now, timeout_s)
 
+# ----------------------------------------------------------------- presence
 
-def read_arrivals(spark: SparkSession, result_root: str) -> DataFrame:
-    table = VersionedTable(spark, os.path.join(result_root, "arrivals"), _DELTA_ARRIVALS)
-    return (
-        table.read_latest()
-        .filter(F.col("store_id").isNotNull() & (F.col("n") > 0))
-        .select("store_id", from_micros(F.col("hour_us")).alias("hour_start"), F.col("n").alias("arrivals"))
-    )
+
+def presence_table(spark: SparkSession, root: str) -> MergedTable:
+    return MergedTable(spark, os.path.join(root, "presence"), PRESENCE, ["punch_day", "employee_id", "store_id"], "batch_id")
 
 
 def presence_by_day_stream(
@@ -311,8 +177,8 @@ def presence_by_day_stream(
     timeout_s: int | None = None,
     company: int = PUNCH_COMPANY,
 ):
-    """Start (or resume) the presence stream; returns the streaming query."""
-    table = VersionedTable(spark, os.path.join(result_root, "presence"), PRESENCE_RESULT)
+    """Start (or resume) the presence stream; a batch writes only the days it changes."""
+    table = presence_table(spark, result_root)
     punches = read_export_stream(spark, source, "punches", max_files_per_trigger)
     valid, day = parse_ymd(F.col("punch_date"))
     counted = (
@@ -329,41 +195,55 @@ def presence_by_day_stream(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch.withColumn("on_duty", (F.col("punch_count") % 2) == 1), batch_id)
+        table.merge(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
-    writer = counted.writeStream.outputMode("complete").foreachBatch(apply)
-    return _run(writer, checkpoint, available_now, timeout_s)
+    return _run(counted.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now, timeout_s)
 
 
 def read_presence(spark: SparkSession, result_root: str) -> DataFrame:
-    table = VersionedTable(spark, os.path.join(result_root, "presence"), PRESENCE_RESULT)
-    return table.read_latest()
+    rows = presence_table(spark, result_root).read().drop("batch_id")
+    return rows.withColumn("on_duty", F.col("punch_count") % 2 == 1)
 
 
 # ------------------------------------------------- one run over a table folder
 
 
-def _one_run(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = scratch_path(spark, name)
-    return os.path.join(root, "result"), os.path.join(root, "checkpoint")
+def _one_run(spark: SparkSession, tables_dir: str, table: str, start, **options) -> str:
+    """Stream a whole table once into a new result folder; returns that folder."""
+    root = scratch_path(spark, f"{table}-stream")
+    start(spark, table_glob(tables_dir, table), os.path.join(root, "result"), os.path.join(root, "checkpoint"), **options)
+    return os.path.join(root, "result")
+
+
+def ticket_state_merge(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Each ticket's latest exported snapshot, up to ``as_of`` only if it is given."""
+    return read_current_tickets(spark, _one_run(spark, tables_dir, "tickets", current_ticket_stream, cutoff=as_of))
 
 
 def live_queue_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Queue depth per store after streaming the whole ticket export once."""
-    result, checkpoint = _one_run(spark, "live-queue-depth")
-    queue_depth_stream(spark, table_glob(tables_dir, "tickets"), result, checkpoint)
-    return read_queue_depth(spark, result)
+    return read_queue_depth(spark, _one_run(spark, tables_dir, "tickets", current_ticket_stream))
 
 
 def arrivals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly arrivals per store after streaming the whole ticket export once."""
-    result, checkpoint = _one_run(spark, "arrivals-stream")
-    arrivals_by_hour_stream(spark, table_glob(tables_dir, "tickets"), result, checkpoint)
-    return read_arrivals(spark, result)
+    return read_arrivals(spark, _one_run(spark, tables_dir, "tickets", first_ticket_stream))
+
+
+def busy_periods(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Bursts of ticket arrivals per store after streaming the whole ticket export once."""
+    return read_busy_periods(spark, _one_run(spark, tables_dir, "tickets", first_ticket_stream), gap_minutes)
+
+
+def ticket_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each ticket kept its state, to replay any past instant.
+
+    Published as the newest version of the table ``ticket_state_history``.
+    """
+    history = read_ticket_history(spark, _one_run(spark, tables_dir, "tickets", ticket_history_stream))
+    return publish(history, "ticket_state_history")
 
 
 def presence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-duty state per employee, store and day after streaming the punch export once."""
-    result, checkpoint = _one_run(spark, "presence-stream")
-    presence_by_day_stream(spark, table_glob(tables_dir, "punches"), result, checkpoint)
-    return read_presence(spark, result)
+    return read_presence(spark, _one_run(spark, tables_dir, "punches", presence_by_day_stream))

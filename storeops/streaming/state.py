@@ -1,83 +1,70 @@
-"""Result tables kept up to date by micro-batches, safe to replay.
+"""Tables that micro-batches keep up to date, safe to replay.
 
-A micro-batch may be run twice with the same id (a failure after its writes but
-before the stream committed it). Each batch therefore writes a *new version* of
-its result table, derived only from the last version committed before it and
-from the batch's own rows, under a folder named by the batch id. Re-running a
-batch overwrites that same folder with the same rows, so nothing is counted
-twice; readers take the newest version listed in the table's log.
+A batch appends only its own rows, one per key, in a folder of its own, and then lists
+that folder in the table's log. Readers keep the row with the newest (or oldest) order
+value of each key. Which row wins does not depend on the order of the batches or on how
+often one is written, so a batch that runs again after a failure changes nothing. From
+time to time a batch writes the whole table, and readers need no older folders.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storeops.functions.clock import ts_lit
-
-EPOCH = dt.datetime(1970, 1, 1)
-
-LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType(), False)])
-
-
-def to_micros(ts: Column) -> Column:
-    """``timestamp_ntz`` as microseconds since 1970-01-01, independent of time zone."""
-    return F.timestamp_diff("MICROSECOND", ts_lit(EPOCH), ts)
-
-
-def from_micros(micros: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", micros, ts_lit(EPOCH))
-
-
-class VersionedTable:
-    """A table rewritten whole by each micro-batch, one folder per batch id."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
-        self.root = root
-        self.schema = schema
-        self.log_path = os.path.join(root, "_log")
-
-    def _version_path(self, batch_id: int) -> str:
-        return os.path.join(self.root, f"batch_id={batch_id}")
-
-    def _committed_ids(self) -> DataFrame:
+LOG_SCHEMA = "batch_id long, part string, whole boolean"
+
+
+class MergedTable:
+    """One row per ``key``: the one with the greatest ``order``, or the smallest if not ``newest``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        key: list[str],
+        order: str,
+        newest: bool = True,
+        whole_every: int = 24,
+    ):
+        self.spark, self.root, self.schema = spark, root, schema
+        self.key, self.order, self.newest, self.whole_every = key, order, newest, whole_every
+        self.log_path = os.path.join(root, "log")
+
+    def _keep(self, rows: DataFrame) -> DataFrame:
+        pick = F.max_by if self.newest else F.min_by
+        row = pick(F.struct(*self.schema.names), F.col(self.order)).alias("_row")
+        return rows.groupBy(*self.key).agg(row).select("_row.*")
+
+    def _parts(self) -> list[str]:
+        """The folders since the last one that holds the whole table."""
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            # No batch has committed yet.
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-
-    def latest_before(self, batch_id: int | None = None) -> int | None:
-        ids = self._committed_ids()
-        if batch_id is not None:
-            ids = ids.filter(F.col("batch_id") < batch_id)
-        row = ids.agg(F.max("batch_id").alias("m")).first()
-        return None if row is None or row["m"] is None else int(row["m"])
-
-    def read_version(self, batch_id: int | None) -> DataFrame:
-        if batch_id is None:
+            return []  # no batch has committed yet
+        last = log.filter("whole").agg(F.coalesce(F.max("batch_id"), F.lit(0))).first()[0]
+        return [os.path.join(self.root, row["part"]) for row in log.filter(F.col("batch_id") >= last).collect()]
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch."""
+        rows = batch.select(*self.schema.names)
+        whole = (batch_id + 1) % self.whole_every == 0
+        if whole:
+            rows = self.read().unionByName(rows)
+        part = uuid.uuid4().hex
+        self._keep(rows).write.parquet(os.path.join(self.root, part))
+        self.spark.createDataFrame([(batch_id, part, whole)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def read(self) -> DataFrame:
+        parts = self._parts()
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(batch_id))
-
-    def previous(self, batch_id: int) -> DataFrame:
-        """The last version committed by an earlier batch (empty before the first)."""
-        return self.read_version(self.latest_before(batch_id))
-
-    def commit(self, df: DataFrame, batch_id: int) -> None:
-        """Write ``df`` as this batch's version, then list the batch in the log."""
-        df.select(*(F.col(f.name).cast(f.dataType) for f in self.schema.fields)).write.mode(
-            "overwrite"
-        ).parquet(self._version_path(batch_id))
-        self.spark.createDataFrame([(batch_id,)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.log_path
-        )
-
-    def read_latest(self) -> DataFrame:
-        return self.read_version(self.latest_before())
+        return self._keep(self.spark.read.schema(self.schema).parquet(*parts))

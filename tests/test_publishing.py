@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from storeops.operators.alerts import mirror_alerts
-from storeops.plans import operations, outbox, panels
+from storeops.plans import outbox, panels
 from storeops.sinks import PUBLISH_CONF, publish, published
+from storeops.streaming import jobs
 
 
 def test_newest_version_counts_even_without_rows(spark, scratch_dir):
@@ -37,8 +38,8 @@ def test_reports_write_what_they_return(spark, sf0001, scratch_dir):
 def test_current_tickets_have_no_cutoff_unless_given(spark, sf0001):
     tickets = spark.read.parquet(os.path.join(sf0001, "tickets.parquet"))
     every = tickets.select("ticket_id").distinct().count()
-    assert operations.ticket_state_merge(spark, sf0001).count() == every
-    assert operations.ticket_state_merge(spark, sf0001, as_of="2024-01-17 22:30:00").count() < every
+    assert jobs.ticket_state_merge(spark, sf0001).count() == every
+    assert jobs.ticket_state_merge(spark, sf0001, as_of="2024-01-17 22:30:00").count() < every
 
 
 def test_observers_get_alerts_in_order(spark):

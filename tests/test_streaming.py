@@ -8,9 +8,12 @@ import os
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from storeops.operators.tickets import latest_snapshots
 from storeops.plans.reference_sql import reference_sql
 from storeops.streaming import jobs
+from storeops.streaming.state import MergedTable
 from tests.oracle import diff_bags, duck_rows, duckdb_for, normalize, spark_rows
 
 PARTS = 5
@@ -30,8 +33,11 @@ def _split_export(src: str, dest: str, seed: int) -> list[str]:
 
 
 CASES = {
-    "live_queue_depth": ("tickets", jobs.queue_depth_stream, jobs.read_queue_depth),
-    "arrivals_stream": ("tickets", jobs.arrivals_by_hour_stream, jobs.read_arrivals),
+    "ticket_state_merge": ("tickets", jobs.current_ticket_stream, jobs.read_current_tickets),
+    "live_queue_depth": ("tickets", jobs.current_ticket_stream, jobs.read_queue_depth),
+    "arrivals_stream": ("tickets", jobs.first_ticket_stream, jobs.read_arrivals),
+    "busy_periods": ("tickets", jobs.first_ticket_stream, jobs.read_busy_periods),
+    "ticket_state_history": ("tickets", jobs.ticket_history_stream, jobs.read_ticket_history),
     "presence_stream": ("punches", jobs.presence_by_day_stream, jobs.read_presence),
 }
 
@@ -65,3 +71,21 @@ def test_stream_in_batches_with_restart(spark, name, folder, sf001, odd, scratch
     assert cols == dcols
     g, w = normalize(got), normalize(want)
     assert g == w, diff_bags(w, g)
+
+
+def test_replayed_batches_and_whole_rewrites_change_nothing(spark, sf0001, scratch_dir):
+    tickets = spark.read.parquet(os.path.join(sf0001, "tickets.parquet"))
+    table = MergedTable(spark, scratch_dir, jobs.TICKETS, ["ticket_id"], "exported_at", whole_every=2)
+    for batch_id in (0, 0, 1, 1, 2, 2):
+        table.merge(tickets.filter(F.pmod(F.hash("exported_at"), F.lit(3)) == batch_id), batch_id)
+    want = latest_snapshots(tickets)
+    assert normalize(spark_rows(table.read())[1]) == normalize(spark_rows(want)[1])
+
+
+def test_unreadable_log_stops_the_batch(spark, sf0001, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "log"))
+    with open(os.path.join(scratch_dir, "log", "part-0.parquet"), "w") as broken:
+        broken.write("not a table")  # made up for the test
+    table = MergedTable(spark, scratch_dir, jobs.TICKETS, ["ticket_id"], "exported_at")
+    with pytest.raises(Exception):
+        table.read()
