@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeops.functions.ratios import attainment_pct, money_sum
+from storeops.operators.sequences import running_total
 
 SELLER_KEY = ["employee_id", "store_id", "division_id", "region_id"]
 
@@ -51,44 +52,47 @@ def whole_month(sales: DataFrame, month_of: dt.date) -> DataFrame:
     )
 
 
-def merchandise_attainment(merch: DataFrame) -> DataFrame:
+def merchandise_attainment(merch: DataFrame, key: list[str] = SELLER_KEY) -> DataFrame:
     """Per seller key: merchandise and credit percentages and the target flag."""
-    agg = merch.groupBy(*SELLER_KEY).agg(
+    agg = merch.groupBy(*key).agg(
         F.sum("merch_target").alias("_mt"),
         F.sum("merch_actual").alias("_ma"),
         F.sum("credit_target").alias("_ct"),
         F.sum("credit_actual").alias("_ca"),
     )
     return agg.select(
-        *SELLER_KEY,
+        *key,
         F.when(F.col("_mt") == 0, F.lit(0)).otherwise(F.lit(1)).cast("int").alias("has_target"),
         attainment_pct(F.col("_ma"), F.col("_mt")).alias("merch_pct"),
         attainment_pct(F.col("_ca"), F.col("_ct")).alias("credit_pct"),
     )
 
 
-def service_attainment(service: DataFrame) -> DataFrame:
-    agg = service.groupBy(*SELLER_KEY).agg(
+def service_attainment(service: DataFrame, key: list[str] = SELLER_KEY) -> DataFrame:
+    agg = service.groupBy(*key).agg(
         F.sum("service_target").alias("_st"), F.sum("service_actual").alias("_sa")
     )
-    return agg.select(*SELLER_KEY, attainment_pct(F.col("_sa"), F.col("_st")).alias("service_pct"))
+    return agg.select(*key, attainment_pct(F.col("_sa"), F.col("_st")).alias("service_pct"))
 
 
-def combine_attainment(merch_att: DataFrame, service_att: DataFrame) -> DataFrame:
+def combine_attainment(merch_att: DataFrame, service_att: DataFrame, key: list[str] = SELLER_KEY) -> DataFrame:
     """Full outer join on the whole seller key; a side that is missing leaves NULLs.
 
     Both inputs come out of aggregations hash-partitioned on the same key, so the
     join adds no exchange of its own.
     """
-    return merch_att.join(service_att, SELLER_KEY, "full").select(
-        *SELLER_KEY, "has_target", "merch_pct", "credit_pct", "service_pct"
+    return merch_att.join(service_att, key, "full").select(
+        *key, "has_target", "merch_pct", "credit_pct", "service_pct"
     )
 
 
-def month_to_date_attainment(merch: DataFrame, service: DataFrame, through: dt.date) -> DataFrame:
+def month_to_date_attainment(
+    merch: DataFrame, service: DataFrame, through: dt.date, key: list[str] = SELLER_KEY
+) -> DataFrame:
     return combine_attainment(
-        merchandise_attainment(month_to_date(merch, through)),
-        service_attainment(month_to_date(service, through)),
+        merchandise_attainment(month_to_date(merch, through), key),
+        service_attainment(month_to_date(service, through), key),
+        key,
     )
 
 
@@ -134,14 +138,13 @@ def classify_attainment(scores: DataFrame, threshold: float = 100.0) -> DataFram
 def seller_daily_trend(merch: DataFrame) -> DataFrame:
     """Daily and running month-to-date merchandise sums per seller and store.
 
-    One hash exchange on (seller, store, year, month) serves both the daily
-    aggregate and the running window; a month has at most 31 days, so each window
-    partition is bounded by the calendar however many rows a seller has.
+    Rows are summed per day on the map side before the shuffle; a month has at most 31
+    days, so each window partition is bounded by the calendar however many rows a seller
+    has.
     """
     month_key = ["employee_id", "store_id", "sale_year", "sale_month"]
     daily = (
-        merch.repartition(*month_key)
-        .groupBy(*month_key, "sale_day")
+        merch.groupBy(*month_key, "sale_day")
         .agg(money_sum("merch_target").alias("day_target"), money_sum("merch_actual").alias("day_actual"))
     )
     w = Window.partitionBy(*month_key).orderBy("sale_day").rowsBetween(Window.unboundedPreceding, 0)
@@ -196,19 +199,23 @@ def store_attainment_rollup(merch_mtd: DataFrame) -> DataFrame:
     )
 
 
-def rank_sellers_in_store(attainment: DataFrame) -> DataFrame:
-    """Competition rank (ties share, next skips) of sellers within each store by merch_pct.
+def with_rank(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
+    """Competition rank of ``value`` within ``group``, greatest first; NULL has no rank.
 
-    Input rows are per-seller aggregates, so a store's window holds its sellers,
-    not its sales rows.
+    Equal values are counted first, and the running count is split by the value's whole
+    part, so no window holds all rows of a large group.
     """
-    ranked = attainment.filter((F.col("has_target") == 1) & F.col("merch_pct").isNotNull())
-    w = Window.partitionBy("store_id").orderBy(F.col("merch_pct").desc())
-    return ranked.select(
-        *SELLER_KEY,
-        "merch_pct",
-        F.rank().over(w).cast("int").alias("rank"),
-        F.count(F.lit(1)).over(Window.partitionBy("store_id")).alias("sellers_in_store"),
+    counts = df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    upto = running_total(counts, [group], [F.desc(value)], -F.floor(F.col(value)), "_n", "_upto")
+    return df.join(upto.select(group, value, (F.col("_upto") - F.col("_n") + 1).cast("int").alias(out)), [group, value], "left")
+
+
+def rank_sellers_in_store(attainment: DataFrame) -> DataFrame:
+    """Competition rank (ties share, next skips) of sellers within each store by merch_pct."""
+    rated = attainment.filter((F.col("has_target") == 1) & F.col("merch_pct").isNotNull()).select(*SELLER_KEY, "merch_pct")
+    sizes = rated.groupBy("store_id").agg(F.count(F.lit(1)).alias("sellers_in_store"))
+    return with_rank(rated, "store_id", "merch_pct", "rank").join(sizes, "store_id").select(
+        *SELLER_KEY, "merch_pct", "rank", "sellers_in_store"
     )
 
 

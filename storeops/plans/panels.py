@@ -113,6 +113,26 @@ def seller_rank_in_store(spark: SparkSession, tables_dir: str, as_of=None) -> Da
     return att.rank_sellers_in_store(month_to_date_attainment(spark, tables_dir, as_of))
 
 
+def weekly_indicator_ranking(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Per store, sellers ranked by the week's leads and app sales, with the change on the week before."""
+    t = tables(spark, tables_dir)
+    sellers = month_to_date_attainment(spark, tables_dir, as_of).select("store_id", "employee_id").distinct()
+    sources = {
+        "leads": "total_leads_semana",
+        "leads_prev": "total_leads_semana_prev",
+        "app_sales": "total_app_dois_semana",
+        "app_sales_prev": "total_app_dois_semana_prev",
+    }
+    week = t.indicators.groupBy("employee_id").agg(*(F.max(source).alias(name) for name, source in sources.items()))
+    rated = sellers.join(roster_of(t.employees).select("employee_id"), "employee_id", "left_semi").join(week, "employee_id")
+    ranked = att.with_rank(att.with_rank(rated, "store_id", "leads", "leads_rank"), "store_id", "app_sales", "app_rank")
+    return ranked.select(
+        "store_id", "employee_id",
+        "leads", "leads_prev", (F.col("leads") - F.col("leads_prev")).alias("leads_change"), "leads_rank",
+        "app_sales", "app_sales_prev", (F.col("app_sales") - F.col("app_sales_prev")).alias("app_change"), "app_rank",
+    )
+
+
 def region_leaderboard(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Top five stores per region by month-to-date merchandise attainment."""
     return att.region_leaderboard(store_attainment_rollup(spark, tables_dir, as_of))

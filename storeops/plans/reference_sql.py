@@ -2,12 +2,14 @@
 
 Each ``sql/<job>.sql`` (beside the batch plans, and beside the streaming jobs)
 states what the job returns over the lake tables (views
-named after the tables). ``${as_of}`` stands for the run instant. The test suite
+named after the tables). ``${as_of}`` stands for the run instant and ``${<job>}`` for the
+rows of another job. The test suite
 runs these in DuckDB and compares them with the Spark jobs.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from storeops.functions.clock import RunClock
@@ -24,7 +26,8 @@ def sql_files() -> dict[str, Path]:
 
 def reference_sql(name: str, as_of=DEFAULT_AS_OF) -> str:
     text = sql_files()[name].read_text(encoding="utf-8")
-    return text.replace("${as_of}", RunClock.at(as_of).as_of.isoformat(sep=" "))
+    text = text.replace("${as_of}", RunClock.at(as_of).as_of.isoformat(sep=" "))
+    return re.sub(r"\$\{(\w+)\}", lambda job: f"({reference_sql(job[1], as_of)})", text)
 
 
 def reference_queries(as_of=DEFAULT_AS_OF) -> dict[str, str]:

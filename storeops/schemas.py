@@ -121,6 +121,9 @@ TABLES: dict[str, T.StructType] = {
         ("finished_at", TS),
         ("exported_at", TS),
     ),
+    "chat_claims": _struct(("claim_id", L), ("ticket_id", S), ("employee_id", L)),
+    "sent_alerts": _struct(("alert_id", L), ("run_date", DATE), ("user_id", L), ("kind", S)),
+    "deliveries": _struct(("delivery_id", L), ("login", S), ("run_date", DATE), ("sent_at", TS), ("status", S)),
 }
 
 TICKET_COLUMNS = [f.name for f in TABLES["tickets"].fields]

@@ -39,15 +39,22 @@ def publish_dir(spark: SparkSession) -> str:
     return spark.conf.get(PUBLISH_CONF, None) or os.path.join(work_dir(spark), "published")
 
 
-def publish(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as the newest version of the table ``name``; returns what was written."""
+def publish(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as the newest version of the table ``name``; returns what was written.
+
+    With ``partition_by`` the files are split by that column, each value in one task, so
+    its values should each have a moderate number of rows.
+    """
     spark = df.sparkSession
     root = os.path.join(publish_dir(spark), name)
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
     path = os.path.join(root, "versions", version)
-    df.write.parquet(path)
+    if partition_by:
+        df.repartition(partition_by).write.partitionBy(partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(os.path.join(root, "log"))
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def published(spark: SparkSession, name: str, every_version: bool = False) -> DataFrame | None:
