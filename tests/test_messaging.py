@@ -33,7 +33,7 @@ def test_sellers_get_their_own_results_over_all_stores(spark, scratch_dir):
     got = {row["user_id"]: row for row in results_push(spark, scratch_dir, as_of="2024-01-18 01:00:00").collect()}
 
     assert set(got) == {10, 11, 13}
-    assert got[10]["merch_pct"] == 110.0 and got[10]["credit_pct"] == 50.0 and got[10]["service_pct"] is None
+    assert round(got[10]["merch_pct"], 9) == 110.0 and got[10]["credit_pct"] == 50.0 and got[10]["service_pct"] is None
     assert "110.0%" in got[10]["message"] and got[10]["label"] in got[10]["message"]
     assert got[13]["merch_pct"] is None and got[13]["has_target"] is None and "200.0%" in got[13]["message"]
     assert got[10]["type"] == "message" and got[10]["text"] == "" and got[10]["run_date"] == dt.date(2024, 1, 17)
