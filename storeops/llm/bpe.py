@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_CHARS = 6 << 20
+ZSTD_LEVEL = 9
 
 
 @cache
@@ -53,7 +54,7 @@ def token_bytes(path: str) -> pa.BinaryArray:
 def squeeze(values: np.ndarray) -> bytes:
     """Compressed 32-bit numbers, first all their lowest bytes, then the next."""
     planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return zstandard.compress(planes.tobytes())
+    return zstandard.compress(planes.tobytes(), ZSTD_LEVEL)
 
 
 def expand(data: bytes) -> np.ndarray:
@@ -62,7 +63,7 @@ def expand(data: bytes) -> np.ndarray:
 
 
 def squeeze_words(words: list[bytes]) -> tuple[bytes, bytes]:
-    return squeeze(np.fromiter(map(len, words), np.uint32, len(words))), zstandard.compress(b"".join(words))
+    return squeeze(np.fromiter(map(len, words), np.uint32, len(words))), zstandard.compress(b"".join(words), ZSTD_LEVEL)
 
 
 def expand_words(lengths: bytes, data: bytes) -> list[bytes]:
@@ -85,14 +86,17 @@ def block_rows(ids: list[int | None], texts: list[str], block: int, buckets: int
     dictionary = coded.dictionary.cast(pa.binary())
     bucket = np.fromiter((xxhash.xxh3_64_intdigest(w) % buckets for w in dictionary.to_pylist()), np.int64, len(dictionary))
     # Frequent words get small numbers, which compress well.
-    by_count = np.argsort(-np.bincount(codes, minlength=len(dictionary)), kind="stable")
+    counted = np.bincount(codes, minlength=len(dictionary))
+    by_count = np.argsort(-counted, kind="stable")
     number = np.empty(len(dictionary), np.int64)
     number[by_count] = np.arange(len(dictionary))
+    # Words that stand once come last, in the order of the text: a zero is enough for them.
+    marked = np.where(counted == 1, 0, number + 1)
     keys = pa.table({"bucket": bucket, "word": dictionary})
     order = pc.sort_indices(keys, [("bucket", "ascending"), ("word", "ascending")]).to_numpy()
     distinct = dictionary.take(pa.array(order)).to_pylist()
     ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    rows = [(block % buckets, block, -1, squeeze(counts), None, ids, squeeze(number[codes]), squeeze(number[order]))]
+    rows = [(block % buckets, block, -1, squeeze(counts), None, ids, squeeze(marked[codes]), squeeze(number[order]))]
     for part in range(buckets):
         asked = distinct[ends[part] : ends[part + 1]]
         if asked:
@@ -108,6 +112,9 @@ def reassemble(rows: pd.DataFrame) -> pd.DataFrame:
     sizes = np.concatenate([*map(expand, answers["sizes"]), *none]).astype(np.int64)
     tokens = np.concatenate([*map(expand, answers["data"]), *none])
     places, codes, counts = (expand(data).astype(np.int64) for data in (home["places"], home["codes"], home["sizes"]))
+    single = np.flatnonzero(codes == 0)
+    codes[single] = np.arange(len(places) - len(single), len(places)) + 1
+    codes -= 1
     answered = np.empty_like(places)
     answered[places] = np.arange(len(places))
     table = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), tokens)
