@@ -31,10 +31,6 @@ def ts_lit(value: dt.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def date_lit(value: dt.date) -> Column:
-    return F.lit(value.isoformat()).cast("date")
-
-
 @dataclass(frozen=True)
 class RunClock:
     """One evaluation instant and everything the jobs derive from it."""
@@ -82,10 +78,6 @@ class RunClock:
         return ts_lit(self.local)
 
 
-def resolve_instant(value) -> dt.datetime:
-    return _parse_instant(value)
-
-
 def to_local(ts: Column, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
     """Shift a UTC ``timestamp_ntz`` column to store wall-clock time."""
     return ts + F.make_dt_interval(hours=F.lit(offset_hours))
