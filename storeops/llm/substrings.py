@@ -117,8 +117,9 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
     held = texts.sparkSession.sparkContext.broadcast(filters)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per candidate window. Of those equal within a batch only one goes to
-        the comparison; the others are sure to repeat."""
+        """One row per candidate window, with its place among the equal ones of its slice:
+        0 for the only one, 1 for the first of several, 2 for the others. Of equal windows
+        only the first goes to the comparison, but all of them are sure to repeat."""
         for batch in batches:
             frame = batch.to_pandas()
             for k in range(0, len(frame), 1024):
@@ -132,11 +133,12 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
                         starts.append(at.astype(np.int32))
                 if hashes:
                     hashes = np.concatenate(hashes).view(np.int64)
-                    sure = np.ones(len(hashes), bool)
-                    sure[np.unique(hashes, return_index=True)[1]] = False
+                    _, first, count = np.unique(hashes, return_index=True, return_counts=True)
+                    place = np.full(len(hashes), 2, np.int8)
+                    place[first] = count > 1
                     yield pa.RecordBatch.from_arrays(
-                        [hashes, np.concatenate(rows), np.concatenate(starts), pa.array(sure)],
-                        ["hash", "row", "start", "sure"],
+                        [hashes, np.concatenate(rows), np.concatenate(starts), place],
+                        ["hash", "row", "start", "place"],
                     )
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,17 +151,17 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
             same = hashes[1:] == hashes[:-1]
             found = np.concatenate(([hashes[0] == seen] if len(hashes) else [], same)).astype(bool)
             found[:-1] |= same
-            found |= table["sure"].to_numpy()
+            found |= table["place"].to_numpy() > 0
             if len(hashes):
                 seen = hashes[-2] if len(hashes) > 1 else seen
                 held = table.slice(len(hashes) - 1).combine_chunks().to_batches()[0]
                 yield from table.slice(0, len(hashes) - 1).filter(pa.array(found[:-1])).select(["row", "start"]).to_batches()
-        if held is not None and (held["sure"][0].as_py() or held["hash"][0].as_py() == seen):
+        if held is not None and (held["place"][0].as_py() > 0 or held["hash"][0].as_py() == seen):
             yield held.select(["row", "start"])
 
-    rows = texts.mapInArrow(windows, "hash long, row long, start int, sure boolean")
+    rows = texts.mapInArrow(windows, "hash long, row long, start int, place byte")
     return (
-        rows.repartition(F.when(F.col("sure"), F.col("row")).otherwise(F.col("hash")))
+        rows.repartition(F.when(F.col("place") == 2, F.col("row")).otherwise(F.col("hash")))
         .sortWithinPartitions("hash")
         .mapInArrow(repeated, "row long, start int")
         .groupBy("row")

@@ -142,6 +142,19 @@ def test_repeated_passages(docs, texts):
         assert row["n_removed"] == len(gone)
 
 
+def test_passage_repeated_in_one_document_only(spark):
+    passage, other = (" ".join(f"{name}{k}" for k in range(40)) for name in "pq")
+    rows = [(1, f"{passage} between {passage}"), (2, other), (3, f"{other} end"), (4, "alone " * 3)]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        frame = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+        found = {row["doc_id"]: row["text"] for row in substrings.drop_repeats(frame).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert found == {1: "between", 2: "", 3: "end", 4: "alone " * 3}
+
+
 def test_strings_of_earlier_documents(docs, texts):
     first = {}
     data = [(t or "").encode() for t in texts]
