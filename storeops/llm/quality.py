@@ -3,8 +3,10 @@
 Each document is measured once. The share of documents that break a rule is then
 aggregated per host and shrunk towards the share of all hosts with a beta prior
 fitted to them, so that a host with three documents is not judged on three
-documents alone. A document goes if it breaks a hard rule, or if it breaks any
-rule and its host is a bad one. Clean documents of bad hosts stay.
+documents alone. A document goes if it breaks a hard rule. The limits of the other
+rules are wide on a host without failures and narrow as its rate rises, so a table
+stays on a good host, while a text with a symbol for every word goes on any. Clean
+documents of bad hosts stay.
 """
 
 from __future__ import annotations
@@ -65,14 +67,21 @@ def hard_failure(m: str, min_words: int, max_repeat_pct: int) -> Column:
     return (words < min_words) | (100 * repeats > max_repeat_pct * words)
 
 
-def soft_failure(m: str) -> Column:
-    """Too many symbols, too many repeated lines, or words of an unusual mean length."""
+def soft_failure(m: str, strictness: Column | None = None) -> Column:
+    """Too many symbols, too many repeated lines, or words of an unusual mean length.
+
+    ``strictness`` moves each limit from its widest (0) to its narrowest (1, the default).
+    The widest is one symbol per word, all lines repeated, and a mean word of one
+    character or of a thousand, since some languages put no spaces between words.
+    """
     words, chars = F.col(f"{m}.n_words"), F.col(f"{m}.word_chars")
+    strict = F.lit(1.0) if strictness is None else strictness
+    limit = lambda widest, narrowest: widest * (1 - strict) + narrowest * strict
     return (
-        (10 * F.col(f"{m}.n_symbols") > words)
-        | (10 * F.col(f"{m}.n_dup_lines") > 3 * F.col(f"{m}.n_lines"))
-        | (chars < 2 * words)
-        | (chars > 15 * words)
+        (10 * F.col(f"{m}.n_symbols") > limit(10, 1) * words)
+        | (10 * F.col(f"{m}.n_dup_lines") > limit(10, 3) * F.col(f"{m}.n_lines"))
+        | (chars < limit(1, 2) * words)
+        | (chars > limit(1000, 15) * words)
     )
 
 
@@ -112,6 +121,7 @@ def judge(
 ) -> DataFrame:
     """Add ``base_failed``, ``host_rate`` and ``kept`` to measured documents.
 
+    The rules are at their strictest on hosts whose rate is ``max_host_rate`` or more.
     One row comes back per row given, whatever its other columns hold. Null and
     empty texts have no words and fail. Rows with a null host share the host named
     by the empty string. An empty table gives an empty result.
@@ -119,12 +129,13 @@ def judge(
     hard = hard_failure(measures_in, min_words, max_repeat_pct)
     broken = hard | soft_failure(measures_in)
     rates = host_rates(measured, host, broken)
+    strictness = F.least(F.lit(1.0), F.col("_host_rate") / max_host_rate)
     joined = measured.join(rates, F.coalesce(F.col(host).cast("string"), F.lit("")) == F.col("_host"), "left")
     return joined.select(
         *(measured[c] for c in measured.columns if c not in ("base_failed", "host_rate", "kept")),
         hard.alias("base_failed"),
         F.col("_host_rate").alias("host_rate"),
-        (~hard & ~(broken & (F.col("_host_rate") > max_host_rate))).alias("kept"),
+        (~hard & ~soft_failure(measures_in, strictness)).alias("kept"),
     )
 
 

@@ -73,6 +73,18 @@ def test_quality(docs, texts):
     assert set(quality.keep_good(docs).columns) == set(docs.columns)
 
 
+def test_quality_limits_follow_the_host(spark):
+    # Made-up texts: clean prose, a table, and words that all end in symbols.
+    words = [f"word{k}" for k in range(40)]
+    clean, table = " ".join(words), " | ".join(words)
+    one, three = " ".join(f"{w}#" for w in words), " ".join(f"{w}$$$" for w in words)
+    good = [("good", text) for text in [clean] * 40 + [table, one, three]]
+    bad = [("bad", text) for text in [clean] + [table] * 40 + [one, three]]
+    frame = spark.createDataFrame(good + bad, "source string, text string")
+    kept = {(row["source"], row["text"]) for row in quality.keep_good(frame).collect()}
+    assert kept == {("good", clean), ("good", table), ("bad", clean)}
+
+
 def test_shared_lines(docs, texts):
     key = lambda line: line.encode().strip().lower()
     found = defaultdict(set)
