@@ -2,8 +2,8 @@
 
 Pages of a host are made from the same template. Their element trees are aligned by
 simple tree matching and merged into one tree per host; where aligned nodes carry the
-same text on every page the host's template speaks, where the text varies there may be
-content. Elements whose name, class or role says that they hold something else than
+same text on several different pages the host's template speaks, where the text varies
+or only one page has it there may be content. Elements whose name, class or role says that they hold something else than
 the article are left out on every page, since menus and adverts vary too. A page that
 marks its article needs no more than that; on other pages the host's template text is
 left out as well.
@@ -15,9 +15,11 @@ import pickle
 import re
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 from html.parser import HTMLParser
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +49,12 @@ SCOPES = frozenset("article aside body div dl footer form header main nav ol sec
 class Node:
     """An element, or a run of neighbours with the same label."""
 
-    __slots__ = ("label", "text", "children", "template", "other", "article")
+    __slots__ = ("label", "text", "pages", "children", "template", "other", "article")
 
     def __init__(self, label: str, other: bool = False, article: bool = False):
         self.label, self.other, self.article = label, other, article
         self.text: int | None = 0  # checksum of its own text; None if it varies
+        self.pages = (0, 0)  # smallest and largest checksum of the pages that have it
         self.children: list[Node] = []
         self.template = False
 
@@ -157,6 +160,7 @@ def merge(a: Node, b: Node) -> Node:
     """One tree with the nodes of both; aligned nodes keep a text only if it is equal."""
     node = Node(a.label)
     node.text = a.text if a.text == b.text else None
+    node.pages = a.pages if a.pages == b.pages else (min(a.pages[0], b.pages[0]), max(a.pages[1], b.pages[1]))
     i = j = 0
     for x, y in [*matches(a.children, b.children), (len(a.children), len(b.children))]:
         node.children += a.children[i:x] + b.children[j:y]
@@ -166,27 +170,48 @@ def merge(a: Node, b: Node) -> Node:
     return node
 
 
-def folded(node: Node) -> Node:
+def run_text(text: int, further: int) -> int:
+    """Checksum of a run of neighbours with one more text."""
+    return zlib.crc32(str(further).encode(), text)
+
+
+def folded(node: Node, pages: tuple[int, int]) -> Node:
     """The tree with each run of equally labelled neighbours made one node."""
     short = Node(node.label)
-    short.text = node.text
+    short.text, short.pages = node.text, pages
     for child in node.children:
         if child.other:
             continue
-        child = folded(child)
+        child = folded(child, pages)
         if short.children and short.children[-1].label == child.label:
             last = short.children[-1]
             joined = merge(last, child)
-            joined.text = None if None in (last.text, child.text) else zlib.crc32(str(child.text).encode(), last.text)
+            joined.text = run_text(last.text, child.text)
             short.children[-1] = joined
         else:
             short.children.append(child)
     return short
 
 
-def mark_template(node: Node, wrapper: Node) -> None:
-    """Mark the nodes of a page whose text the host's pages have in common."""
-    node.template = bool(node.text) and wrapper.text is not None
+def page_tree(html: str) -> Node:
+    """The folded tree of a page. Pages with the same text count as one page."""
+    page = parse(html)
+    checksum = xxhash.xxh3_64_intdigest("\n".join(text for _, text in page.blocks).encode("utf-8", "replace"))
+    return folded(page.root, (checksum, checksum))
+
+
+def mark_template(run: list[Node], wrapper: Node) -> None:
+    """Mark the nodes of a page whose text several different pages of the host share.
+
+    ``run`` holds the neighbours that ``wrapper`` stands for.
+    """
+    shared = wrapper.pages[0] != wrapper.pages[1] and wrapper.text == reduce(run_text, (node.text for node in run))
+    for node in run:
+        node.template = bool(node.text) and shared
+        mark_children(node, wrapper)
+
+
+def mark_children(node: Node, wrapper: Node) -> None:
     runs: list[list[Node]] = []
     for child in node.children:
         if not child.other:
@@ -195,8 +220,7 @@ def mark_template(node: Node, wrapper: Node) -> None:
             else:
                 runs.append([child])
     for i, j in matches([run[0] for run in runs], wrapper.children):
-        for child in runs[i]:
-            mark_template(child, wrapper.children[j])
+        mark_template(runs[i], wrapper.children[j])
 
 
 def main_text(html: str, wrapper: Node | None) -> str:
@@ -204,7 +228,7 @@ def main_text(html: str, wrapper: Node | None) -> str:
     if any(node.article for node, _ in page.blocks):
         return "\n".join(text for node, text in page.blocks if node.article)
     if wrapper is not None:
-        mark_template(page.root, wrapper)
+        mark_template([page.root], wrapper)
     return "\n".join(text for node, text in page.blocks if not (node.other or node.template))
 
 
@@ -219,7 +243,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
         for batch in batches:
             trees: dict[str, tuple[int, Node]] = {}
             for host, html in zip(batch["host"], batch["html"]):
-                tree = folded(parse(html).root)
+                tree = page_tree(html)
                 count, merged = trees.get(host, (0, tree))
                 trees[host] = count + 1, merge(merged, tree) if count else tree
             rows = [(host, count, pickle.dumps(tree)) for host, (count, tree) in trees.items()]
@@ -245,8 +269,8 @@ def extract(pages: DataFrame, page_id: str = "page_id", url: str = "url", html:
 
     One row comes back per row given. Null and empty pages have an empty text. Pages
     without a host in their URL share one wrapper, as do those with a null URL. The
-    text of a page that marks no article and that all pages of its host repeat is
-    template text. An empty table gives an empty result.
+    text of a page that marks no article and that several different pages of its host
+    repeat in the same place is template text. An empty table gives an empty result.
     """
 
     @F.pandas_udf("string")

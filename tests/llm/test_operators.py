@@ -217,3 +217,20 @@ def test_page_text(spark):
     pages = [(1, "http://a.x/1", marked), (2, "http://b.x/1", plain.format("first")), (3, "http://b.x/2", plain.format("second")), (4, None, None)]
     found = wrappers.extract(spark.createDataFrame(pages, "page_id long, url string, html string"))
     assert {r["page_id"]: r["text"] for r in found.collect()} == {1: "A & B\none two three", 2: "first", 3: "second", 4: ""}
+
+
+def test_text_that_one_page_has_is_not_template(spark):
+    # Made-up pages without an article mark: one host's pages differ, the other's are copies.
+    page = "<div>Site name</div><h1>{0}</h1>{1}<p>{0} text</p>"
+    extra = "<blockquote>A quote</blockquote><table><tr><td>7</table><h2>More</h2>"
+    htmls = [page.format("first", extra), page.format("second", ""), page.format("third", "<blockquote>Another</blockquote>")]
+    pages = [(k, f"http://a.x/{k}", html) for k, html in enumerate(htmls)]
+    pages += [(k, f"http://b.x/{k}", page.format("same", "")) for k in (3, 4)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in wrappers.extract(frame).collect()} == {
+        0: "first\nA quote\n7\nMore\nfirst text",
+        1: "second\nsecond text",
+        2: "third\nAnother\nthird text",
+        3: "Site name\nsame\nsame text",
+        4: "Site name\nsame\nsame text",
+    }
