@@ -2,13 +2,15 @@
 
 One Aho-Corasick automaton finds notice phrases and the words of the identifier tag
 in a single pass over each text. Behind a tag stands a licence expression with
-``and``, ``or`` and ``with``; a shunting-yard parser turns it into the alternatives
-that a reader may choose from, each the set of licences that then apply together.
+``and``, ``or`` and ``with``; a shunting-yard parser collects the licences it names, or
+the alternatives that a reader may choose from, each the set of licences that then
+apply together.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import cache
 
 import ahocorasick
@@ -54,27 +56,52 @@ def automaton() -> ahocorasick.Automaton:
     return found
 
 
-def alternatives(expression: str) -> set[frozenset[str]] | None:
+Choices = set[frozenset[str]]
+
+
+def either(left: Choices, right: Choices) -> Choices:
+    left |= right
+    return left
+
+
+def together(left: Choices, right: Choices) -> Choices:
+    if len(left) * len(right) > MOST_ALTERNATIVES:
+        raise ValueError("too many alternatives")
+    return {a | b for a in left for b in right}
+
+
+def alternatives(expression: str) -> Choices | None:
     """The choices that a licence expression leaves, or None if it is malformed.
 
-    ``a and (b or c)`` gives {a, b} and {a, c}; ``a with e`` is one licence. ``with``
-    binds tightest, then ``and``. Reading stops at the first word that cannot continue
-    the expression, since notices may go on after it. An expression with more than
-    ``MOST_ALTERNATIVES`` choices counts as malformed.
+    ``a and (b or c)`` gives {a, b} and {a, c}. An expression with more than
+    ``MOST_ALTERNATIVES`` choices is an error.
+    """
+    return evaluate(expression, together)
+
+
+def named(expression: str) -> set[str]:
+    """Every licence that an expression names, none if it is malformed."""
+    return set().union(*(evaluate(expression, either) or ()))
+
+
+def evaluate(expression: str, both: Callable[[Choices, Choices], Choices]) -> Choices | None:
+    """The value of a licence expression, or None if it is malformed.
+
+    ``both`` gives the value of ``and``; ``a with e`` is one licence. ``with`` binds
+    tightest, then ``and``. Reading stops at the first word that cannot continue the
+    expression, since notices may go on after it.
     """
-    values: list[set[frozenset[str]]] = []
+    values: list[Choices] = []
     waiting: list[str] = []
 
     def apply(operator: str) -> None:
         right, left = values.pop(), values.pop()
         if operator == "or":
-            values.append(left | right)
+            values.append(either(left, right))
         elif operator == "and":
-            if len(left) * len(right) > MOST_ALTERNATIVES:
-                raise ValueError("too many alternatives")
-            values.append({a | b for a in left for b in right})
+            values.append(both(left, right))
         else:
-            names = [" and ".join(sorted(next(iter(side)))) for side in (left, right)]
+            names = [" and ".join(sorted(frozenset().union(*side))) for side in (left, right)]
             values.append({frozenset([" with ".join(names)])})
 
     operand_next = True
@@ -109,14 +136,7 @@ def alternatives(expression: str) -> set[frozenset[str]] | None:
 
 def tagged(text: bytes) -> set[str]:
     """Licences named by the identifier tags of a lower-cased text."""
-    names = set()
-    for expression in EXPRESSION.findall(text):
-        try:
-            choices = alternatives(expression.decode("utf-8", "replace"))
-        except ValueError:
-            choices = None
-        names.update(name for choice in choices or () for name in choice)
-    return names
+    return set().union(*(named(found.decode("utf-8", "replace")) for found in EXPRESSION.findall(text)))
 
 
 def scan_text(text: bytes) -> tuple[int, int, int | None, int | None, str, str, float]:

@@ -197,6 +197,15 @@ def test_licence_expressions():
     assert found[1:6] == (2, 2, 4, "mit", "mit,zlib")
 
 
+def test_licence_expression_with_many_alternatives():
+    # A made-up expression with 2,048 alternatives.
+    pairs = " AND ".join(f"(a{k} OR b{k})" for k in range(11))
+    labels = licenses.scan_text(f"SPDX-License-Identifier: {pairs}".encode())[5]
+    assert labels == ",".join(sorted(f"{name}{k}" for name in "ab" for k in range(11)))
+    assert licenses.named("(a and b) with e or c") == {"a and b with e", "c"}
+    assert licenses.named("(a") == set()
+
+
 def test_top_k(spark):
     rng = np.random.default_rng(2)
     rows = [(k, rng.normal(size=6).round(1).tolist()) for k in range(300)] + [(300, None), (301, [None] * 6), (302, [float("nan")] * 6)]
