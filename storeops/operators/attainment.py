@@ -294,10 +294,8 @@ def store_daily_sales(merch: DataFrame, service: DataFrame) -> DataFrame:
     )
 
 
-def store_scorecard(
-    merch_mtd: DataFrame, service_mtd: DataFrame, classified: DataFrame, roster: DataFrame
-) -> DataFrame:
-    """Store attainment plus the number of rostered sellers in each coaching status."""
+def store_attainment(merch_mtd: DataFrame, service_mtd: DataFrame) -> DataFrame:
+    """Merchandise, credit and service percentages per store."""
     m = merch_mtd.groupBy("store_id").agg(
         F.sum("merch_target").alias("_mt"),
         F.sum("merch_actual").alias("_ma"),
@@ -307,12 +305,19 @@ def store_scorecard(
     s = service_mtd.groupBy("store_id").agg(
         F.sum("service_target").alias("_st"), F.sum("service_actual").alias("_sa")
     )
-    pct = m.join(s, "store_id", "full").select(
+    return m.join(s, "store_id", "full").select(
         "store_id",
         attainment_pct(F.col("_ma"), F.col("_mt")).alias("merch_pct"),
         attainment_pct(F.col("_ca"), F.col("_ct")).alias("credit_pct"),
         attainment_pct(F.col("_sa"), F.col("_st")).alias("service_pct"),
     )
+
+
+def store_scorecard(
+    merch_mtd: DataFrame, service_mtd: DataFrame, classified: DataFrame, roster: DataFrame
+) -> DataFrame:
+    """Store attainment plus the number of rostered sellers in each coaching status."""
+    pct = store_attainment(merch_mtd, service_mtd)
     rostered = classified.join(roster.select("employee_id"), "employee_id", "left_semi")
 
     def n_status(name: str) -> Column:

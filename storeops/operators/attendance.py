@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeops.functions.dates import parse_hhmm_minute, parse_ymd
-from storeops.operators.sequences import running_total
 
 PUNCH_COMPANY = 21
 
@@ -97,54 +96,41 @@ def valid_punches(punches: DataFrame) -> DataFrame:
     )
 
 
-def punch_pairs(valid: DataFrame) -> DataFrame:
-    """Pair sorted punches 1st-2nd, 3rd-4th... per employee, store and day.
+def presence_spans(valid: DataFrame) -> DataFrame:
+    """Per employee, store and day, its punched minutes and until when each began a presence.
 
-    A punch's place in its day comes from a running count split by the minute of
-    the day, so no window holds a whole employee-day. The i-th punch then meets
-    the (i+1)-th through an equi-join on the day key and place, which hashes on
-    the place too, so even an employee-day holding a large share of all punches
-    spreads over many tasks.
+    Punches pair up in time order: first with second, third with fourth. Between two punched
+    minutes the employee is therefore present if the number of punches so far is odd. The
+    punches of a minute are counted first, so a day has at most 1,440 rows however often
+    somebody punched. ``end_minute`` is NULL where nobody is present or no punch follows.
     """
     day_key = ["employee_id", "store_id", "work_day"]
-    ranked = running_total(
-        valid.withColumn("_one", F.lit(1)), day_key, ["minute", "punch_id"], F.col("minute"), "_one", "_rn"
+    in_order = Window.partitionBy(*day_key).orderBy("minute")
+    minutes = valid.groupBy(*day_key, "minute").agg(F.count(F.lit(1)).alias("punches"))
+    present = F.sum("punches").over(in_order) % 2 == 1
+    return minutes.select(
+        *day_key, "punches", F.col("minute").alias("start_minute"),
+        F.when(present, F.lead("minute").over(in_order)).alias("end_minute"),
     )
-    starts = ranked.filter((F.col("_rn") % 2) == 1).select(*day_key, "_rn", F.col("minute").alias("start_minute"))
-    ends = ranked.filter((F.col("_rn") % 2) == 0).select(
-        *day_key, (F.col("_rn") - 1).alias("_rn"), F.col("minute").alias("end_minute")
-    )
-    return starts.join(ends, [*day_key, "_rn"], "left").select(*day_key, "start_minute", "end_minute")
 
 
 def worked_minutes(punches: DataFrame) -> DataFrame:
-    pairs = punch_pairs(valid_punches(punches))
-    return pairs.groupBy("employee_id", "store_id", "work_day").agg(
-        (F.count(F.lit(1)) * 2 - F.count_if(F.col("end_minute").isNull())).cast("long").alias("punches"),
+    spans = presence_spans(valid_punches(punches))
+    return spans.groupBy("employee_id", "store_id", "work_day").agg(
+        F.sum("punches").alias("punches"),
         F.coalesce(F.sum(F.col("end_minute") - F.col("start_minute")), F.lit(0)).cast("long").alias("worked_minutes"),
-        (F.count_if(F.col("end_minute").isNull()) > 0).alias("open_punch"),
+        (F.sum("punches") % 2 == 1).alias("open_punch"),
     )
 
 
 def staff_coverage_hourly(punches: DataFrame) -> DataFrame:
     """Distinct employees present per store and local hour from paired punches."""
-    pairs = punch_pairs(valid_punches(punches)).filter(
-        F.col("end_minute").isNotNull() & (F.col("end_minute") > F.col("start_minute"))
-    )
-    hours = pairs.select(
-        "employee_id",
-        "store_id",
-        "work_day",
-        F.explode(
-            F.sequence(
-                F.floor(F.col("start_minute") / 60).cast("int"),
-                F.floor((F.col("end_minute") - 1) / 60).cast("int"),
-            )
-        ).alias("_h"),
-    )
-    hour_start = (F.col("work_day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("_h"))).alias(
-        "hour_start"
+    spans = presence_spans(valid_punches(punches)).filter(F.col("end_minute").isNotNull())
+    first, last = F.floor(F.col("start_minute") / 60), F.floor((F.col("end_minute") - 1) / 60)
+    hours = spans.select(
+        "employee_id", "store_id", "work_day", F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("_h")
     )
+    hour_start = (F.col("work_day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("_h"))).alias("hour_start")
     return hours.select("store_id", hour_start, "employee_id").groupBy("store_id", "hour_start").agg(
         F.count_distinct("employee_id").alias("staff")
     )

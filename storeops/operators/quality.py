@@ -6,7 +6,9 @@ table, so the anti-joins see one row per code, not one per fact row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeops.functions.text import clean_search_term
@@ -93,3 +95,33 @@ def search_term_cleaning(tickets: DataFrame) -> DataFrame:
         .dropDuplicates(["ticket_id", "exported_at"])
         .withColumn("cleaned", clean_search_term(F.col("raw")))
     )
+
+
+def sales_feed_gate(daily: DataFrame, day: dt.date, history_days: int = 28, least_days: int = 7, spreads: int = 5) -> DataFrame:
+    """Stores whose sales of ``day`` are missing or far from their usual level.
+
+    ``daily`` has one row per store and day (store_id, sale_date, merch_actual). Usual level
+    and spread are the median and the median distance from it over the days before, so one
+    campaign day does not widen the limits. Doubled and quadrupled amounts stay whole cents,
+    and the comparison is exact.
+    """
+    value = F.col("merch_actual").cast("decimal(28,2)")
+    past = (F.col("sale_date") < F.lit(day)) & (F.col("sale_date") >= F.lit(day - dt.timedelta(days=history_days)))
+    stores = daily.filter(past | (F.col("sale_date") == F.lit(day))).groupBy("store_id").agg(
+        F.sort_array(F.collect_list(F.when(past, value))).alias("_past"), F.max(F.when(~past, value)).alias("actual")
+    )
+    days = F.size("_past")
+
+    def middle_two(values: Column) -> Column:
+        """Twice the median of a sorted array."""
+        return F.get(values, F.floor((days - 1) / 2).cast("int")) + F.get(values, F.floor(days / 2).cast("int"))
+
+    judged = stores.filter(days >= least_days).withColumn("_usual2", middle_two(F.col("_past")))
+    away = F.sort_array(F.transform("_past", lambda x: F.abs(x * 2 - F.col("_usual2"))))
+    judged = judged.withColumn("_spread4", middle_two(away))
+    actual4, usual4, reach4 = F.col("actual") * 4, F.col("_usual2") * 2, F.col("_spread4") * spreads
+    reason = F.when(F.col("actual").isNull(), "missing").when(actual4 < usual4 - reach4, "low").when(actual4 > usual4 + reach4, "high")
+    return judged.select(
+        "store_id", reason.alias("reason"), "actual", (F.col("_usual2").cast("double") / 2).alias("usual"),
+        (F.col("_spread4").cast("double") / 4).alias("spread"), days.cast("long").alias("days"),
+    ).filter("reason is not null")

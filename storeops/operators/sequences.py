@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeops.functions.clock import floor_to_hour
 from storeops.session import checkpoint_dataframe
 
 
@@ -64,6 +65,25 @@ def previous_in_order(
     )
 
 
+def overlapping_periods(periods: DataFrame, moments: DataFrame, keys: list[str]) -> DataFrame:
+    """``moments`` with ``periods``: how many periods of the same keys contain each moment.
+
+    ``periods`` has the keys, ``begins`` and ``ends`` (excluded, NULL for open ones), and
+    ``moments`` the keys and ``at``. One running count over all of a key's events, split by
+    hour, answers every moment; no moment is joined with the periods around it.
+    """
+    own = [c for c in moments.columns if c not in (*keys, "at")]
+    event = lambda at, change: F.struct(F.col(at).alias("at"), F.lit(change).alias("_change"))
+    changes = periods.select(*keys, F.inline(F.array(event("begins", 1), event("ends", -1)))).filter("at is not null")
+    net = changes.groupBy(*keys, "at").agg(F.sum("_change").alias("_change"))
+    asked = moments.withColumns({"_change": F.lit(0).cast("long"), "_asks": F.lit(True)})
+    timeline = asked.unionByName(net, allowMissingColumns=True)
+    # Changes at the very moment count, so they come first.
+    order = [F.col("at"), F.col("_asks").asc_nulls_first()]
+    counted = running_total(timeline, keys, order, floor_to_hour(F.col("at")), "_change", "periods")
+    return counted.filter("_asks").select(*keys, "at", *own, "periods")
+
+
 def with_position(df: DataFrame, order: list[str], out: str) -> DataFrame:
     """Dense 1-based position of every row in ``order``, without a single-partition window.
 

@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeops.functions.clock import RunClock, floor_to_hour, local_date, minutes_between, to_local, ts_lit
 from storeops.functions.text import normalize_person
+from storeops.operators.sequences import running_total
 from storeops.schemas import (
     CANCELLED,
     FINISHED,
@@ -266,3 +267,48 @@ def distinct_customers(current: DataFrame, offset_hours: int = -3) -> DataFrame:
     return t.groupBy("store_id", "local_day").agg(
         F.count(F.lit(1)).alias("tickets"), F.count_distinct("_who").alias("customers")
     )
+
+
+def repeat_contacts(current: DataFrame, days: int = 7, offset_hours: int = -3) -> DataFrame:
+    """Finished chats per store and local day, and how many were followed by another one.
+
+    A customer is a name in a store. A chat is repeated if the number of the customer's
+    tickets created until ``days`` after its end exceeds the number created until its end.
+    Both come from one running count that is split by day, so a very common name or a store
+    with most of the chats still spreads over many tasks.
+    """
+    who = normalize_person(F.col("customer_name"))
+    chats = current.filter(F.col("store_id").isNotNull()).withColumn("_who", who).filter(F.col("_who").isNotNull())
+    horizon = F.col("finished_at") + F.make_dt_interval(days=F.lit(days))
+    own = (F.col("created_at") > F.col("finished_at")) & (F.col("created_at") <= horizon)
+
+    def mark(at: Column, created: int, sign: int) -> Column:
+        values = {"at": at, "created": F.lit(created), "sign": F.lit(sign)}
+        return F.struct(*(value.alias(name) for name, value in values.items()))
+
+    marks = F.array(mark(F.col("created_at"), 1, 0), mark(F.col("finished_at"), 0, -1), mark(horizon, 0, 1))
+    timeline = chats.select("store_id", "_who", "ticket_id", "finished_at", own.alias("_own"), F.inline(marks)).filter("at is not null")
+    # At the same instant, tickets are counted before chats look at the count.
+    order = [F.col("at"), F.desc("created")]
+    counted = running_total(timeline, ["store_id", "_who"], order, F.to_date("at"), "created", "_upto")
+    later = F.sum(F.col("_upto") * F.col("sign")) - F.max(F.col("_own").cast("int"))
+    chat = counted.filter("sign <> 0").groupBy("store_id", "ticket_id", "finished_at").agg((later > 0).alias("_repeated"))
+    daily = chat.groupBy("store_id", local_date(F.col("finished_at"), offset_hours).alias("local_day")).agg(
+        F.count(F.lit(1)).alias("finished"), F.count_if("_repeated").alias("repeated")
+    )
+    return daily.withColumn("repeat_pct", F.lit(100.0) * F.col("repeated") / F.col("finished"))
+
+
+def shown_waits(snapshots: DataFrame) -> DataFrame:
+    """Periods in which a ticket's newest export called it waiting, per store."""
+    in_order = Window.partitionBy("ticket_id").orderBy("exported_at")
+    exports = snapshots.select("ticket_id", "store_id", "status", "exported_at").distinct()
+    periods = exports.withColumn("ends", F.lead("exported_at").over(in_order))
+    waiting = periods.filter((F.col("status") == WAITING) & F.col("store_id").isNotNull())
+    return waiting.select("store_id", F.col("exported_at").alias("begins"), "ends")
+
+
+def real_waits(current: DataFrame) -> DataFrame:
+    """Periods from a ticket's creation until a seller started it, per store."""
+    served = current.filter((F.col("started_at") > F.col("created_at")) & F.col("store_id").isNotNull())
+    return served.select("store_id", F.col("created_at").alias("begins"), F.col("started_at").alias("ends"))

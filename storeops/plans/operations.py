@@ -17,14 +17,16 @@ from storeops.operators import attendance as att
 from storeops.operators.forecast import hourly_arrival_forecast
 from storeops.operators import stores as st
 from storeops.operators import tickets as tk
+from storeops.operators.incentives import monthly_results, offers, with_reached
 from storeops.operators.people import (
     LOGIN_OFFSET,
     SELLER_ROLE,
     employees_with_role,
 )
 from storeops.operators.people import employee_accounts as accounts_of
+from storeops.operators.schedules import planned_shifts, shifts_ending_on, usual_hours
 from storeops.operators.sequences import running_total
-from storeops.plans.common import run_clock, tables
+from storeops.plans.common import run_clock, tables, tickets_at
 from storeops.sources.tables import Tables
 
 
@@ -97,45 +99,26 @@ def punches_in_range(
 
 
 def shift_end_filter(spark: SparkSession, tables_dir: str, as_of=None, day: dt.date | None = None, company: int = 21) -> DataFrame:
-    """Shifts of one company that end on ``day`` (default: the local run date).
-
-    A shift is one employee's worked day in a store, read from the punches: it
-    ends on the punch date and its end is the last valid punch time of the day.
-    """
+    """Planned shifts of one company that end on ``day`` (default: the local run date)."""
     clock = run_clock(spark, as_of)
-    day = day or clock.local_date
-    valid = att.valid_punches(tables(spark, tables_dir).punches.filter(F.col("company_id") == company))
-    shifts = valid.filter(F.col("work_day") == F.lit(day)).groupBy("employee_id", "store_id", "work_day").agg(
-        F.min("minute").alias("first_minute"),
-        F.max("minute").alias("last_minute"),
-        F.count(F.lit(1)).alias("punches"),
-    )
-    return shifts.select(
-        "employee_id",
-        "store_id",
-        F.col("work_day").alias("shift_end_date"),
-        F.lit(company).cast("int").alias("company_id"),
-        "first_minute",
-        "last_minute",
-        "punches",
-    )
+    return shifts_ending_on(tables(spark, tables_dir).shifts, day or clock.local_date, company)
 
 
 def company_scope_filter(spark: SparkSession, tables_dir: str, company: int = 21) -> DataFrame:
-    """Schedule-parameter and incentive records of one company.
+    """Schedule parameters and incentive records of one company, told apart by ``record``.
 
-    Schedule parameters carry the company as an integer code and incentives as
-    text; both scopes are read from the staff register, where the code lives,
-    and compared against a literal of the column's own type.
+    ``schedule``: the working-time rules of each employee and weekday, with the hours the
+    employee usually keeps. ``incentive``: each offered reward and whether the month's sales
+    reached its goal. Columns of the other kind are NULL.
     """
-    employees = tables(spark, tables_dir).employees
-    schedule = employees.filter(F.col("company_id") == F.lit(company)).select(
-        F.lit("schedule_params").alias("source"), "employee_id", F.col("company_id").cast("string").alias("company_code")
+    t = tables(spark, tables_dir)
+    schedule = usual_hours(planned_shifts(t.shifts, company), t.punches.filter(F.col("company_id") == company))
+    results = monthly_results(t.merchandise_sales, t.service_sales)
+    rewards = with_reached(offers(t.incentives, str(company)), results).withColumn("indicator", F.col("_indicator"))
+    both = schedule.withColumn("record", F.lit("schedule")).unionByName(
+        rewards.drop("company", "_indicator").withColumn("record", F.lit("incentive")), allowMissingColumns=True
     )
-    incentives = employees.select("employee_id", F.col("company_id").cast("string").alias("company_code")).filter(
-        F.col("company_code") == F.lit(str(company))
-    ).select(F.lit("incentives").alias("source"), "employee_id", "company_code")
-    return schedule.unionByName(incentives)
+    return both.select("record", "employee_id", *(c for c in both.columns if c not in ("record", "employee_id")))
 
 
 def employee_accounts(spark: SparkSession, tables_dir: str, offset: int = LOGIN_OFFSET) -> DataFrame:
@@ -171,7 +154,7 @@ def punch_date_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_queue_depth(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Waiting tickets and customers per store at the run instant."""
     clock = run_clock(spark, as_of)
-    return tk.store_queue_depth(tk.current_tickets(tables(spark, tables_dir).tickets, clock.as_of))
+    return tk.store_queue_depth(tickets_at(spark, tables_dir, clock.as_of))
 
 
 def recent_ticket_stores(
@@ -179,7 +162,7 @@ def recent_ticket_stores(
 ) -> DataFrame:
     """Stores with a ticket in the last minutes of the local run day."""
     clock = run_clock(spark, as_of)
-    current = tk.current_tickets(tables(spark, tables_dir).tickets, clock.as_of)
+    current = tickets_at(spark, tables_dir, clock.as_of)
     return tk.recent_ticket_stores(current, clock, minutes, mode)
 
 
@@ -188,27 +171,27 @@ def ticket_status_counts(
 ) -> DataFrame:
     """Per store, touched tickets by status since the window start."""
     clock = run_clock(spark, as_of)
-    current = tk.current_tickets(tables(spark, tables_dir).tickets, clock.as_of)
+    current = tickets_at(spark, tables_dir, clock.as_of)
     return tk.ticket_status_counts(current, _window_start(clock, start), clock.as_of, distinct)
 
 
 def tickets_touched(spark: SparkSession, tables_dir: str, as_of=None, start=None, distinct: bool = False) -> DataFrame:
     """Tickets created, started or finished in the window, once per timestamp in it."""
     clock = run_clock(spark, as_of)
-    current = tk.current_tickets(tables(spark, tables_dir).tickets, clock.as_of)
+    current = tickets_at(spark, tables_dir, clock.as_of)
     return tk.tickets_touched(current, _window_start(clock, start), clock.as_of, distinct)
 
 
 def tickets_in_window(spark: SparkSession, tables_dir: str, as_of=None, start=None, statuses=None) -> DataFrame:
     """Current tickets in the given statuses created within the window."""
     clock = run_clock(spark, as_of)
-    current = tk.current_tickets(tables(spark, tables_dir).tickets, clock.as_of)
+    current = tickets_at(spark, tables_dir, clock.as_of)
     return tk.tickets_in_window(current, _window_start(clock, start), clock.as_of, statuses or tk.QUEUE_STATUSES)
 
 
 def ticket_service_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store and local day: ticket flow counts and waiting/handling minutes."""
-    return tk.ticket_service_daily(tk.current_tickets(tables(spark, tables_dir).tickets))
+    return tk.ticket_service_daily(tickets_at(spark, tables_dir))
 
 
 def ticket_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,24 +205,29 @@ def ticket_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_ticket_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticket arrivals per store and local hour, each ticket once."""
-    return tk.hourly_arrivals(tk.current_tickets(tables(spark, tables_dir).tickets))
+    return tk.hourly_arrivals(tickets_at(spark, tables_dir))
 
 
 def waiting_backlog(spark: SparkSession, tables_dir: str, as_of=None, threshold_minutes: int = 15) -> DataFrame:
     """Per store, tickets waiting longer than the threshold and the oldest one."""
     clock = run_clock(spark, as_of)
-    current = tk.current_tickets(tables(spark, tables_dir).tickets, clock.as_of)
+    current = tickets_at(spark, tables_dir, clock.as_of)
     return tk.waiting_backlog(current, clock, threshold_minutes)
 
 
 def ticket_wait_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile waiting minutes per store."""
-    return tk.wait_percentiles(tk.current_tickets(tables(spark, tables_dir).tickets))
+    return tk.wait_percentiles(tickets_at(spark, tables_dir))
+
+
+def repeat_contacts(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Per store and local day, the share of finished chats whose customer wrote again soon."""
+    return tk.repeat_contacts(tickets_at(spark, tables_dir), days)
 
 
 def distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct customers served in chat per store and local day."""
-    return tk.distinct_customers(tk.current_tickets(tables(spark, tables_dir).tickets))
+    return tk.distinct_customers(tickets_at(spark, tables_dir))
 
 
 def queue_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,7 +238,7 @@ def queue_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     time order gives the queue length after each instant. The running total is
     split by hour so the busiest store's day is spread over many tasks.
     """
-    current = tk.current_tickets(tables(spark, tables_dir).tickets)
+    current = tickets_at(spark, tables_dir)
     waits = current.filter(
         F.col("store_id").isNotNull()
         & F.col("started_at").isNotNull()
@@ -286,7 +274,7 @@ def queue_per_seller(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
     """Waiting tickets per on-duty seller in each store."""
     clock = run_clock(spark, as_of)
     t = tables(spark, tables_dir)
-    depth = tk.store_queue_depth(tk.current_tickets(t.tickets, clock.as_of)).select("store_id", "waiting_tickets")
+    depth = tk.store_queue_depth(tickets_at(spark, tables_dir, clock.as_of)).select("store_id", "waiting_tickets")
     sellers = _on_duty_sellers(t, clock).groupBy("store_id").agg(
         F.count_distinct("employee_id").alias("sellers_on_duty")
     )
@@ -305,7 +293,7 @@ def unstaffed_queues(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
     """Open stores with customers waiting in chat and no seller clocked in."""
     clock = run_clock(spark, as_of)
     t = tables(spark, tables_dir)
-    depth = tk.store_queue_depth(tk.current_tickets(t.tickets, clock.as_of))
+    depth = tk.store_queue_depth(tickets_at(spark, tables_dir, clock.as_of))
     open_now = st.store_open_status(t.stores, clock).filter("is_open").select("store_id")
     staffed = _on_duty_sellers(t, clock).select("store_id")
     return depth.join(open_now, "store_id", "left_semi").join(staffed, "store_id", "left_anti")
@@ -317,7 +305,7 @@ def unreachable_staff(spark: SparkSession, tables_dir: str, as_of=None, offset:
 
     clock = run_clock(spark, as_of)
     t = tables(spark, tables_dir)
-    depth = tk.store_queue_depth(tk.current_tickets(t.tickets, clock.as_of)).select("store_id")
+    depth = tk.store_queue_depth(tickets_at(spark, tables_dir, clock.as_of)).select("store_id")
     candidates = _on_duty_sellers(t, clock).join(depth, "store_id", "left_semi").withColumn(
         "_login", login_text(F.col("employee_id"), offset)
     )
@@ -341,5 +329,5 @@ def queue_demand_forecast(
     Tickets are counted once each, in their state known at the run instant.
     """
     clock = run_clock(spark, as_of)
-    current = tk.current_tickets(tables(spark, tables_dir).tickets, clock.as_of)
+    current = tickets_at(spark, tables_dir, clock.as_of)
     return hourly_arrival_forecast(current, clock.as_of, weeks, horizon_hours, clock.offset_hours)

@@ -14,7 +14,7 @@ from storeops.operators import alerts as al
 from storeops.operators import stores as st
 from storeops.operators import tickets as tk
 from storeops.operators.people import LOGIN_OFFSET, observers
-from storeops.plans.common import run_clock, tables
+from storeops.plans.common import run_clock, tables, tickets_at
 from storeops.plans.operations import _on_duty_sellers, _window_start
 from storeops.session import checkpoint_dataframe
 from storeops.sinks import publish
@@ -38,12 +38,13 @@ def seller_alerts(
 ) -> DataFrame:
     """Outbox rows telling each on-duty seller of an open store how many customers wait.
 
-    The rows are appended to the table ``alerts/seller/<run date>``.
+    The rows are appended to the table ``alerts/seller/<run date>``, which holds the alerts
+    of all the day's runs.
     """
     clock = run_clock(spark, as_of)
     t = tables(spark, tables_dir)
-    current = tk.current_tickets(t.tickets, clock.as_of)
-    return publish(_seller_alerts(t, clock, offset, templates, current), f"alerts/seller/{clock.local_date}")
+    current = tickets_at(spark, tables_dir, clock.as_of)
+    return publish(_seller_alerts(t, clock, offset, templates, current), f"alerts/seller/{clock.local_date}", append=True)
 
 
 def _manager_rows(t: Tables, clock: RunClock, start, offset: int, templates: al.Templates, current: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def observer_mirrors(spark: SparkSession, tables_dir: str, as_of=None, start=Non
     """Observer copies: the i-th observer by id gets the i-th manager alert in store order."""
     clock = run_clock(spark, as_of)
     t = tables(spark, tables_dir)
-    current = tk.current_tickets(t.tickets, clock.as_of)
+    current = tickets_at(spark, tables_dir, clock.as_of)
     rows = _manager_rows(t, clock, start, offset, al.MANAGER_TEMPLATES, current)
     return al.mirror_alerts(rows, observers(t.users))
 
@@ -81,19 +82,20 @@ def manager_alerts(
 ) -> DataFrame:
     """Outbox rows telling each manager of a trading store with a queue, plus observer copies.
 
-    The rows are appended to the table ``alerts/manager/<run date>``.
+    The rows are appended to the table ``alerts/manager/<run date>``, which holds the alerts
+    of all the day's runs.
     """
     clock = run_clock(spark, as_of)
     t = tables(spark, tables_dir)
-    current = tk.current_tickets(t.tickets, clock.as_of)
+    current = tickets_at(spark, tables_dir, clock.as_of)
     managers, mirrors = _manager_outbox(t, clock, start, offset, templates, current)
-    return publish(managers.unionByName(mirrors), f"alerts/manager/{clock.local_date}")
+    return publish(managers.unionByName(mirrors), f"alerts/manager/{clock.local_date}", append=True)
 
 
 def manager_statement(spark: SparkSession, tables_dir: str, as_of=None, start=None) -> DataFrame:
     """Per store: today's started tickets by status with shares and a closing line."""
     clock = run_clock(spark, as_of)
-    current = tk.current_tickets(tables(spark, tables_dir).tickets, clock.as_of)
+    current = tickets_at(spark, tables_dir, clock.as_of)
     counts = tk.ticket_status_counts(current, _window_start(clock, start), clock.as_of, distinct=True)
     return al.manager_statement(counts, clock)
 
@@ -115,7 +117,7 @@ def daily_outbox(
     # Seller rows, manager rows and observer copies all read the current tickets.
     # Writing them once to the shared checkpoint folder (one row per ticket)
     # spares every branch its own scan and shuffle of the whole snapshot history.
-    current = checkpoint_dataframe(tk.current_tickets(t.tickets, clock.as_of))
+    current = checkpoint_dataframe(tickets_at(spark, tables_dir, clock.as_of))
     sellers = _seller_alerts(t, clock, offset, al.SELLER_TEMPLATES, current)
     managers, mirrors = _manager_outbox(t, clock, start, offset, al.MANAGER_TEMPLATES, current)
     run_date = F.lit(clock.local_date.isoformat()).cast("date")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from storeops.operators import quality as q
 from storeops.operators import stores as st
-from storeops.plans.common import tables
+from storeops.operators.attainment import store_daily_sales
+from storeops.plans.common import run_clock, tables
 
 
 def sales_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,3 +58,9 @@ def indicator_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_term_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer names passed through the search-input guard."""
     return q.search_term_cleaning(tables(spark, tables_dir).tickets)
+
+
+def sales_feed_gate(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Stores whose latest sales are missing or far from their usual level."""
+    t = tables(spark, tables_dir)
+    return q.sales_feed_gate(store_daily_sales(t.merchandise_sales, t.service_sales), run_clock(spark, as_of).yesterday)

@@ -123,6 +123,29 @@ TABLES: dict[str, T.StructType] = {
     ),
     "chat_claims": _struct(("claim_id", L), ("ticket_id", S), ("employee_id", L)),
     "sent_alerts": _struct(("alert_id", L), ("run_date", DATE), ("user_id", L), ("kind", S)),
+    "shifts": _struct(
+        ("shift_id", L),
+        ("employee_id", L),
+        ("store_id", L),
+        ("company_id", I),
+        ("schedule_id", L),
+        ("start_time", S),
+        ("end_date", S),
+        ("end_time", S),
+        ("daily_minutes", I),
+        ("break_minutes", I),
+        ("tolerance_minutes", I),
+    ),
+    "incentives": _struct(
+        ("incentive_id", L),
+        ("employee_id", L),
+        ("company", S),
+        ("year", I),
+        ("month", I),
+        ("indicator", S),
+        ("min_pct", I),
+        ("reward", MONEY),
+    ),
     "deliveries": _struct(("delivery_id", L), ("login", S), ("run_date", DATE), ("sent_at", TS), ("status", S)),
 }
 

@@ -6,7 +6,8 @@ the job or vanishing. Line numbers are exact without sending a file through
 one task: Spark splits text files into blocks and reads each line in the block
 where it starts, so a line's number is the count of lines in the file's earlier
 blocks plus its position inside its own block. Only one row per block (its
-line count) is aggregated across the cluster.
+line count) is aggregated across the cluster, and only quarantined lines are
+joined with it. Good lines are never numbered.
 
 Document exports are ingested incrementally: a file stream over the export
 folder, listing paths only, acts as the ledger of files already loaded (its
@@ -32,28 +33,33 @@ from storeops.session import finish
 QUARANTINE_COLUMNS = ["file", "line_no", "line", "reason"]
 
 
-# ------------------------------------------------------------ numbered lines
+# ------------------------------------------------------------ placed lines
 
+# Where a line stands: its file, the block it was read in and its order of reading.
+PLACE = ["file", "block", "pos"]
 
-def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """``(file, line_no, line)`` for every line of the text files, numbered from 1."""
-    raw = spark.read.text(paths).select(
+
+def placed_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every line of the text files as ``line``, with the columns of ``PLACE``."""
+    return spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("_pos"),
+        F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("line"),
     )
-    blocks = raw.groupBy("file", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+
+
+def numbered(some: DataFrame, lines: DataFrame) -> DataFrame:
+    """``some`` of the placed ``lines`` with their ``line_no`` in the file, from 1."""
+    blocks = lines.groupBy("file", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("pos").alias("_first"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("file", "block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    return raw.join(offsets, ["file", "block"]).select(
-        "file",
-        (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("long").alias("line_no"),
-        "line",
-    )
+    offsets = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    line_no = (F.col("_before") + F.col("pos") - F.col("_first") + 1).cast("long")
+    return some.join(offsets, ["file", "block"]).withColumn("line_no", line_no)
 
 
 REASON = "_reason"
+HEADER = "header"  # the reason of lines that are neither rows nor malformed
 
 
 # ------------------------------------------------------------ store master
@@ -74,7 +80,7 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
 @dataclass
 class ParsedExport:
-    """Every numbered line with its parsed fields and ``_reason``, NULL for a good line.
+    """Every placed line with its parsed fields and ``_reason``, NULL for a good line.
 
     ``rows`` and ``quarantine`` are the two sides of that one frame. A job that
     writes both should call :meth:`persisted` first. Otherwise the optimizer
@@ -93,15 +99,14 @@ class ParsedExport:
 
     @property
     def quarantine(self) -> DataFrame:
-        return self.docs.filter(F.col(REASON).isNotNull()).select(
-            "file", "line_no", "line", F.col(REASON).alias("reason")
-        )
+        bad = self.docs.filter(F.col(REASON) != HEADER).select(*PLACE, "line", F.col(REASON).alias("reason"))
+        return numbered(bad, self.docs).select(*QUARANTINE_COLUMNS)
 
     def persisted(self) -> ParsedExport:
-        """The same export over a cached frame of only the line, its typed fields and reason."""
+        """The same export over a cached frame of only the typed fields, and the text of bad lines."""
         # Typed only on good lines: a cast of a quarantined line's text could fail.
         typed = [F.when(F.col(REASON).isNull(), value).alias(name) for name, value in self.row_columns.items()]
-        kept = self.docs.select("file", "line_no", "line", *typed, REASON)
+        kept = self.docs.select(*PLACE, F.when(F.col(REASON).isNotNull(), F.col("line")).alias("line"), *typed, REASON)
         return ParsedExport(
             kept.persist(StorageLevel.MEMORY_AND_DISK), {name: F.col(name) for name in self.row_columns}
         )
@@ -116,49 +121,41 @@ def _csv_fields(line: Column, width: int, sep: str) -> Column:
 
 
 def parse_store_master(lines: DataFrame, sep: str = ";") -> ParsedExport:
-    """Store rows from numbered lines of ``sep``-separated text with a header per file.
+    """Store rows from placed lines of ``sep``-separated text with a header per file.
 
-    Columns are found by header name in each file, so column order may differ
-    between files. Text is kept as written; an empty field is NULL. A line whose
+    A file's header says in which place each column stands, so order and number of columns
+    may differ between files. A name that a header repeats means its first place; a column
+    that it lacks is NULL. Text is kept as written; an empty field is NULL. A line whose
     store or manager code is not a whole number is quarantined.
     """
-    header_lines = lines.filter(F.col("line_no") == 1)
-    width = header_lines.agg(F.max(F.size(F.split(F.col("line"), sep, -1)))).first()[0] or 0
-    width = max(int(width), 1)
-    names = [f"c{i}" for i in range(width)]
-
-    header_fields = _csv_fields(F.regexp_replace(F.col("line"), "^\\x{FEFF}", ""), width, sep)
-    headers = header_lines.select(
-        "file",
-        F.array(*(F.trim(header_fields[n]) for n in names)).alias("_names"),
-    )
-    body = lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
-    parsed = body.join(headers, "file").withColumn("_f", _csv_fields(F.col("line"), width, sep))
-    by_name = F.map_from_arrays(
-        F.col("_names"), F.array(*(F.col("_f")[n] for n in names))
-    )
-    parsed = parsed.withColumn("_m", F.map_filter(by_name, lambda k, v: k.isNotNull()))
+    # The first line of a file stands in its first block.
+    firsts = lines.filter(F.col("block") == 0).groupBy("file").agg(F.min_by("line", "pos").alias("_header"), F.min("pos").alias("_top"))
+    width = firsts.agg(F.max(F.size(F.split(F.col("_header"), sep, -1)))).first()[0] or 1
 
-    def field(source: str) -> Column:
-        return F.element_at(F.col("_m"), F.lit(source))
+    def fields(line: Column) -> Column:
+        parsed = _csv_fields(line, width, sep)
+        return F.array(*(parsed[f"c{i}"] for i in range(width)))
 
+    names = F.transform(fields(F.regexp_replace("_header", "^\\x{FEFF}", "")), F.trim)
+    headers = firsts.withColumn("_names", names).select(
+        "file", "_top", *(F.array_position("_names", source).alias(f"_at_{column}") for source, column in STORE_MASTER_COLUMNS.items())
+    )
+    split = lines.join(headers, "file").withColumn("_fields", fields(F.col("line")))
+    rows = split.withColumns(
+        {c: F.when(F.col(f"_at_{c}") > 0, F.get("_fields", F.col(f"_at_{c}") - 1)) for c in STORE_MASTER_COLUMNS.values()}
+    )
     bad = F.lit(False)
     for source in STORE_MASTER_IDS:
-        text = field(source)
+        text = F.col(STORE_MASTER_COLUMNS[source])
         bad = bad | (text.isNotNull() & ~F.coalesce(text.rlike(WHOLE_NUMBER) & text.try_cast("long").isNotNull(), F.lit(False)))
+    reason = F.when((F.col("pos") == F.col("_top")) | (F.col("line") == ""), HEADER).when(bad, "store or manager code is not a whole number")
     schema = {f.name: f.dataType for f in TABLES["stores"].fields}
-    parsed = parsed.select(
-        "file",
-        "line_no",
-        "line",
-        *(field(src).alias(dst) for src, dst in STORE_MASTER_COLUMNS.items()),
-        F.when(bad, F.lit("store or manager code is not a whole number")).alias(REASON),
-    )
+    parsed = rows.select(*PLACE, "line", *STORE_MASTER_COLUMNS.values(), reason.alias(REASON))
     return ParsedExport(parsed, {dst: F.col(dst).cast(schema[dst]) for dst in STORE_MASTER_COLUMNS.values()})
 
 
 def read_store_master(spark: SparkSession, paths: str | list[str], sep: str = ";") -> ParsedExport:
-    return parse_store_master(numbered_lines(spark, paths), sep)
+    return parse_store_master(placed_lines(spark, paths), sep)
 
 
 def ingest_store_master(
@@ -253,7 +250,7 @@ TICKET_FIELDS = {
 
 
 def parse_ticket_documents(lines: DataFrame) -> ParsedExport:
-    """Ticket snapshots from numbered JSON lines; malformed lines are quarantined.
+    """Ticket snapshots from placed JSON lines; malformed lines are quarantined.
 
     A line must be a JSON object carrying ``_id``, ``dataHoraCadastro`` and
     ``exportedAt``, and every timestamp it carries must parse. Absent fields are
@@ -298,7 +295,7 @@ PUNCH_TABLE_COLUMNS = [
 
 
 def parse_punch_documents(lines: DataFrame) -> ParsedExport:
-    """Typed punches from numbered JSON lines; documents without a real date are quarantined."""
+    """Typed punches from placed JSON lines; documents without a real date are quarantined."""
     v, is_object = _json_object(F.col("line"))
     docs = lines.withColumn("_v", v).withColumn("_obj", is_object)
     for column, (source, kind) in PUNCH_FIELDS.items():
@@ -355,7 +352,7 @@ def ingest_exports(
         paths = [r["path"] for r in batch.collect()]
         if not paths:
             return
-        parsed = parse(numbered_lines(spark, paths)).persisted()
+        parsed = parse(placed_lines(spark, paths)).persisted()
         tag = F.lit(batch_id).cast("long").alias(BATCH_COLUMN)
         try:
             (
@@ -379,11 +376,9 @@ def ingest_exports(
     finish(query, timeout_s)
 
 
-def read_ingested(spark: SparkSession, dest: str, columns: list[str], schema: T.StructType | None = None) -> DataFrame:
-    df = spark.read.parquet(dest)
-    if schema is not None:
-        return df.select(*(F.col(f.name).cast(f.dataType) for f in schema.fields))
-    return df.select(*columns)
+def read_ingested(spark: SparkSession, dest: str, schema: T.StructType) -> DataFrame:
+    """The ingested table; empty if no load had a good line."""
+    return spark.read.schema(schema).parquet(dest).select(*schema.names)
 
 
 def ingest_ticket_exports(
@@ -391,7 +386,7 @@ def ingest_ticket_exports(
 ) -> DataFrame:
     """Append newly exported ticket documents to the snapshot table; return the table."""
     ingest_exports(spark, source, dest, quarantine_dest, checkpoint, parse_ticket_documents, glob=glob)
-    return read_ingested(spark, dest, TICKET_COLUMNS, TABLES["tickets"])
+    return read_ingested(spark, dest, TABLES["tickets"])
 
 
 PUNCH_TABLE = T.StructType(
@@ -415,7 +410,7 @@ def ingest_punch_exports(
     ingest_exports(
         spark, source, dest, quarantine_dest, checkpoint, parse_punch_documents, partition_by=("punch_day",), glob=glob
     )
-    return read_ingested(spark, dest, PUNCH_TABLE_COLUMNS, PUNCH_TABLE)
+    return read_ingested(spark, dest, PUNCH_TABLE)
 
 
 # ------------------------------------------------------------ catalog profiles

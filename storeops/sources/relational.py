@@ -8,13 +8,13 @@ writes it as Parquet partitioned by ``sale_year`` and ``sale_month``:
   has many distinct values). Spark's JDBC reader gives the first slice every
   value below its upper edge *and* every NULL, and the last slice every value
   at or above its lower edge, so bounds only shape the slices: rows outside
-  them or with NULL are still read exactly once. Bounds not given are taken
-  from the source with one pushed-down ``MIN``/``MAX`` query.
+  them or with NULL are still read exactly once. Bounds not given are computed
+  by the source in a subquery that returns one row.
 * A month filter is a DataFrame filter on the partition columns; Spark pushes
   it into each slice's ``WHERE`` clause, so the source returns only those
   months.
-* Only the months present in the read are replaced in the lake (dynamic
-  partition overwrite); other months stay as they were.
+* Only the months read are replaced in the lake; other months stay as they were. A month
+  that was read and has no rows in the source any more is emptied.
 
 Types come from the source: ``DECIMAL(18,2)`` money stays ``decimal(18,2)``.
 Each slice writes its own files per month, so no month is gathered into one
@@ -23,24 +23,28 @@ task and there is no shuffle between the read and the write.
 
 from __future__ import annotations
 
+import json
+import os
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storeops.sinks import write_partitions
 
 SALES_PARTITIONS = ["sale_year", "sale_month"]
 
 
-def column_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict | None = None):
-    """``(min, max)`` of ``column`` in ``table``, computed by the source.
+def bounds_query(table: str, column: str) -> str:
+    """A subquery that gives the smallest and largest value of ``column`` as one row."""
+    return f"(SELECT MIN({column}) AS lower_bound, MAX({column}) AS upper_bound FROM {table}) bounds"
 
-    The aggregate is pushed into the source query, quoted by Spark's dialect
-    for that database, so only one row comes back.
-    """
-    props = {**(properties or {}), "pushDownAggregate": "true"}
-    row = spark.read.jdbc(url, table, properties=props).agg(F.min(column), F.max(column)).first()
+
+def column_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict | None = None):
+    """``(min, max)`` of ``column`` in ``table``, computed by the source."""
+    row = spark.read.jdbc(url, bounds_query(table, column), properties=properties or {}).first()
     return row[0], row[1]
 
 
@@ -88,22 +92,42 @@ def in_months(months: Iterable[tuple[int, int]]) -> Column:
     return cond
 
 
+def months_in(spark: SparkSession, path: str) -> set[tuple]:
+    """The months a sales copy holds; its partition columns tell them."""
+    try:
+        copy = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return set()
+    return {tuple(row) for row in copy.select(*SALES_PARTITIONS).distinct().collect()}
+
+
 def write_sales_copy(spark: SparkSession, source: DataFrame, target: str, months: Iterable[tuple[int, int]] | None = None) -> DataFrame:
     """Write a sales table read from any source into ``target``; return the copy as read back.
 
-    ``months`` limits the copy (and the replaced partitions) to those
-    ``(year, month)`` pairs; ``None`` copies everything. Column names are
-    lower-cased; rows keep their repeats and NULLs and columns their types.
+    ``months`` limits the copy (and the replaced partitions) to those ``(year, month)``
+    pairs; ``None`` copies everything and so replaces every month. Months without rows in
+    the source are emptied in the copy. Column names are lower-cased; rows keep their
+    repeats and NULLs and columns their types. The source is read once: which months it
+    had is noted while the rows are written.
     """
     source = source.toDF(*(c.lower() for c in source.columns))
-    if months is not None:
-        source = source.filter(in_months(list(months)))
     schema = source.schema
-    write_partitions(source, target, SALES_PARTITIONS)
-    copy = spark.read.parquet(target)
     if months is not None:
-        copy = copy.filter(in_months(list(months)))
-    return copy.select(*(F.col(f.name).cast(f.dataType) for f in schema))
+        months = {tuple(month) for month in months}
+        source = source.filter(in_months(months))
+    asked = months_in(spark, target) if months is None else months
+    noted = Observation()
+    month = F.to_json(F.struct(*SALES_PARTITIONS), {"ignoreNullFields": "false"})
+    write_partitions(source.observe(noted, F.collect_set(month).alias("months")), target, SALES_PARTITIONS)
+    found = {tuple(json.loads(text).values()) for text in noted.get["months"]}
+    nothing = spark.createDataFrame([], T.StructType([f for f in schema if f.name not in SALES_PARTITIONS]))
+    for values in asked - found:
+        folders = (f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(SALES_PARTITIONS, values))
+        nothing.write.mode("overwrite").parquet(os.path.join(target, *folders))
+    copy = spark.read.schema(schema).parquet(target)
+    return (copy if months is None else copy.filter(in_months(months))).select(*schema.names)
 
 
 def copy_sales_table(

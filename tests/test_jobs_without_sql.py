@@ -179,53 +179,36 @@ def _raw_rows(tables_dir, name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_shift_end_filter_matches_raw_punches(spark, sf001, odd, folder):
+def test_shift_end_filter_matches_raw_shifts(spark, sf001, odd, folder):
     tables_dir = sf001 if folder == "sf0.01" else odd
-    seen, shifts = set(), defaultdict(list)
-    for r in _raw_rows(tables_dir, "punches"):
-        if r["company_id"] != 21 or r["employee_id"] is None or r["store_id"] is None:
-            continue
-        day, minute = _day(r["punch_date"]), _minute(r["punch_time"])
-        if day is None or minute is None or r["punch_id"] in seen:
-            continue
-        seen.add(r["punch_id"])
-        shifts[(r["employee_id"], r["store_id"], day)].append(minute)
-    day = Counter(k[2] for k in shifts).most_common(1)[0][0]
-    want = sorted(
-        (e, s, d, 21, min(m), max(m), len(m)) for (e, s, d), m in shifts.items() if d == day
-    )
-    got = sorted(tuple(r) for r in operations.shift_end_filter(spark, tables_dir, day=day).collect())
-    assert got == want
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_company_scope_filter_matches_raw_employees(spark, sf001, odd, folder):
-    tables_dir = sf001 if folder == "sf0.01" else odd
-    ids = [r["employee_id"] for r in _raw_rows(tables_dir, "employees") if r["company_id"] == 21]
-    want = sorted([("incentives", i, "21") for i in ids] + [("schedule_params", i, "21") for i in ids])
-    got = sorted(tuple(r) for r in operations.company_scope_filter(spark, tables_dir).collect())
-    assert got == want
+    rows = {r["shift_id"]: r for r in _raw_rows(tables_dir, "shifts") if r["company_id"] == 21}
+    day = Counter(_day(r["end_date"]) for r in rows.values() if _day(r["end_date"])).most_common(1)[0][0]
+    want = [tuple(r.values()) for r in rows.values() if _day(r["end_date"]) == day]
+    got = [tuple(r) for r in operations.shift_end_filter(spark, tables_dir, day=day).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-def test_punch_pairs_match_sorted_pairing(spark):
-    from storeops.operators.attendance import punch_pairs
+def test_presence_spans_match_sorted_pairing(spark):
+    from storeops.operators.attendance import presence_spans
 
     day = dt.date(2024, 1, 10)
-    rows = []
-    # One busy employee-day spread over many minutes, with ties on the minute.
-    for i in range(301):
-        rows.append((f"p{i:03d}", 1, 7, day, (i * 7) % 1440))
-    # A short day with an unmatched last punch, and a day of exactly two punches.
+    # One busy employee-day over many minutes with ties on the minute, a short day with an
+    # unmatched last punch, and two punches in one minute.
+    rows = [(f"p{i:03d}", 1, 7, day, (i * 7) % 1440) for i in range(301)]
     rows += [("q1", 2, 7, day, 480), ("q2", 2, 7, day, 720), ("q3", 2, 7, day, 900)]
     rows += [("r1", 3, 8, day, 600), ("r2", 3, 8, day, 600)]
     valid = spark.createDataFrame(rows, "punch_id string, employee_id long, store_id long, work_day date, minute int")
-    want = []
-    by_key = defaultdict(list)
-    for pid, e, s, d, m in rows:
-        by_key[(e, s, d)].append((m, pid))
-    for (e, s, d), punches in by_key.items():
-        ordered = [m for m, _ in sorted(punches)]
-        for i in range(0, len(ordered), 2):
-            want.append((e, s, d, ordered[i], ordered[i + 1] if i + 1 < len(ordered) else None))
-    got = [tuple(r) for r in punch_pairs(valid).collect()]
-    assert sorted(got, key=repr) == sorted(want, key=repr)
+    punched = defaultdict(list)
+    for _, employee, _, _, minute in rows:
+        punched[employee].append(minute)
+    present = {e: set() for e in punched}
+    for employee, minutes in punched.items():
+        ordered = sorted(minutes)
+        for start, end in zip(ordered[::2], ordered[1::2]):
+            present[employee].update(range(start, end))
+    got = {e: set() for e in punched}
+    for r in presence_spans(valid).collect():
+        if r["end_minute"] is not None:
+            assert not got[r["employee_id"]] & set(range(r["start_minute"], r["end_minute"]))
+            got[r["employee_id"]].update(range(r["start_minute"], r["end_minute"]))
+    assert got == present
