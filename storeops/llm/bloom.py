@@ -75,3 +75,32 @@ def repeat_filter(texts: DataFrame, hashed: Callable[[bytes], tuple[np.ndarray,
     for row in parts.repartition("slice").mapInPandas(merge, "slice long, twice binary").toLocalIterator():
         whole[row["slice"] : row["slice"] + SLICE_BYTES] = np.frombuffer(row["twice"], np.uint8)
     return whole
+
+
+def key_filter(keys: DataFrame, most: int = 1 << 27) -> np.ndarray:
+    """A filter of the 64-bit keys in ``keys`` (key long), of at most ``most`` bits.
+
+    The bits are set in tasks that each hold their own slices; the driver puts the slices
+    together.
+    """
+    bits = min(most, 1 << max(20, (keys.count() * 16).bit_length()))
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at = np.unique(probes(batch["key"].to_numpy().view(np.uint64), bits))
+            yield pd.DataFrame({"slice": at // (8 * SLICE_BYTES), "at": at % (8 * SLICE_BYTES)})
+
+    def filled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, at in batch.groupby("slice")["at"]:
+                parts.setdefault(k, np.zeros(8 * SLICE_BYTES, bool))[at.to_numpy()] = True
+        for k, part in parts.items():
+            yield pd.DataFrame({"slice": [k], "part": [np.packbits(part, bitorder="little").tobytes()]})
+
+    whole = np.zeros(bits // 8, np.uint8)
+    slices = keys.mapInPandas(places, "slice long, at long").repartition("slice").mapInPandas(filled, "slice long, part binary")
+    for row in slices.toLocalIterator():
+        start = row["slice"] * SLICE_BYTES
+        whole[start : start + SLICE_BYTES] = np.frombuffer(row["part"], np.uint8)[: len(whole) - start]
+    return whole

@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeops.llm import bpe, licenses, lines, packing, quality, simhash, substrings, suffixes, topk, wrappers
+from storeops.llm import (
+    bpe,
+    classifier,
+    divergence,
+    licenses,
+    lines,
+    packing,
+    phrases,
+    quality,
+    simhash,
+    substrings,
+    suffixes,
+    topk,
+    wrappers,
+)
 from storeops.llm.texts import read
 from storeops.session import checkpoint_dataframe
 
@@ -90,3 +104,18 @@ def earlier_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suffixes.drop_earlier_strings(read(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's word use is from that of the others, and its most typical terms."""
+    return divergence.audit(read(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than by chance."""
+    return phrases.collocations(read(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned quality score for every document."""
+    return classifier.classify(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
