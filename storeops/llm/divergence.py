@@ -33,14 +33,13 @@ def term_digest(term: bytes) -> int:
 
 
 def count_terms(
-    texts: DataFrame, by_source: bool, with_text: bool, digest: Callable[[bytes], int], wanted: np.ndarray | None = None
+    texts: DataFrame, group: list[str], digest: Callable[[bytes], int], wanted: np.ndarray | None = None, named: str = ""
 ) -> DataFrame:
     """Occurrences ``n`` and documents ``df`` of each term in each batch of texts.
 
-    Terms are digests, per language or per language and source. ``with_text`` adds the
-    term's text, ``wanted`` is a filter of the digests to count.
+    Terms are digests, counted per ``group``. ``wanted`` is a filter of the digests to count.
+    ``named`` adds the text: to ``every`` row, or ``once`` per batch for each language.
     """
-    group = GROUP if by_source else GROUP[:1]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "data", 1 << 25):
@@ -65,12 +64,15 @@ def count_terms(
             rows = groups.take(pa.array(keys // len(digests))).combine_chunks()
             columns = [*(rows.column(c).combine_chunks() for c in group), pa.array(digests[code].view(np.int64)), pa.array(n), pa.array(df)]
             names = [*group, "digest", "n", "df"]
-            if with_text:
-                columns.append(coded.dictionary.take(pa.array(code)).cast(pa.string()))
+            if named:
+                shown = np.full(len(keys), named == "every")
+                langs = rows.column("lang").combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+                shown[np.unique(langs * len(digests) + code, return_index=True)[1]] = True
+                columns.append(coded.dictionary.take(pa.array(code, mask=~shown)).cast(pa.string()))
                 names.append("term")
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = ", ".join(f"{c} string" for c in group) + ", digest long, n long, df long" + (", term string" if with_text else "")
+    schema = ", ".join(f"{c} string" for c in group) + ", digest long, n long, df long" + (", term string" if named else "")
     return texts.mapInArrow(count, schema)
 
 
@@ -79,21 +81,24 @@ def kept_terms(texts: DataFrame, min_docs: int, digest: Callable[[bytes], int])
 
     Returns (lang, digest, term) and (lang, source, digest, term, n).
     """
-    by_digest = count_terms(texts, False, False, digest).groupBy("lang", "digest").agg(F.sum("df").alias("df"))
+    by_digest = count_terms(texts, ["lang"], digest).groupBy("lang", "digest").agg(F.sum("df").alias("df"))
     frequent = checkpoint_dataframe(by_digest.filter(F.col("df") >= min_docs).select("lang", "digest"))
     wanted = key_filter(frequent.select(F.col("digest").alias("key")).distinct())
-    counted = checkpoint_dataframe(count_terms(texts, True, True, digest, wanted))
+    counted = checkpoint_dataframe(count_terms(texts, GROUP, digest, wanted, named="once"))
 
-    named = counted.groupBy("lang", "digest").agg(F.min("term").alias("term"), F.max("term").alias("_last"))
-    named = checkpoint_dataframe(frequent.join(named, ["lang", "digest"]))
-    shared = named.filter("term <> _last").select("lang", "digest")
-    plain = named.filter("term = _last").select(*TERM)
+    ends = counted.filter("term is not null").groupBy("lang", "digest").agg(F.min("term").alias("term"), F.max("term").alias("_last"))
+    ends = checkpoint_dataframe(frequent.join(ends, ["lang", "digest"]))
+    plain = ends.filter("term = _last").select(*TERM)
     counts = counted.groupBy(*GROUP, "digest").agg(F.sum("n").alias("n")).join(plain, ["lang", "digest"])
+    counts = counts.select(*GROUP, "digest", "term", "n")
+    shared = checkpoint_dataframe(ends.filter("term <> _last").select("lang", "digest"))
     if shared.isEmpty():
-        return plain, counts.select(*GROUP, "digest", "term", "n")
-    again = counted.join(shared, ["lang", "digest"], "left_semi").groupBy(*GROUP, "digest", "term").agg(F.sum("n").alias("n"), F.sum("df").alias("df"))
+        return plain, counts
+    again = count_terms(texts, GROUP, digest, key_filter(shared.select(F.col("digest").alias("key"))), named="every")
+    again = again.join(shared, ["lang", "digest"], "left_semi").groupBy(*GROUP, "digest", "term")
+    again = checkpoint_dataframe(again.agg(F.sum("n").alias("n"), F.sum("df").alias("df")))
     split = again.groupBy(*TERM).agg(F.sum("df").alias("_df")).filter(F.col("_df") >= min_docs).select(*TERM)
-    return plain.unionByName(split), counts.unionByName(again.join(split, TERM, "left_semi"), allowMissingColumns=True).select(*GROUP, "digest", "term", "n")
+    return plain.unionByName(split), counts.unionByName(again.drop("df").join(split, TERM, "left_semi").select(*counts.columns))
 
 
 def part(count: Column, total: Column, terms: Column) -> Column:
