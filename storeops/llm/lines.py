@@ -77,13 +77,13 @@ def shared_lines(docs: DataFrame, doc_id: str, text: str, min_chars: int, min_do
 
 
 def drop_shared_lines(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = 40, min_docs: int = 5
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = 40, min_docs: int = 5, into: str = "lines"
 ) -> DataFrame:
     """Remove lines found in ``min_docs`` or more documents from all but the largest id.
 
     Lines are compared trimmed and with A-Z lower-cased; shorter ones than
     ``min_chars`` code points always stay. Returns ``docs`` with the text replaced
-    and a struct ``lines`` (n_lines, n_dropped).
+    and a struct column ``into`` (n_lines, n_dropped).
 
     A null or empty text is one empty line. Each row counts as a document, also one
     that repeats another row; rows with a null id keep all their lines. An empty
@@ -106,6 +106,6 @@ def drop_shared_lines(
     rows = docs.select(F.col(doc_id).alias("_id"), F.struct(*(docs[c] for c in docs.columns)).alias("_row"))
     cleaned = rows.join(drops, "_id", "left").withColumn("_new", without(utf8(f"_row.{text}"), "_drop"))
     return cleaned.select(
-        *(F.col("_new.text" if c == text else f"_row.`{c}`").alias(c) for c in docs.columns if c != "lines"),
-        F.struct("_new.n_lines", "_new.n_dropped").alias("lines"),
+        *(F.col("_new.text" if c == text else f"_row.`{c}`").alias(c) for c in docs.columns if c != into),
+        F.struct("_new.n_lines", "_new.n_dropped").alias(into),
     )

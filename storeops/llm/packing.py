@@ -8,6 +8,7 @@ place by joining the plan on its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import os
 import unicodedata
 import zlib
 from array import array
@@ -18,18 +19,18 @@ from itertools import compress
 from operator import not_
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
 
+from storeops.llm.texts import in_slices
 from storeops.session import checkpoint_dataframe
 
 RANK_ROWS = 50_000
-CACHED_WORDS = 1_000_000
-BATCH_TEXTS = 1024
+CACHED_WORDS = 500_000
+BATCH_BYTES = 1 << 22
 MARKS = ".,;:!?"
 
 
@@ -48,11 +49,11 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
+        # A task has one core, so threads of the tokenizer's own would only cost memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.normalised = Tokenizer.from_file(path)
-        self.normalised.encode_special_tokens = True
-        self.normalised.normalizer = normalizers.Sequence([])
+        self.normalizer = self.tokenizer.normalizer or normalizers.Sequence([])
         self.ids: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
@@ -62,12 +63,14 @@ class WordEncoder:
         marks = {w[len(s) :] for w, s in stems.items()}
         new = [part for part in whole | marks if part not in self.ids]
         ready = [w.lower() == w and unicodedata.is_normalized("NFC", w) for w in new]
-        for tokenizer, parts in (
-            (self.normalised, list(compress(new, ready))),
-            (self.tokenizer, list(compress(new, map(not_, ready)))),
+        # Most words are in normal form already and need no normalising.
+        for normalizer, parts in (
+            (normalizers.Sequence([]), list(compress(new, ready))),
+            (self.normalizer, list(compress(new, map(not_, ready)))),
         ):
+            self.tokenizer.normalizer = normalizer
             for k in range(0, len(parts), 10_000):
-                encoded = tokenizer.encode_batch_fast(parts[k : k + 10_000], add_special_tokens=False)
+                encoded = self.tokenizer.encode_batch_fast(parts[k : k + 10_000], add_special_tokens=False)
                 self.ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(parts[k:], encoded))
         self.ids.update((w, self.ids[s] + self.ids[w[len(s) :]]) for w, s in stems.items() if w not in self.ids)
 
@@ -77,7 +80,8 @@ class WordEncoder:
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.ids) > CACHED_WORDS:
-            self.ids.clear()
+            # The words of this batch are the likeliest to come again.
+            self.ids = {word: self.ids[word] for word in distinct if word in self.ids}
         self.learn([word for word in distinct if word not in self.ids])
         ids = [self.ids[word] for word in distinct]
         stops = np.cumsum([0, *map(len, ids)], dtype=np.int32) // 4
@@ -88,26 +92,30 @@ class WordEncoder:
             yield flat[first:last]
 
 
-@cache
-def encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def cut(docs: DataFrame, tokenizer: str, doc_id: str, text: str, size: int, end: int) -> DataFrame:
+    """Token pieces of at most ``size``: (doc_id, piece, start, length, ids_crc32).
 
+    Each task has an encoder of its own, whose memory is free again when the task ends.
+    """
 
-def cut(docs: DataFrame, tokenizer: str, doc_id: str, text: str, size: int, end: int) -> DataFrame:
-    """Token pieces of at most ``size``: (doc_id, piece, start, length, ids_crc32)."""
-
-    @F.pandas_udf("array<struct<piece int, start long, length long, ids_crc32 long>>")
-    def pieces(texts: pd.Series) -> pd.Series:
-        rows = []
-        for k in range(0, len(texts), BATCH_TEXTS):
-            for ids in encoder(tokenizer).encode(pa.array(texts.iloc[k : k + BATCH_TEXTS], pa.string())):
-                ids = np.append(ids, np.uint32(end))
-                parts = [ids[i : i + size] for i in range(0, len(ids), size)]
-                rows.append([(i, i * size, len(part), zlib.crc32(part.astype("<u4"))) for i, part in enumerate(parts)])
-        return pd.Series(rows, dtype=object)
-
-    whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    return docs.select(F.col(doc_id).alias("doc_id"), F.inline(pieces(whole)))
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordEncoder(tokenizer)
+        for batch in in_slices(batches, "text", BATCH_BYTES):
+            rows = []
+            for k, ids in enumerate(encoder.encode(batch.column("text"))):
+                ids = np.append(ids, np.uint32(end)).astype("<u4")
+                for i, start in enumerate(range(0, len(ids), size)):
+                    part = ids[start : start + size]
+                    rows.append((k, i, start, len(part), zlib.crc32(part)))
+            document, piece, *numbers = np.array(rows, np.int64).T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(document)), pa.array(piece.astype(np.int32)), *map(pa.array, numbers)],
+                ["doc_id", "piece", "start", "length", "ids_crc32"],
+            )
+
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(pieces, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
 
 
 def plan(histogram: dict[int, int], size: int) -> list[tuple[int, int, int, int, int, int]]:

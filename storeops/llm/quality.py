@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from storeops.llm.texts import code_points, utf8
-from storeops.session import checkpoint_dataframe
+from storeops.session import checkpoint_dataframe, scratch_path
 
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
@@ -91,24 +91,27 @@ def measure(docs: DataFrame, text: str = "text", into: str = "quality") -> DataF
 
 
 def host_rates(measured: DataFrame, host: str, failed: Column) -> DataFrame:
-    """Failure rate per host, shrunk by a beta prior fitted to all hosts' rates.
+    """Failure rate per host, shrunk by a beta prior fitted to all hosts' counts.
 
-    The prior's mean and strength come from the mean and variance of the rates
-    (method of moments). With one host, or hosts that all agree, the prior counts
-    as one document.
+    Rates of small hosts differ by chance alone. The prior's mean and strength (method of
+    moments for the beta-binomial distribution) come from what the counts differ beyond
+    that. If chance explains all of it, every host gets the common rate.
     """
     hosts = checkpoint_dataframe(
         measured.groupBy(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("_host")).agg(
             F.count(F.lit(1)).alias("_n"), F.sum(failed.cast("long")).alias("_failed")
         )
     )
-    rate = F.col("_failed") / F.col("_n")
-    mean, var = hosts.agg(F.avg(rate), F.var_samp(rate)).first()
-    mean = mean or 0.0
-    strength = max(1.0, mean * (1 - mean) / var - 1) if var else 1.0
-    return hosts.select(
-        "_host", ((F.col("_failed") + mean * strength) / (F.col("_n") + strength)).alias("_host_rate")
-    )
+    n, bad = F.col("_n").cast("double"), F.col("_failed").cast("double")
+    total, squares, n_hosts, all_bad = hosts.agg(F.sum(n), F.sum(n * n), F.count(F.lit(1)), F.sum(bad)).first()
+    mean = (all_bad or 0.0) / (total or 1.0)
+    spread = hosts.agg(F.sum(n * (bad / n - mean) ** 2)).first()[0] or 0.0
+    chance = mean * (1 - mean)
+    # Expected spread: chance * ((hosts - 1) * (1 - r) + r * (total - squares / total)) for a correlation r.
+    room = (total - squares / total - (n_hosts - 1)) * chance if total else 0.0
+    correlation = min(1.0, max(0.0, (spread - chance * (n_hosts - 1)) / room)) if room > 0 else 0.0
+    own = F.lit(correlation) * n / (1 + (n - 1) * correlation)
+    return hosts.select("_host", (own * bad / n + (1 - own) * mean).alias("_host_rate"))
 
 
 def judge(
@@ -140,7 +143,14 @@ def judge(
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with their own columns only."""
+    """The documents that the rules keep, with their own columns only, whatever their names.
+
+    Null and empty texts go. Repeated rows and rows with a null id or host are judged like
+    any other. An empty table gives an empty result. The measured documents are written to
+    the shared work folder once, since the host rates and the verdicts both need them.
+    """
     own = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
-    measured = own.withColumn("quality", measures(utf8("row.text"))).withColumn("host", F.col("row.source"))
+    path = scratch_path(docs.sparkSession, "measured")
+    own.select("row", F.col("row.source").alias("host"), measures(utf8("row.text")).alias("quality")).write.parquet(path)
+    measured = docs.sparkSession.read.parquet(path)
     return judge(measured, host="host").filter("kept").select("row.*")

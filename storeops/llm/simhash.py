@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from storeops.llm.components import components
 from storeops.llm.texts import utf8
-from storeops.session import checkpoint_dataframe
+from storeops.session import checkpoint_dataframe, scratch_path
 
 GENERATOR = 0b110001110101  # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1
 CHUNK = 1 << 22
@@ -217,7 +217,15 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without the near copies: of each group the smallest id stays."""
-    groups = near_duplicates(docs)
-    copies = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == F.col("_copy"), "left_anti")
+    """``docs`` with one row of each group of near copies, the first one read.
+
+    Rows are told apart by their place, not their id: of repeated rows one stays, and rows
+    with a null id are like any other. Texts without words are near copies of each other.
+    An empty table gives an empty result. All columns stay, whatever their names.
+    """
+    path = scratch_path(docs.sparkSession, "placed")
+    placed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.monotonically_increasing_id().alias("place"))
+    placed.write.parquet(path)  # the places have to stay as they are
+    placed = docs.sparkSession.read.parquet(path)
+    copies = near_duplicates(placed, "place", "row.text").filter("doc_id <> component_id").select(F.col("doc_id").alias("place"))
+    return placed.join(copies, "place", "left_anti").select("row.*")

@@ -185,11 +185,11 @@ def row_key(doc_id: str, text: str) -> Column:
     return F.xxhash64(F.col(doc_id), utf8(text))
 
 
-def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 35) -> DataFrame:
+def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 35, into: str = "words") -> DataFrame:
     """Remove every word that lies in a ``size``-word sequence found in two or more places.
 
     Places in the same document count too, and all of them lose the words. Returns
-    ``docs`` with the text replaced and a struct ``words`` (n_words, n_removed). Texts
+    ``docs`` with the text replaced and a struct column ``into`` (n_words, n_removed). Texts
     that lose words keep the others, joined by one space; the rest stay as they are.
 
     Null and empty texts have no words; a null text becomes an empty one. Repeated rows
@@ -209,6 +209,6 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("_row"), row_key(doc_id, text).alias("row"))
     joined = rows.join(repeats, "row", "left").withColumn("_new", cleaned(utf8(f"_row.{text}"), "starts"))
     return joined.select(
-        *(F.col("_new.text" if c == text else f"_row.`{c}`").alias(c) for c in docs.columns if c != "words"),
-        F.struct("_new.n_words", "_new.n_removed").alias("words"),
+        *(F.col("_new.text" if c == text else f"_row.`{c}`").alias(c) for c in docs.columns if c != into),
+        F.struct("_new.n_words", "_new.n_removed").alias(into),
     )

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storeops.llm import bpe, licenses, lines, packing, quality, simhash, substrings, suffixes, topk, wrappers
@@ -85,6 +87,18 @@ def test_quality_limits_follow_the_host(spark):
     assert kept == {("good", clean), ("good", table), ("bad", clean)}
 
 
+def test_hosts_with_equal_true_rates_are_judged_alike(spark):
+    # Made-up counts: 3,000 hosts of three documents that all fail at the same true rate.
+    rng = np.random.default_rng(6)
+    rows = [(f"host{k}", bool(rng.random() < 0.15)) for k in range(3000) for _ in range(3)]
+    rates = [r["_host_rate"] for r in quality.host_rates(spark.createDataFrame(rows, "h string, bad boolean"), "h", F.col("bad")).collect()]
+    assert max(rates) - min(rates) < 0.05 and abs(np.mean(rates) - 0.15) < 0.02
+    # Hosts that truly differ keep most of their own rate.
+    rows = [(f"host{k}", i < 90 * (k % 2)) for k in range(20) for i in range(100)]
+    rates = quality.host_rates(spark.createDataFrame(rows, "h string, bad boolean"), "h", F.col("bad"))
+    assert {round(r["_host_rate"], 1) for r in rates.collect()} == {0.0, 0.9}
+
+
 def test_shared_lines(docs, texts):
     key = lambda line: line.encode().strip().lower()
     found = defaultdict(set)
@@ -122,6 +136,17 @@ def test_near_duplicates(docs):
         assert rows[k]["component_id"] == min(reached)
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Made-up copies: repeated rows, a null id and a text that stands alone.
+    text, other = " ".join(f"w{k}" for k in range(50)), " ".join(f"v{k}" for k in range(50))
+    rows = [(1, text, 7), (1, text, 7), (2, text, 7), (None, text, 7), (None, other, 7), (None, None, 7), (9, "", 7)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, place int").repartition(3)
+    kept = simhash.keep_one_of_each(frame)
+    assert kept.columns == frame.columns
+    assert sorted(row["text"] or "" for row in kept.collect()) == ["", other, text]
+    assert simhash.keep_one_of_each(frame.filter("false")).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(200).selectExpr("id as u", "id + 1 as v").union(spark.sql("select 900L, 800L"))
     found = {row["node"]: row["component"] for row in components(chain).collect()}
@@ -133,10 +158,15 @@ def test_packing(docs, texts):
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     places, lengths = defaultdict(list), Counter()
+    encoded = {k: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for k, t in enumerate(texts)}
+    assert packing.pack(docs.filter("false"), path).count() == 0
     for row in packing.pack(docs, path, size=64).collect():
+        assert row["start"] == 64 * row["piece"]
+        ids = encoded[row["doc_id"]][row["start"] : row["start"] + row["length"]]
+        assert row["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
         places[row["sequence_id"]].append((row["offset"], row["length"]))
         lengths[row["doc_id"]] += row["length"]
-    assert lengths == {k: len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for k, t in enumerate(texts)}
+    assert lengths == {k: len(ids) for k, ids in encoded.items()}
     for sequence in places.values():
         end = 0
         for offset, length in sorted(sequence):
