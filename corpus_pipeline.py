@@ -22,27 +22,27 @@ def _retexted(cleaned: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject, null and empty texts among them."""
     return quality.keep_good(docs)
 
 
 def unshared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that many documents share."""
-    return _retexted(lines.drop_shared_lines(docs), docs)
+    """Drop lines that many documents share. Null texts become empty; no row goes."""
+    return _retexted(lines.drop_shared_lines(docs, into="_counts"), docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, whatever their ids."""
     return simhash.keep_one_of_each(docs)
 
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop passages that stand in more than one place."""
-    return _retexted(substrings.drop_repeats(docs), docs)
+    """Drop passages that stand in more than one place. A text may end up empty; no row goes."""
+    return _retexted(substrings.drop_repeats(docs, into="_counts"), docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the token ids of what is left into sequences."""
+    """Pack the token ids of what is left into sequences. An empty text is one end token."""
     return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
 
 
@@ -56,7 +56,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a table folder; returns the packed pieces."""
+    """Apply all stages to the documents of a table folder; returns the packed pieces.
+
+    Columns that the stages do not know stay until the last one. An empty table gives an
+    empty result.
+    """
     kept = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
