@@ -2,15 +2,12 @@
 
 One Aho-Corasick automaton finds notice phrases and the words of the identifier tag
 in a single pass over each text. Behind a tag stands a licence expression with
-``and``, ``or`` and ``with``; a shunting-yard parser collects the licences it names, or
-the alternatives that a reader may choose from, each the set of licences that then
-apply together.
+``and``, ``or`` and ``with``; a shunting-yard parser collects the licences it names.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from functools import cache
 
 import ahocorasick
@@ -44,7 +41,6 @@ TOKEN = re.compile(r"[()]|[a-z0-9][a-z0-9.+:-]*")
 BINDS = {"or": 1, "and": 2, "with": 3}
 # Bytes other than ASCII digits, a-z and those of characters beyond ASCII separate words.
 SEPARATED = bytes(c if c >= 128 or chr(c).isdigit() or "a" <= chr(c) <= "z" else 32 for c in range(256))
-MOST_ALTERNATIVES = 1024
 
 
 @cache
@@ -56,53 +52,21 @@ def automaton() -> ahocorasick.Automaton:
     return found
 
 
-Choices = set[frozenset[str]]
-
-
-def either(left: Choices, right: Choices) -> Choices:
-    left |= right
-    return left
-
-
-def together(left: Choices, right: Choices) -> Choices:
-    if len(left) * len(right) > MOST_ALTERNATIVES:
-        raise ValueError("too many alternatives")
-    return {a | b for a in left for b in right}
-
-
-def alternatives(expression: str) -> Choices | None:
-    """The choices that a licence expression leaves, or None if it is malformed.
-
-    ``a and (b or c)`` gives {a, b} and {a, c}. An expression with more than
-    ``MOST_ALTERNATIVES`` choices is an error.
-    """
-    return evaluate(expression, together)
-
-
 def named(expression: str) -> set[str]:
-    """Every licence that an expression names, none if it is malformed."""
-    return set().union(*(evaluate(expression, either) or ()))
-
-
-def evaluate(expression: str, both: Callable[[Choices, Choices], Choices]) -> Choices | None:
-    """The value of a licence expression, or None if it is malformed.
+    """Every licence that an expression names, none if it is malformed.
 
-    ``both`` gives the value of ``and``; ``a with e`` is one licence. ``with`` binds
-    tightest, then ``and``. Reading stops at the first word that cannot continue the
-    expression, since notices may go on after it.
+    ``a with e`` is one licence. ``with`` binds tightest, then ``and``. Reading stops at the
+    first word that cannot continue the expression, since notices may go on after it.
     """
-    values: list[Choices] = []
+    values: list[set[str]] = []
     waiting: list[str] = []
 
     def apply(operator: str) -> None:
         right, left = values.pop(), values.pop()
-        if operator == "or":
-            values.append(either(left, right))
-        elif operator == "and":
-            values.append(both(left, right))
+        if operator == "with":
+            values.append({" with ".join(" and ".join(sorted(side)) for side in (left, right))})
         else:
-            names = [" and ".join(sorted(frozenset().union(*side))) for side in (left, right)]
-            values.append({frozenset([" with ".join(names)])})
+            values.append(left | right)
 
     operand_next = True
     for token in TOKEN.findall(expression.lower()):
@@ -110,9 +74,9 @@ def evaluate(expression: str, both: Callable[[Choices, Choices], Choices]) -> Ch
             if token == "(":
                 waiting.append(token)
             elif token == ")" or token in BINDS:
-                return None
+                return set()
             else:
-                values.append({frozenset([token])})
+                values.append({token})
                 operand_next = False
         elif token == ")":
             while waiting and waiting[-1] != "(":
@@ -128,7 +92,7 @@ def evaluate(expression: str, both: Callable[[Choices, Choices], Choices]) -> Ch
         else:
             break
     if operand_next or "(" in waiting:
-        return None
+        return set()
     while waiting:
         apply(waiting.pop())
     return values[0]
@@ -145,6 +109,7 @@ def scan_text(text: bytes) -> tuple[int, int, int | None, int | None, str, str,
     spaced = f" {b' '.join(words).decode('latin-1')} "
     places, base, labels = [], set(), set()
     at = counted = 0
+    has_tags = False
     for end, phrase in sorted((end - len(phrase) - 1, phrase) for end, phrase in automaton().iter(spaced)):
         at += spaced.count(" ", counted, end)
         counted = end
@@ -154,7 +119,9 @@ def scan_text(text: bytes) -> tuple[int, int, int | None, int | None, str, str,
         elif phrase in VARIANTS:
             labels.add(VARIANTS[phrase])
         else:
-            labels |= tagged(lower)
+            has_tags = True
+    if has_tags:
+        labels |= tagged(lower)
     score = 1.0 if labels - set(VARIANTS.values()) else 1 - 0.5 ** (len(places) + len(labels))
     first, last = (places[0], places[-1]) if places else (None, None)
     return len(words), len(places), first, last, ",".join(sorted(base)), ",".join(sorted(base | labels)), score
