@@ -3,10 +3,10 @@
 Pages of a host are made from the same template. Their element trees are aligned by
 simple tree matching and merged into one tree per host; where aligned nodes carry the
 same text on several different pages the host's template speaks, where the text varies
-or only one page has it there may be content. Elements whose name, class or role says that they hold something else than
-the article are left out on every page, since menus and adverts vary too. A page that
-marks its article needs no more than that; on other pages the host's template text is
-left out as well.
+or only one page has it there may be content. The host's template text is left out on every
+page. So are elements whose name, class or role says that they hold something else than
+the article, since menus and adverts vary too. If a page marks its article, only what is
+in it counts.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeops.session import scratch_path
+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form "
@@ -43,9 +45,14 @@ ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
     "tr": {"td", "th", "tr"}, "option": {"option"},
 }
+# Deeper elements are not aligned, so their text is never taken for template text.
+ALIGNED_DEPTH = 100
 SCOPES = frozenset("article aside body div dl footer form header main nav ol section table td th ul".split())
 
 
+STEPS = 64
+
+
 class Node:
     """An element, or a run of neighbours with the same label."""
 
@@ -69,6 +76,10 @@ class PageParser(HTMLParser):
         self.blocks: list[tuple[Node, str]] = []
         self.parts: list[str] = []
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do; the base class stops at unknown keywords."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts.clear()
@@ -99,15 +110,19 @@ class PageParser(HTMLParser):
         if tag in VOID or not (tag in BLOCKS or tag in OTHER_TAGS or attrs):
             return
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role", "itemprop"))
+        names = set(marks.lower().split())
         words = set(re.split(r"[^a-z0-9]+", marks.lower())) if marks else set()
         above = self.open[-1][1]
         header = tag == "header" and not above.article
-        other = above.other or header or tag in OTHER_TAGS or (tag != "body" and not words.isdisjoint(OTHER_WORDS))
+        # A class of the article itself may name its topic, such as "related-news".
+        telling = tag not in ("body", "article", "main")
+        other = above.other or header or tag in OTHER_TAGS or (telling and not words.isdisjoint(OTHER_WORDS))
         if tag not in BLOCKS and not other:
             return
-        article = not other and (above.article or tag in ("article", "main") or "main" in words or "articlebody" in words)
+        article = not other and (above.article or tag in ("article", "main") or not names.isdisjoint(("main", "articlebody")))
         node = Node(f"{tag} {marks}".strip(), other, article)
-        above.children.append(node)
+        if len(self.open) <= ALIGNED_DEPTH:
+            above.children.append(node)
         self.open.append((tag, node))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -225,18 +240,19 @@ def mark_children(node: Node, wrapper: Node) -> None:
 
 def main_text(html: str, wrapper: Node | None) -> str:
     page = parse(html)
-    if any(node.article for node, _ in page.blocks):
-        return "\n".join(text for node, text in page.blocks if node.article)
     if wrapper is not None:
         mark_template([page.root], wrapper)
-    return "\n".join(text for node, text in page.blocks if not (node.other or node.template))
+    blocks = [(node, text) for node, text in page.blocks if not node.other]
+    if any(node.article for node, _ in blocks):
+        blocks = [(node, text) for node, text in blocks if node.article]
+    return "\n".join(text for node, text in blocks if not node.template)
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
     """The merged tree of each host with two or more pages: (host, wrapper binary).
 
-    ``pages`` has (host, html). Tasks merge their own pages first, so a host's size
-    only counts in the number of tasks that met it.
+    ``pages`` has (host, html). Tasks merge their own pages first, and the trees of many
+    tasks are merged in two steps, so no task holds more than a part of a large host.
     """
 
     def own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -246,19 +262,20 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
                 tree = page_tree(html)
                 count, merged = trees.get(host, (0, tree))
                 trees[host] = count + 1, merge(merged, tree) if count else tree
-            rows = [(host, count, pickle.dumps(tree)) for host, (count, tree) in trees.items()]
-            yield pd.DataFrame(rows, columns=["host", "pages", "wrapper"])
+            rows = [(host, tree.pages[0] % STEPS, count, pickle.dumps(tree)) for host, (count, tree) in trees.items()]
+            yield pd.DataFrame(rows, columns=["host", "part", "pages", "wrapper"])
 
     def whole(parts: pd.DataFrame) -> pd.DataFrame:
         trees = map(pickle.loads, parts["wrapper"])
         merged = next(trees)
         for tree in trees:
             merged = merge(merged, tree)
-        found = pd.DataFrame({"host": parts["host"][:1], "wrapper": [pickle.dumps(merged)]})
-        return found if parts["pages"].sum() > 1 else found[:0]
+        return pd.DataFrame({"host": parts["host"][:1], "pages": parts["pages"].sum(), "wrapper": [pickle.dumps(merged)]})
 
-    parts = pages.mapInPandas(own, "host string, pages long, wrapper binary")
-    return parts.groupBy("host").applyInPandas(whole, "host string, wrapper binary")
+    schema = "host string, pages long, wrapper binary"
+    parts = pages.mapInPandas(own, "host string, part int, pages long, wrapper binary")
+    wrappers = parts.groupBy("host", "part").applyInPandas(whole, schema).groupBy("host").applyInPandas(whole, schema)
+    return wrappers.filter("pages > 1").select("host", "wrapper")
 
 
 def extract(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -268,9 +285,9 @@ def extract(pages: DataFrame, page_id: str = "page_id", url: str = "url", html:
     becomes one space, and character references are decoded.
 
     One row comes back per row given. Null and empty pages have an empty text. Pages
-    without a host in their URL share one wrapper, as do those with a null URL. The
-    text of a page that marks no article and that several different pages of its host
-    repeat in the same place is template text. An empty table gives an empty result.
+    without a host in their URL share one wrapper, as do those with a null URL. What
+    several different pages of a host repeat in the same place is template text. Malformed
+    markup is read as browsers read it. An empty table gives an empty result.
     """
 
     @F.pandas_udf("string")
@@ -283,6 +300,10 @@ def extract(pages: DataFrame, page_id: str = "page_id", url: str = "url", html:
         F.coalesce(F.col(html).cast("string"), F.lit("")).alias("html"),
         F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit("")).alias("host"),
     )
-    joined = rows.join(host_wrappers(rows.select("host", "html")), "host", "left")
+    # Written first: with few hosts Spark sees that the wrappers are small and sends them to
+    # the pages; otherwise it splits the pages of large hosts.
+    path = scratch_path(pages.sparkSession, "wrappers")
+    host_wrappers(rows.select("host", "html")).write.parquet(path)
+    joined = rows.join(pages.sparkSession.read.parquet(path), "host", "left")
     texts = joined.select("page_id", "url", text_of("html", "wrapper").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))

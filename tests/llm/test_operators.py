@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -219,21 +220,43 @@ def test_byte_pair_encoding_round_trip(docs, texts):
 
 
 def test_licence_expressions():
-    assert licenses.alternatives("MIT OR (A-2 WITH e AND (b or c))") == {
-        frozenset({"mit"}), frozenset({"a-2 with e", "b"}), frozenset({"a-2 with e", "c"}),
-    }
-    assert licenses.alternatives("(mit") is licenses.alternatives("mit and") is None
+    assert licenses.named("MIT OR (A-2 WITH e AND (b or c))") == {"mit", "a-2 with e", "b", "c"}
+    assert licenses.named("(a and b) with e or c") == {"a and b with e", "c"}
+    assert licenses.named("(mit") == licenses.named("mit and") == licenses.named("") == set()
     found = licenses.scan_text(b"See the MIT  license, mit license. SPDX-License-Identifier: Zlib OR MIT")
     assert found[1:6] == (2, 2, 4, "mit", "mit,zlib")
-
-
-def test_licence_expression_with_many_alternatives():
-    # A made-up expression with 2,048 alternatives.
+    # Made-up expression with 2,048 ways to satisfy it.
     pairs = " AND ".join(f"(a{k} OR b{k})" for k in range(11))
     labels = licenses.scan_text(f"SPDX-License-Identifier: {pairs}".encode())[5]
     assert labels == ",".join(sorted(f"{name}{k}" for name in "ab" for k in range(11)))
-    assert licenses.named("(a and b) with e or c") == {"a and b with e", "c"}
-    assert licenses.named("(a") == set()
+
+
+def test_many_licence_tags_take_linear_time():
+    # Made-up text of 40,000 tags; scanning the whole text for each would take hours.
+    text = b"SPDX-License-Identifier: Zlib\n" * 40_000
+    assert licenses.scan_text(text)[5] == "zlib"
+
+
+def test_licence_notices(spark):
+    """Made-up texts of licence words in all orders, against a search word by word."""
+    phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    rng = random.Random(12)
+    words = ["GNU", "general", "public", "license", "apache", "CC", "by", "MIT", "é", "mit1"]
+    gaps = [" ", "-", ", ", "\n", "  "]
+    texts = ["".join(rng.choice(words) + rng.choice(gaps) for _ in range(rng.randrange(60))) for _ in range(300)]
+    texts += [None, "", "GNU General Public License" * 2, "apache license"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in licenses.scan(frame).collect():
+        lower = re.sub("[A-Z]", lambda m: m.group().lower(), texts[row["doc_id"]] or "")
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+        places = {
+            (k, label) for phrase, label in phrases.items() for k in range(len(found)) if found[k : k + phrase.count(" ") + 1] == phrase.split()
+        }
+        starts = [k for k, _ in places]
+        assert (row["n_words"], row["n_base"]) == (len(found), len(places))
+        assert (row["first_word"], row["last_word"]) == ((min(starts), max(starts)) if starts else (None, None))
+        assert row["base_labels"] == ",".join(sorted({label for _, label in places}))
+        assert set(row["base_labels"].split(",")) <= set(row["labels"].split(",")) and 0 <= row["score"] <= 1
 
 
 def test_top_k(spark):
@@ -258,6 +281,37 @@ def test_page_text(spark):
     assert {r["page_id"]: r["text"] for r in found.collect()} == {1: "A & B\none two three", 2: "first", 3: "second", 4: ""}
 
 
+def page_cases() -> dict[str, str]:
+    """Made-up pages by the text that they should give."""
+    deep = "<div>" * 600
+    return {
+        "before\nafter": "<![foo[ x ]]><p>before<p>after<![if !IE]>",
+        "deep\nend": f"{deep}deep{'</div>' * 600}<p>end",
+        "The story": '<div class="main-header">Site</div><div class=post><p>The story</div>',
+        "Related news": '<article class="related-news"><p>Related news</article><div>Other</div>',
+        "in main": '<div id="main"><p>in main</div><p>outside',
+        "a < b & c": "<p>a &lt; b &amp; c<![",
+        "": "<html><body><nav>Menu</nav><script>var a = '<p>x</p>'</script>",
+    }
+
+
+def test_unusual_pages(spark):
+    rows = [(k, f"http://h{k}.x/", html, text) for k, (text, html) in enumerate(page_cases().items())]
+    # The header of the third page shows as template only next to another page of its host.
+    rows.append((90, rows[2][1], rows[2][2].replace("The story", "Another"), "Another"))
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    assert {r["page_id"]: r["text"] for r in wrappers.extract(frame).collect()} == {row[0]: row[3] for row in rows}
+    assert wrappers.extract(frame.filter("false")).count() == 0
+    assert wrappers.extract(frame.unionByName(frame)).count() == 2 * len(rows)
+
+
+def test_template_text_within_marked_articles_goes(spark):
+    page = "<article><h1>{0}</h1><p>{0} text</p><div>Read on in our shop</div></article><footer>f</footer>"
+    pages = [(k, "http://a.x/", page.format(name)) for k, name in enumerate(["one", "two", "three"])]
+    found = wrappers.extract(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r["text"] for r in found.collect()} == {f"{name}\n{name} text" for name in ("one", "two", "three")}
+
+
 def test_text_that_one_page_has_is_not_template(spark):
     # Made-up pages without an article mark: one host's pages differ, the other's are copies.
     page = "<div>Site name</div><h1>{0}</h1>{1}<p>{0} text</p>"
