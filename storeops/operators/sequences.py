@@ -142,32 +142,61 @@ def gap_sessions(
     )
 
 
-def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """Connected components of a bipartite graph, labelled by the smallest ``right`` id.
+def _to_smallest(pairs: DataFrame) -> DataFrame:
+    """(u, v) pairs with the smallest neighbour of each u added as ``low``."""
+    low = pairs.groupBy("u").agg(F.min("v").alias("low"))
+    return pairs.join(low, "u")
 
-    Min-label propagation alternates between the two sides; each round is two
-    aggregations and joins, the lineage is cut after every round, and the loop
-    stops when no label changes. Labels only decrease, so it always ends, after
-    about as many rounds as the graph's diameter. Edges are kept as pairs, never expanded into all
-    pairs of a group.
 
-    Returns (``right``, component) for every ``right`` node.
+def linked_groups(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges`` (u, v) with the smallest node it reaches.
+
+    Alternates two steps until nothing changes: every node links its larger
+    neighbours to its smallest one, then its smaller neighbours likewise. The graph
+    turns into stars in a number of rounds that grows with the logarithm of its
+    size, not with its diameter. Edges are never expanded into all pairs of a group,
+    and each round is written to the shared checkpoint folder.
+
+    Returns (node, component). Nodes without an edge to another node are absent.
     """
-    pairs = edges.select(left, right).distinct()
-    pairs = checkpoint_dataframe(pairs)
-    labels = pairs.select(right).distinct().withColumn("_label", F.col(right))
-    labels = checkpoint_dataframe(labels)
+    edges = checkpoint_dataframe(
+        edges.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    )
+    state = None
     while True:
-        left_labels = pairs.join(labels, right).groupBy(left).agg(F.min("_label").alias("_l"))
-        new = pairs.join(left_labels, left).groupBy(right).agg(F.min("_l").alias("_label"))
-        new = checkpoint_dataframe(new)
-        settled = (
-            new.alias("n")
-            .join(labels.alias("o"), right)
-            .filter(F.col("n._label") != F.col("o._label"))
-            .isEmpty()
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = (
+            _to_smallest(both)
+            .filter("v > u")
+            .select(F.col("v").alias("u"), F.least("u", "low").alias("v"))
+            .distinct()
         )
-        labels = new
-        if settled:
+        small = _to_smallest(large)
+        edges = checkpoint_dataframe(
+            small.select("u", F.col("low").alias("v"))
+            .unionByName(small.filter("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v")))
+            .distinct()
+        )
+        now = edges.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
             break
-    return labels.withColumnRenamed("_label", "component")
+        state = now
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    )
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of a bipartite graph, labelled by the smallest ``right`` id.
+
+    The graph is first reduced to links between ``right`` nodes: each ``left`` node ties its
+    smallest neighbour to its others. Many ``left`` nodes make the same few links, so the
+    rounds that follow do not depend on how many there are.
+
+    Returns (``right``, component) for every ``right`` node.
+    """
+    pairs = checkpoint_dataframe(edges.select(F.col(left).alias("_left"), F.col(right).alias(right)).distinct())
+    hubs = pairs.groupBy("_left").agg(F.min(right).alias("u"))
+    groups = linked_groups(pairs.join(hubs, "_left").select("u", F.col(right).alias("v")))
+    nodes = pairs.select(right).filter(F.col(right).isNotNull()).distinct()
+    return nodes.join(groups, F.col(right) == F.col("node"), "left").select(right, F.coalesce("component", right).alias("component"))
