@@ -10,6 +10,8 @@ are scored exactly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -118,21 +120,26 @@ class BitSlicedIndex:
         return np.flatnonzero(np.unpackbits(best.view(np.uint8), count=len(self.values), bitorder="little"))
 
 
-def search_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` best rows of one block for each query, the query's own id left out."""
-    found: list[tuple[np.ndarray, ...]] = []
-    for width, block in rows.groupby(rows["values"].map(len)) if len(queries) else ():
-        values, ids = np.stack(block["values"].to_numpy()).astype(np.int64), block["vec_id"].to_numpy()
-        index = BitSlicedIndex(values)
+class Block:
+    """Candidate rows with one index for each length of vector."""
+
+    def __init__(self, rows: pd.DataFrame):
+        self.indexes: dict[int, tuple[np.ndarray, BitSlicedIndex]] = {}
+        for width, same in rows.groupby(rows["values"].map(len)):
+            self.indexes[width] = same["vec_id"].to_numpy(), BitSlicedIndex(np.stack(same["values"].to_numpy()).astype(np.int64))
+
+    def search(self, queries: pd.DataFrame, k: int) -> pd.DataFrame:
+        """The ``k`` best rows for each query, the query's own id left out."""
+        found: list[tuple[np.ndarray, ...]] = []
         for query_id, query in zip(queries["vec_id"], queries["values"]):
-            if len(query) != width:
-                continue
-            near = index.candidates(query, index.bitmap(ids != query_id), k)
-            scores = values[near] @ query.astype(np.int64)
-            top = np.lexsort((ids[near], -scores))[:k]
-            found.append((np.full(len(top), query_id), ids[near][top], scores[top]))
-    columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
-    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
+            if len(query) in self.indexes:
+                ids, index = self.indexes[len(query)]
+                near = index.candidates(query, index.bitmap(ids != query_id), k)
+                scores = index.values[near] @ query.astype(np.int64)
+                top = np.lexsort((ids[near], -scores))[:k]
+                found.append((np.full(len(top), query_id), ids[near][top], scores[top]))
+        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
 
 
 def top_k(
@@ -143,7 +150,6 @@ def top_k(
     vec_id: str = "vec_id",
     vector: str = "embedding",
     block_rows: int = 16_384,
-    block_queries: int = 512,
 ) -> DataFrame:
     """The ``k`` rows with the highest inner product for each row that ``queries`` marks.
 
@@ -164,26 +170,29 @@ def top_k(
         F.coalesce(queries, F.lit(False)).alias("_asks"),
         (whole & (F.size(vector) > 0) & F.col(vec_id).isNotNull()).alias("_whole"),
     ).filter("_whole")
-    n, asked = rows.agg(F.count(F.lit(1)), F.count_if("_asks")).first()
-    blocks, query_blocks = -(-n // block_rows) or 1, -(-asked // block_queries) or 1
-
-    def dealt(into: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(into)).cast("int")
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    candidates = rows.select("vec_id", "values", dealt(blocks).alias("block"), every(query_blocks).alias("part"))
-    asking = rows.filter("_asks").select("vec_id", "values", dealt(query_blocks).alias("part"), every(blocks).alias("block"))
-
-    def search(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        return search_block(asked, block, k)
-
-    found = (
-        asking.groupBy("block", "part")
-        .cogroup(candidates.groupBy("block", "part"))
-        .applyInPandas(search, "query_id long, vec_id long, score long")
-    )
+    blocks = -(-rows.count() // block_rows) or 1
+
+    # Each row is in one block, and every query passes by every block.
+    candidates = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), F.lit(False).alias("asks"), "vec_id", "values")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    asking = rows.filter("_asks").select(every.alias("block"), F.lit(True).alias("asks"), "vec_id", "values")
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Blocks come one after the other, each with its candidates before the queries."""
+        number, held, block = None, [], None
+        for batch in batches:
+            for (at, asks), rows in batch.groupby(["block", "asks"]):
+                if at != number:
+                    number, held, block = at, [], None
+                if not asks:
+                    held.append(rows)
+                elif held or block:
+                    if block is None:
+                        block, held = Block(pd.concat(held)), []
+                    yield block.search(rows, k)
+
+    both = candidates.unionByName(asking).repartition("block").sortWithinPartitions("block", "asks")
+    found = both.mapInPandas(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
