@@ -5,8 +5,8 @@ search therefore goes up in levels, each twice as long as the one before: of eve
 ``size``-word window that is still a candidate, the sub-window with the smallest hash
 is looked up among the repeated ones of that length. Windows that repeat at one
 length alone are extended to the next. Bloom filters hold the repeated sub-windows;
-they have false positives but miss nothing, and the last level compares the hashes of
-the whole windows by a shuffle.
+they have false positives but miss nothing. The last level compares the whole windows by
+a shuffle of their 128-bit hashes, which differ for different words at any size of collection.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from storeops.llm.bloom import filter_bits, known, repeat_filter
 from storeops.llm.texts import utf8
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-SHORTEST = 12
+SHORTEST = 8
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -49,9 +49,14 @@ def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def wide_hashes(text: bytes) -> np.ndarray:
+    """A 128-bit hash of each word, as two rows of 64-bit numbers."""
+    digests = b"".join(map(xxhash.xxh3_128_digest, text.split()))
+    return np.ascontiguousarray(np.frombuffer(digests, np.uint64).reshape(-1, 2).T)
+
+
 def word_hashes(text: bytes) -> np.ndarray:
-    words = text.split()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return wide_hashes(text)[0]
 
 
 def levels(size: int, shortest: int = SHORTEST) -> list[int]:
@@ -107,6 +112,31 @@ def repeat_filters(
     return filters
 
 
+def in_other_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The (row, start) of windows that are sure to repeat or equal a neighbour.
+
+    Windows come sorted by both halves of their hash. The last one of a batch waits for
+    the next batch.
+    """
+    held, seen = None, None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if held is None else [held, batch])
+        if not len(table):
+            continue
+        hashes = np.column_stack([table["hash"].to_numpy(), table["also"].to_numpy()])
+        same = (hashes[1:] == hashes[:-1]).all(axis=1)
+        found = np.append(seen is not None and (hashes[0] == seen).all(), same)
+        found[:-1] |= same
+        found |= table["place"].to_numpy() > 0
+        seen = hashes[-2] if len(hashes) > 1 else seen
+        held = table.slice(len(hashes) - 1).combine_chunks().to_batches()[0]
+        yield from table.slice(0, len(hashes) - 1).filter(pa.array(found[:-1])).select(["row", "start"]).to_batches()
+    if held is not None:
+        last = np.array([held["hash"][0].as_py(), held["also"][0].as_py()])
+        if held["place"][0].as_py() > 0 or (seen is not None and (last == seen).all()):
+            yield held.select(["row", "start"])
+
+
 def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
     """Windows of ``size`` words that start in more than one place.
 
@@ -125,45 +155,28 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
             for k in range(0, len(frame), 1024):
                 hashes, rows, starts = [], [], []
                 for row, data in zip(frame["row"][k : k + 1024], frame["data"][k : k + 1024]):
-                    words = word_hashes(data)
-                    at = np.flatnonzero(candidates(words, size, held.value))
+                    words = wide_hashes(data)
+                    at = np.flatnonzero(candidates(words[0], size, held.value))
                     if len(at):
-                        hashes.append(window_hashes(words, size)[at])
+                        hashes.append(np.stack([window_hashes(half, size)[at] for half in words]))
                         rows.append(np.full(len(at), row))
                         starts.append(at.astype(np.int32))
                 if hashes:
-                    hashes = np.concatenate(hashes).view(np.int64)
-                    _, first, count = np.unique(hashes, return_index=True, return_counts=True)
-                    place = np.full(len(hashes), 2, np.int8)
-                    place[first] = count > 1
+                    hashes = np.concatenate(hashes, axis=1).view(np.int64)
+                    order = np.lexsort(hashes)
+                    new = np.append(True, (hashes[:, order[1:]] != hashes[:, order[:-1]]).any(axis=0))
+                    place = np.full(len(order), 2, np.int8)
+                    place[order[new]] = np.diff(np.append(np.flatnonzero(new), len(order))) > 1
                     yield pa.RecordBatch.from_arrays(
-                        [hashes, np.concatenate(rows), np.concatenate(starts), place],
-                        ["hash", "row", "start", "place"],
+                        [*hashes, np.concatenate(rows), np.concatenate(starts), place],
+                        ["hash", "also", "row", "start", "place"],
                     )
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows whose hash a neighbour in the sorted rows shares. The last row of a
-        batch waits for the next batch."""
-        held, seen = None, None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if held is None else [held, batch])
-            hashes = table["hash"].to_numpy()
-            same = hashes[1:] == hashes[:-1]
-            found = np.concatenate(([hashes[0] == seen] if len(hashes) else [], same)).astype(bool)
-            found[:-1] |= same
-            found |= table["place"].to_numpy() > 0
-            if len(hashes):
-                seen = hashes[-2] if len(hashes) > 1 else seen
-                held = table.slice(len(hashes) - 1).combine_chunks().to_batches()[0]
-                yield from table.slice(0, len(hashes) - 1).filter(pa.array(found[:-1])).select(["row", "start"]).to_batches()
-        if held is not None and (held["place"][0].as_py() > 0 or held["hash"][0].as_py() == seen):
-            yield held.select(["row", "start"])
-
-    rows = texts.mapInArrow(windows, "hash long, row long, start int, place byte")
+    rows = texts.mapInArrow(windows, "hash long, also long, row long, start int, place byte")
     return (
         rows.repartition(F.when(F.col("place") == 2, F.col("row")).otherwise(F.col("hash")))
-        .sortWithinPartitions("hash")
-        .mapInArrow(repeated, "row long, start int")
+        .sortWithinPartitions("hash", "also")
+        .mapInArrow(in_other_places, "row long, start int")
         .groupBy("row")
         .agg(F.collect_list("start").alias("starts"))
     )
