@@ -96,20 +96,20 @@ class Shard:
             named[at] = names[stays]
 
 
-def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
-    """Gather the texts of a task by language, up to ``SHARD_BYTES`` in a shard."""
+def shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[Shard]:
+    """Gather the texts of a task by language, about ``shard_bytes`` in a shard."""
     open_shards: dict[str, Shard] = {}
-    for batch in in_slices(batches, "data", SHARD_BYTES // 4):
+    for batch in in_slices(batches, "data", shard_bytes // 4):
         langs = batch.column("lang").dictionary_encode()
         for code, lang in enumerate(langs.dictionary.to_pylist()):
             shard = open_shards.setdefault(lang, Shard(lang))
             shard.add(batch.column("data").filter(pc.equal(langs.indices, code)))
-            if shard.n_bytes >= SHARD_BYTES:
+            if shard.n_bytes >= shard_bytes:
                 yield open_shards.pop(lang)
     yield from open_shards.values()
 
 
-def candidates(texts: DataFrame, support: int, longest: int) -> tuple[DataFrame, DataFrame]:
+def candidates(texts: DataFrame, support: int, longest: int, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
     """Keys of all phrases that may reach ``support``, and the words of each language.
 
     A shard reports what reaches its own share of the support. A phrase that it leaves out
@@ -119,7 +119,7 @@ def candidates(texts: DataFrame, support: int, longest: int) -> tuple[DataFrame,
     n_bytes = {row["lang"]: row["n_bytes"] for row in by_lang.toLocalIterator()}
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches):
+        for shard in shards(batches, shard_bytes):
             if not shard.pieces:
                 continue
             local = max(1, -(-support * shard.n_bytes // max(1, n_bytes[shard.lang])))
@@ -141,7 +141,7 @@ def candidates(texts: DataFrame, support: int, longest: int) -> tuple[DataFrame,
     return possible.select("key"), words.select("lang", "n")
 
 
-def frequent(texts: DataFrame, keys: DataFrame, support: int, longest: int) -> DataFrame:
+def frequent(texts: DataFrame, keys: DataFrame, support: int, longest: int, shard_bytes: int) -> DataFrame:
     """Phrases that occur ``support`` times or more: (lang, phrase, size, a).
 
     A filter of the candidates' keys tells each task what to count. It lets a few others
@@ -150,7 +150,7 @@ def frequent(texts: DataFrame, keys: DataFrame, support: int, longest: int) -> D
     wanted = key_filter(keys)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches):
+        for shard in shards(batches, shard_bytes):
             if not shard.pieces:
                 continue
             shard.encode()
@@ -201,7 +201,8 @@ def whole_phrases(scored: DataFrame) -> DataFrame:
 
 
 def collocations(
-    docs: DataFrame, text: str = "text", lang: str = "lang", support: int = 100, longest: int = 5, top: int = 2000
+    docs: DataFrame, text: str = "text", lang: str = "lang", support: int = 100, longest: int = 5, top: int = 2000,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """The ``top`` phrases of each language by score: (lang, rank, phrase, a, l, r, n, score).
 
@@ -216,9 +217,9 @@ def collocations(
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), utf8(text).alias("data"))
     # Small files are read by fewer tasks: the larger a shard, the fewer rare phrases it reports.
     n_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 0
-    texts = texts.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, n_bytes // SHARD_BYTES))
-    keys, words = candidates(texts, support, longest)
-    found = checkpoint_dataframe(frequent(texts, keys, support, longest))
+    texts = texts.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, n_bytes // shard_bytes))
+    keys, words = candidates(texts, support, longest, shard_bytes)
+    found = checkpoint_dataframe(frequent(texts, keys, support, longest, shard_bytes))
     scored = checkpoint_dataframe(score_cuts(found, words))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = whole_phrases(scored).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)

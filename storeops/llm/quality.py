@@ -151,6 +151,6 @@ def keep_good(docs: DataFrame) -> DataFrame:
     """
     own = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
     path = scratch_path(docs.sparkSession, "measured")
-    own.select("row", F.col("row.source").alias("host"), measures(utf8("row.text")).alias("quality")).write.parquet(path)
+    own.select("row", F.col("row.source").alias("host"), measures(utf8("row.text")).alias("quality")).write.option("compression", "zstd").parquet(path)
     measured = docs.sparkSession.read.parquet(path)
     return judge(measured, host="host").filter("kept").select("row.*")

@@ -24,8 +24,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeops.llm.components import components
 from storeops.llm.texts import utf8
+from storeops.operators.sequences import linked_groups
 from storeops.session import checkpoint_dataframe, scratch_path
 
 GENERATOR = 0b110001110101  # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1
@@ -207,7 +207,7 @@ def near_duplicates(
     marked = checkpoint_dataframe(docs.select(F.col(doc_id).cast("long").alias("doc_id"), fingerprints(utf8(text)).alias("_print")))
     prints = checkpoint_dataframe(marked.groupBy("_print").agg(F.min("doc_id").alias("_first")))
     links = fingerprint_links(prints.filter("_first is not null").select("_print", "_first"), max_bits)
-    groups = components(links)
+    groups = linked_groups(links)
     labelled = prints.join(groups, F.col("_first") == F.col("node"), "left").select(
         F.col("_print").alias("_group_print"), F.coalesce("component", "_first").alias("component_id")
     )
@@ -225,7 +225,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """
     path = scratch_path(docs.sparkSession, "placed")
     placed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.monotonically_increasing_id().alias("place"))
-    placed.write.parquet(path)  # the places have to stay as they are
+    placed.write.option("compression", "zstd").parquet(path)  # the places have to stay as they are
     placed = docs.sparkSession.read.parquet(path)
     copies = near_duplicates(placed, "place", "row.text").filter("doc_id <> component_id").select(F.col("doc_id").alias("place"))
     return placed.join(copies, "place", "left_anti").select("row.*")

@@ -59,13 +59,13 @@ def counted_phrases(rows, support: int, top: int) -> list[tuple]:
     return sorted(result)
 
 
-def test_collocations(spark, rows, monkeypatch):
+def test_collocations(spark, rows):
     frame = spark.createDataFrame(rows, SCHEMA).repartition(5)
     expected = counted_phrases(rows, 12, 40)
     assert len(expected) > 40
     for shard_bytes in (1 << 24, 2000):  # one shard per task and language, and many
-        monkeypatch.setattr(phrases, "SHARD_BYTES", shard_bytes)
-        assert sorted(map(tuple, phrases.collocations(frame, support=12, top=40).collect())) == expected
+        found = phrases.collocations(frame, support=12, top=40, shard_bytes=shard_bytes)
+        assert sorted(map(tuple, found.collect())) == expected
     assert phrases.collocations(frame.filter("false")).count() == 0
 
 

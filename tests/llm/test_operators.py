@@ -13,13 +13,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storeops.llm import bpe, licenses, lines, packing, quality, simhash, substrings, suffixes, topk, wrappers
-from storeops.llm.components import components
+from storeops.operators.sequences import linked_groups
 
 SCHEMA = "doc_id long, text string, source string, n_chars int, row string, lines int, words int, quality int, kept int"
 
@@ -150,7 +151,7 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_components_of_a_long_chain(spark):
     chain = spark.range(200).selectExpr("id as u", "id + 1 as v").union(spark.sql("select 900L, 800L"))
-    found = {row["node"]: row["component"] for row in components(chain).collect()}
+    found = {row["node"]: row["component"] for row in linked_groups(chain).collect()}
     assert found == {**{k: 0 for k in range(201)}, 900: 800, 800: 800}
 
 
@@ -198,6 +199,14 @@ def test_passage_repeated_in_one_document_only(spark):
     assert found == {1: "between", 2: "", 3: "end", 4: "alone " * 3}
 
 
+def test_windows_with_half_a_hash_in_common_are_not_equal():
+    names = ["hash", "also", "row", "start", "place"]
+    batches = [[(1, 1, 10, 0, 0), (1, 2, 11, 1, 0)], [(1, 2, 12, 2, 0), (1, 3, 13, 3, 0)], [], [(2, 3, 14, 4, 1)], [(3, 3, 15, 5, 0)], [(3, 3, 16, 6, 0)]]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], pa.schema([(n, pa.int64()) for n in names])) for rows in batches]
+    found = [row["row"] for batch in substrings.in_other_places(iter(batches)) for row in batch.to_pylist()]
+    assert found == [11, 12, 14, 15, 16]
+
+
 def test_strings_of_earlier_documents(docs, texts):
     first = {}
     data = [(t or "").encode() for t in texts]
@@ -265,7 +274,7 @@ def test_top_k(spark):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     values = np.floor(256 * np.array([v for _, v in rows[:300]], np.float32).astype(float)).astype(int)
     found = defaultdict(list)
-    for row in topk.top_k(frame, frame["vec_id"] % 50 == 0, block_rows=70, block_queries=4).orderBy("rank").collect():
+    for row in topk.top_k(frame, frame["vec_id"] % 50 == 0, block_rows=70).orderBy("rank").collect():
         found[row["query_id"]].append((row["vec_id"], row["score"]))
     for query in range(0, 300, 50):
         scores = values @ values[query]
