@@ -30,7 +30,7 @@ from storeops.session import checkpoint_dataframe
 
 RANK_ROWS = 50_000
 CACHED_WORDS = 500_000
-BATCH_BYTES = 1 << 22
+BATCH_BYTES = 1 << 23
 MARKS = ".,;:!?"
 
 
@@ -92,17 +92,19 @@ class WordEncoder:
             yield flat[first:last]
 
 
-def cut(docs: DataFrame, tokenizer: str, doc_id: str, text: str, size: int, end: int) -> DataFrame:
-    """Token pieces of at most ``size``: (doc_id, piece, start, length, ids_crc32).
+@cache
+def encoder(path: str) -> WordEncoder:
+    """One encoder per worker process, whose cached words serve all of its tasks."""
+    return WordEncoder(path)
 
-    Each task has an encoder of its own, whose memory is free again when the task ends.
-    """
+
+def cut(docs: DataFrame, tokenizer: str, doc_id: str, text: str, size: int, end: int) -> DataFrame:
+    """Token pieces of at most ``size``: (doc_id, piece, start, length, ids_crc32)."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
         for batch in in_slices(batches, "text", BATCH_BYTES):
             rows = []
-            for k, ids in enumerate(encoder.encode(batch.column("text"))):
+            for k, ids in enumerate(encoder(tokenizer).encode(batch.column("text"))):
                 ids = np.append(ids, np.uint32(end)).astype("<u4")
                 for i, start in enumerate(range(0, len(ids), size)):
                     part = ids[start : start + size]
