@@ -29,7 +29,7 @@ from storeops.llm.texts import in_slices
 from storeops.session import checkpoint_dataframe
 
 RANK_ROWS = 50_000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 BATCH_BYTES = 1 << 23
 MARKS = ".,;:!?"
 
@@ -63,15 +63,22 @@ class WordEncoder:
         marks = {w[len(s) :] for w, s in stems.items()}
         new = [part for part in whole | marks if part not in self.ids]
         ready = [w.lower() == w and unicodedata.is_normalized("NFC", w) for w in new]
-        # Most words are in normal form already and need no normalising.
-        for normalizer, parts in (
-            (normalizers.Sequence([]), list(compress(new, ready))),
-            (self.normalizer, list(compress(new, map(not_, ready)))),
-        ):
-            self.tokenizer.normalizer = normalizer
-            for k in range(0, len(parts), 10_000):
-                encoded = self.tokenizer.encode_batch_fast(parts[k : k + 10_000], add_special_tokens=False)
-                self.ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(parts[k:], encoded))
+        # Most words are in normal form already. They need no normalising and are encoded as
+        # one text, whose tokens say by their places which word they belong to.
+        self.tokenizer.normalizer = normalizers.Sequence([])
+        plain = list(compress(new, ready))
+        for k in range(0, len(plain), 10_000):
+            part = plain[k : k + 10_000]
+            encoded = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            places = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded.ids))
+            words = np.cumsum([0, *(len(word) + 1 for word in part)])
+            stops = (4 * np.searchsorted(places, words)).tolist()
+            ids = array("I", encoded.ids).tobytes()
+            self.ids.update((word, ids[i:j]) for word, i, j in zip(part, stops, stops[1:]))
+        self.tokenizer.normalizer = self.normalizer
+        others = list(compress(new, map(not_, ready)))
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.ids.update((word, array("I", e.ids).tobytes()) for word, e in zip(others, encoded))
         self.ids.update((w, self.ids[s] + self.ids[w[len(s) :]]) for w, s in stems.items() if w not in self.ids)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
