@@ -1,11 +1,16 @@
 """Removal of byte strings that an earlier document holds, by sorted suffixes.
 
-Only windows that can repeat are sorted: those whose sub-window with the smallest hash
-occurs again somewhere. Each run of such windows travels as one piece of text to the
-partition of that sub-window, where all its other occurrences arrive too. There the
-difference-cover algorithm ranks the suffixes of the pieces: it sorts the triples at
-two of every three positions, recurses on their names, and merges the remaining
-suffixes. Equal strings are then neighbours, and comparing adjacent prefixes finds them.
+Most repeated text stands in long copies, so texts are first cut into chunks at places
+that depend on a few neighbouring bytes only. A chunk that an earlier document holds
+whole is removed without sorting, and each different chunk stays in one document.
+
+Of what is left, only windows that can repeat are sorted: those whose sub-window with
+the smallest hash occurs again somewhere. Each run of such windows travels as one piece
+of text to the partition of that sub-window, where all its other occurrences arrive too.
+There the difference-cover algorithm ranks the suffixes of the pieces: it sorts the
+triples at two of every three positions, recurses on their names, and merges the
+remaining suffixes. Equal strings are then neighbours, and comparing adjacent prefixes
+finds them.
 """
 
 from __future__ import annotations
@@ -15,14 +20,21 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeops.llm.substrings import anchors, candidates, levels, repeat_filters, row_key
+from storeops.llm.bloom import filter_bits, key_filter, known, repeat_filter
+from storeops.llm.substrings import anchors, row_key, window_hashes
 from storeops.llm.texts import utf8
+from storeops.session import checkpoint_dataframe
 
 BYTE_HASHES = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 UNIT_BYTES = 1 << 20
+CHUNK_WINDOWS = 128  # on average
+MARK_BYTES = 8
+CHUNK = pa.schema({"high": pa.int64(), "low": pa.int64(), "doc": pa.int64()})
+STRETCH = pa.schema({"row": pa.int64(), "doc": pa.int64(), "start": pa.int32(), "data": pa.binary()})
 PIECE = pa.schema({"anchor": pa.int64(), "row": pa.int64(), "doc": pa.int64(), "start": pa.int32(), "piece": pa.binary()})
 RUN = pa.schema({"row": pa.int64(), "first": pa.int32(), "last": pa.int32()})
 
@@ -31,6 +43,54 @@ def byte_hashes(text: bytes) -> np.ndarray:
     return BYTE_HASHES[np.frombuffer(text, np.uint8)]
 
 
+def chunks(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the chunks of a text begin and end, in windows of ``size`` bytes, and their 128-bit hashes.
+
+    A chunk's hash covers all bytes of its windows.
+    """
+    windows = len(text) - size + 1
+    if windows < 1:
+        return np.zeros(1, np.int64), np.empty((0, 2), np.uint64)
+    marks = window_hashes(byte_hashes(text), MARK_BYTES)[1:windows]
+    edges = np.concatenate(([0], np.flatnonzero(marks < np.uint64((1 << 64) // CHUNK_WINDOWS)) + 1, [windows]))
+    ends = edges.tolist()
+    digests = b"".join(xxhash.xxh3_128_digest(text[a : b + size - 1]) for a, b in zip(ends, ends[1:]))
+    return edges, np.frombuffer(digests, np.uint64).reshape(-1, 2)
+
+
+def holder_hash(doc: int) -> np.uint64:
+    """The hash that Spark's ``xxhash64`` gives a document's number."""
+    return np.uint64(xxhash.xxh64_intdigest(doc.to_bytes(8, "little", signed=True), 42))
+
+
+def first_holders(texts: DataFrame, size: int) -> np.ndarray:
+    """A filter of all pairs of a chunk and the smallest document that holds it."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [chunks(data, size)[1] for data in batch["data"].to_pylist()]
+            docs = np.repeat(batch["doc"].to_numpy(), list(map(len, found)))
+            if len(docs):
+                yield pa.RecordBatch.from_arrays([*np.concatenate(found).T.copy().view(np.int64), docs], schema=CHUNK)
+
+    firsts = texts.select("doc", "data").mapInArrow(hashed, "high long, low long, doc long").groupBy("high", "low").agg(F.min("doc").alias("doc"))
+    return key_filter(checkpoint_dataframe(firsts.select(F.col("low").bitwiseXOR(F.xxhash64("doc")).alias("key"))))
+
+
+def copied_chunks(text: bytes, doc: int, size: int, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The edges of a text's chunks, and which of them a smaller document is sure to hold.
+
+    The filter lets some copies pass as first ones. They are found by sorting instead.
+    """
+    edges, hashes = chunks(text, size)
+    return edges, ~known(firsts, hashes[:, 1] ^ holder_hash(doc))
+
+
+def runs_of(flags: np.ndarray) -> np.ndarray:
+    """Start and end of each run of true values, one row per run."""
+    return np.flatnonzero(np.diff(np.concatenate(([False], flags, [False])))).reshape(-1, 2)
+
+
 def names(*symbols: np.ndarray) -> np.ndarray:
     """Ranks, from 1, of the tuples that the arrays form."""
     packed = symbols[-1]
@@ -97,34 +157,61 @@ def found_earlier(pieces: list[bytes], docs: np.ndarray, size: int) -> list[np.n
     return np.split(earlier, shift[1:])
 
 
-def repeats_of_earlier(texts: DataFrame, size: int) -> DataFrame:
-    """Runs of windows that a document with a smaller id holds too.
+def repeats_of_earlier(texts: DataFrame, size: int, firsts: np.ndarray) -> DataFrame:
+    """Runs of windows outside copied chunks that a document with a smaller id holds too.
 
-    ``texts`` has (row long, doc long, data binary). Returns (row, runs array<struct<first
-    int, last int>>), the first and last start of each run.
+    ``texts`` has (row long, doc long, data binary), ``firsts`` the first holder of each
+    chunk. Returns (row, runs array<struct<first int, last int>>), the first and last start
+    of each run.
     """
-    held = texts.sparkSession.sparkContext.broadcast(repeat_filters(texts, size, levels(size, 16), byte_hashes))
-    if not held.value:
-        raise ValueError("windows must be longer than one byte")
+    context = texts.sparkSession.sparkContext
+    holders = context.broadcast(firsts)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per run of candidate windows with the same smallest sub-window."""
+    def uncopied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The stretches of text between copied chunks."""
         for batch in batches:
             rows = []
-            for row, doc, data in zip(*(batch.column(k).to_pylist() for k in range(3))):
-                hashes = byte_hashes(data)
-                open_ = candidates(hashes, size, held.value)
-                if open_.any():
-                    best = anchors(hashes, held.value[-1][0], size)[0]
-                    edges = np.flatnonzero((best[1:] != best[:-1]) | (open_[1:] != open_[:-1])) + 1
-                    for a, b in zip([0, *edges.tolist()], [*edges.tolist(), len(best)]):
-                        if open_[a]:
-                            rows.append((int(best[a].view(np.int64)), row, doc, a, data[a : b + size - 1]))
+            for row, doc, data in zip(*(batch[name].to_pylist() for name in ("row", "doc", "data"))):
+                edges, copied = copied_chunks(data, doc, size, holders.value)
+                rows.extend((row, doc, a, data[a : b + size - 1]) for a, b in edges[runs_of(~copied)].tolist())
             if rows:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), PIECE.types)), schema=PIECE)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), STRETCH.types)), schema=STRETCH)
+
+    def anchored(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        best = np.unique(anchors(byte_hashes(data), -(-size // 2), size)[0])
+        return best, best[:0]
+
+    stretches = texts.mapInArrow(uncopied, "row long, doc long, start int, data binary")
+    n_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 0
+    repeated = context.broadcast(repeat_filter(stretches.select("data"), anchored, filter_bits(n_bytes // 1024)))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per run of windows with the same smallest sub-window, if that repeats."""
+        for batch in batches:
+            keys, rows, docs, starts, pieces = [], [], [], [], []
+            for row, doc, start, data in zip(*(batch[name].to_pylist() for name in STRETCH.names)):
+                best = anchors(byte_hashes(data), -(-size // 2), size)[0]
+                edges = np.concatenate(([0], np.flatnonzero(best[1:] != best[:-1]) + 1, [len(best)]))
+                found = np.flatnonzero(known(repeated.value, best[edges[:-1]]))
+                at = edges[found]
+                keys.append(best[at])
+                rows.append(np.full(len(at), row))
+                docs.append(np.full(len(at), doc))
+                starts.append((at + start).astype(np.int32))
+                pieces.extend(data[a : b + size - 1] for a, b in zip(at.tolist(), edges[found + 1].tolist()))
+            if pieces:
+                columns = [np.concatenate(keys).view(np.int64), *map(np.concatenate, (rows, docs, starts))]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(pieces, pa.binary())], schema=PIECE)
 
     def compare(frame: pd.DataFrame) -> pa.RecordBatch:
-        """Rows sorted by piece and document: copies of a piece need no comparison."""
+        """Rows sorted by anchor, piece and document.
+
+        An anchor of one document has no earlier ones, and copies of a piece need no sorting.
+        """
+        by_anchor = frame.groupby("anchor", sort=False)["doc"]
+        frame = frame[by_anchor.transform("min") < by_anchor.transform("max")]
+        if frame.empty:
+            return pa.RecordBatch.from_arrays([pa.array([], t) for t in RUN.types], schema=RUN)
         pieces, docs = frame["piece"].tolist(), frame["doc"].to_numpy()
         new = np.array([True, *(a != b for a, b in zip(pieces, pieces[1:]))])
         first = np.flatnonzero(new)
@@ -134,8 +221,7 @@ def repeats_of_earlier(texts: DataFrame, size: int) -> DataFrame:
             if doc > docs[first[own]]:
                 runs.append((row, start, start + len(piece) - size))
             elif masks[own].any():
-                edges = np.flatnonzero(np.diff(np.concatenate(([False], masks[own], [False])))).reshape(-1, 2)
-                runs.extend((row, start + a, start + b - 1) for a, b in edges.tolist())
+                runs.extend((row, start + a, start + b - 1) for a, b in runs_of(masks[own]).tolist())
         return pa.RecordBatch.from_arrays(list(map(pa.array, zip(*runs) if runs else ([], [], []), RUN.types)), schema=RUN)
 
     def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +244,7 @@ def repeats_of_earlier(texts: DataFrame, size: int) -> DataFrame:
             yield compare(pd.concat(held_rows, ignore_index=True))
 
     return (
-        texts.mapInArrow(cut, "anchor long, row long, doc long, start int, piece binary")
+        stretches.mapInArrow(cut, "anchor long, row long, doc long, start int, piece binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "piece", "doc")
         .mapInArrow(ranked, "row long, first int, last int")
@@ -177,23 +263,25 @@ def drop_earlier_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     each other; a null id comes after all others. An empty table gives an empty result.
     """
 
+    order = F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), order.alias("doc"), row_key(doc_id, text).alias("row"), utf8(text).alias("data"))
+    texts = rows.select("row", "doc", "data")
+    firsts = first_holders(texts, size)
+    holders = docs.sparkSession.sparkContext.broadcast(firsts)
+
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
-    def cleaned(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
+    def cleaned(numbers: pd.Series, texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
         rows = []
-        for data, found in zip(texts, runs):
-            if found is None:
-                rows.append((data, len(data), 0, 0))
-                continue
-            change = np.zeros(len(data) + 1, np.int32)
-            np.add.at(change, [run["first"] for run in found], 1)
-            np.subtract.at(change, [run["last"] + size for run in found], 1)
-            gone = np.cumsum(change[:-1]) > 0
+        for doc, data, found in zip(numbers, texts, runs):
+            edges, copied = copied_chunks(data, doc, size, holders.value)
+            covered = edges[runs_of(copied)].tolist()
+            covered.extend((run["first"], run["last"] + 1) for run in (() if found is None else found))
+            gone = np.zeros(len(data), bool)
+            for a, b in covered:
+                gone[a : b + size - 1] = True
             kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-            spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-            rows.append((kept, len(data), int(gone.sum()), spans))
+            rows.append((kept, len(data), int(gone.sum()), len(runs_of(gone))))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    order = F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), order.alias("doc"), row_key(doc_id, text).alias("row"), utf8(text).alias("data"))
-    repeats = repeats_of_earlier(rows.select("row", "doc", "data"), size)
-    return rows.join(repeats, "row", "left").select("doc_id", cleaned("data", "runs").alias("_new")).select("doc_id", "_new.*")
+    repeats = repeats_of_earlier(texts, size, firsts)
+    return rows.join(repeats, "row", "left").select("doc_id", cleaned("doc", "data", "runs").alias("_new")).select("doc_id", "_new.*")

@@ -207,7 +207,19 @@ def test_windows_with_half_a_hash_in_common_are_not_equal():
     assert found == [11, 12, 14, 15, 16]
 
 
-def test_strings_of_earlier_documents(docs, texts):
+def test_strings_of_earlier_documents(spark, docs, texts):
+    assert_earlier_strings_go(docs, texts)
+    # Made-up near copies of one long text, in no order, and parts of it in other texts.
+    edited = []
+    for k in range(6):
+        words = texts[5].split(" ")
+        words[100 * k + 50 : 100 * k + 53] = [f"edit{k}"]
+        edited += [" ".join(words), " ".join(words[400 * k : 400 * k + 300]) + f" end {k}"]
+    rows = [(k, t) for k, t in enumerate(edited)]
+    assert_earlier_strings_go(spark.createDataFrame(rows[::-1], "doc_id long, text string").repartition(4), edited)
+
+
+def assert_earlier_strings_go(docs, texts):
     first = {}
     data = [(t or "").encode() for t in texts]
     for k, text in enumerate(data):
@@ -217,6 +229,8 @@ def test_strings_of_earlier_documents(docs, texts):
         text = data[row["doc_id"]]
         gone = {j for i in range(len(text) - 49) if first[text[i : i + 50]] < row["doc_id"] for j in range(i, i + 50)}
         assert bytes(row["kept"]) == bytes(b for i, b in enumerate(text) if i not in gone)
+        spans = sum(i - 1 not in gone for i in gone)
+        assert (row["n_bytes"], row["n_removed"], row["n_spans"]) == (len(text), len(gone), spans)
 
 
 def test_byte_pair_encoding_round_trip(docs, texts):
