@@ -35,7 +35,7 @@ CHUNK_WINDOWS = 128  # on average
 MARK_BYTES = 8
 CHUNK = pa.schema({"high": pa.int64(), "low": pa.int64(), "doc": pa.int64()})
 STRETCH = pa.schema({"row": pa.int64(), "doc": pa.int64(), "start": pa.int32(), "data": pa.binary()})
-PIECE = pa.schema({"anchor": pa.int64(), "row": pa.int64(), "doc": pa.int64(), "start": pa.int32(), "piece": pa.binary()})
+PIECE = pa.schema({"anchor": pa.int64(), "row": pa.int64(), "doc": pa.int64(), "first": pa.int32(), "last": pa.int32(), "piece": pa.binary()})
 RUN = pa.schema({"row": pa.int64(), "first": pa.int32(), "last": pa.int32()})
 
 
@@ -91,19 +91,22 @@ def runs_of(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate(([False], flags, [False])))).reshape(-1, 2)
 
 
-def names(*symbols: np.ndarray) -> np.ndarray:
-    """Ranks, from 1, of the tuples that the arrays form."""
-    packed = symbols[-1]
-    for k, more in enumerate(reversed(symbols[:-1])):
-        if k:
-            packed = np.unique(packed, return_inverse=True)[1]
-        packed = more << 32 | packed
-    return np.unique(packed, return_inverse=True)[1] + 1
+def dense(values: np.ndarray) -> np.ndarray:
+    """The values' places, from 0, among the different ones. None is negative."""
+    top = int(values.max()) + 1
+    if top > 4 * len(values):
+        return np.unique(values, return_inverse=True)[1]
+    present = np.zeros(top, bool)
+    present[values] = True
+    return (np.cumsum(present) - 1)[values]
 
 
-def before(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """How many of ``others`` are smaller than each value."""
-    return np.searchsorted(np.sort(others), values)
+def names(*symbols: np.ndarray) -> np.ndarray:
+    """Ranks, from 1, of the tuples that the arrays form."""
+    packed = dense(symbols[-1])
+    for more in reversed(symbols[:-1]):
+        packed = dense(more * (packed.max() + 1) + packed)
+    return packed + 1
 
 
 def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
@@ -125,13 +128,17 @@ def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
     rank[sample] = named
     # A suffix between two sampled ones is compared by one or two symbols and a rank.
     next_rank = lambda at: padded[at] << 32 | rank[at + 1]
-    pairs = names(padded[np.arange(n)], padded[np.arange(1, n + 1)])
+    pairs = names(padded[:n], padded[1 : n + 1])
     after_pair = lambda at: pairs[at] << 32 | rank[at + 2]
+    before = lambda key, at, others: np.searchsorted(np.sort(key(others)), key(at))
+    # Looking suffixes up in their own order keeps the search in the processor's cache.
+    zero, one, two = zero[np.argsort(next_rank(zero))], one[np.argsort(rank[one])], two[np.argsort(rank[two])]
+    sizes = np.bincount(named)
+    smaller = np.cumsum(sizes) - sizes
     result = np.empty(n, np.int64)
-    result[zero] = before(next_rank(zero), next_rank(zero)) + before(next_rank(zero), next_rank(one)) + before(after_pair(zero), after_pair(two))
-    within = before(named, named)
-    result[one] = within[: len(one)] + before(next_rank(one), next_rank(zero))
-    result[two] = within[len(one) :] + before(after_pair(two), after_pair(zero))
+    result[zero] = before(next_rank, zero, zero) + before(next_rank, zero, one) + before(after_pair, zero, two)
+    result[one] = smaller[rank[one]] + before(next_rank, one, zero)
+    result[two] = smaller[rank[two]] + before(after_pair, two, zero)
     return result
 
 
@@ -144,7 +151,7 @@ def found_earlier(pieces: list[bytes], docs: np.ndarray, size: int) -> list[np.n
     shift = np.cumsum(counts) - counts
     starts = np.arange(counts.sum()) + np.repeat(firsts - shift, counts)
     owner = np.repeat(docs, counts)
-    order = np.argsort(suffix_ranks(text.astype(np.int64) + 1, size)[starts], kind="stable")
+    order = np.argsort(suffix_ranks(dense(text) + 1, size)[starts])
     prefixes = np.lib.stride_tricks.sliding_window_view(text, size)
     at = starts[order]
     differs = np.concatenate(
@@ -186,43 +193,61 @@ def repeats_of_earlier(texts: DataFrame, size: int, firsts: np.ndarray) -> DataF
     repeated = context.broadcast(repeat_filter(stretches.select("data"), anchored, filter_bits(n_bytes // 1024)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per run of windows with the same smallest sub-window, if that repeats."""
+        """One row per run of windows with the same smallest sub-window, if that repeats.
+
+        Of the copies of a piece in one batch, only that of the smallest document goes to
+        the comparison. The others are sure to be copies. They travel without their text,
+        by row, so that a passage of many documents does not gather in one task.
+        """
         for batch in batches:
-            keys, rows, docs, starts, pieces = [], [], [], [], []
+            keys, rows, docs, firsts, lasts, pieces = [], [], [], [], [], []
+            smallest: dict[bytes, int] = {}
             for row, doc, start, data in zip(*(batch[name].to_pylist() for name in STRETCH.names)):
                 best = anchors(byte_hashes(data), -(-size // 2), size)[0]
                 edges = np.concatenate(([0], np.flatnonzero(best[1:] != best[:-1]) + 1, [len(best)]))
                 found = np.flatnonzero(known(repeated.value, best[edges[:-1]]))
-                at = edges[found]
-                keys.append(best[at])
+                at, ends = edges[found], edges[found + 1]
+                keys.append(best[at].view(np.int64))
                 rows.append(np.full(len(at), row))
                 docs.append(np.full(len(at), doc))
-                starts.append((at + start).astype(np.int32))
-                pieces.extend(data[a : b + size - 1] for a, b in zip(at.tolist(), edges[found + 1].tolist()))
+                firsts.append((at + start).astype(np.int32))
+                lasts.append((ends + start - 1).astype(np.int32))
+                for a, b in zip(at.tolist(), ends.tolist()):
+                    piece = data[a : b + size - 1]
+                    pieces.append(piece)
+                    if doc < smallest.get(piece, doc + 1):
+                        smallest[piece] = doc
             if pieces:
-                columns = [np.concatenate(keys).view(np.int64), *map(np.concatenate, (rows, docs, starts))]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(pieces, pa.binary())], schema=PIECE)
+                anchor, row, doc, first, last = map(np.concatenate, (keys, rows, docs, firsts, lasts))
+                copy = doc > np.fromiter(map(smallest.__getitem__, pieces), np.int64, len(pieces))
+                columns = map(pa.array, (np.where(copy, row, anchor), row, doc, first, last))
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(pieces, pa.binary(), mask=copy)], schema=PIECE)
 
     def compare(frame: pd.DataFrame) -> pa.RecordBatch:
         """Rows sorted by anchor, piece and document.
 
         An anchor of one document has no earlier ones, and copies of a piece need no sorting.
         """
+        copies = frame["piece"].isna()
+        runs = [frame.loc[copies, RUN.names]]
+        frame = frame[~copies]
         by_anchor = frame.groupby("anchor", sort=False)["doc"]
         frame = frame[by_anchor.transform("min") < by_anchor.transform("max")]
-        if frame.empty:
-            return pa.RecordBatch.from_arrays([pa.array([], t) for t in RUN.types], schema=RUN)
-        pieces, docs = frame["piece"].tolist(), frame["doc"].to_numpy()
-        new = np.array([True, *(a != b for a, b in zip(pieces, pieces[1:]))])
-        first = np.flatnonzero(new)
-        masks = found_earlier([pieces[i] for i in first], docs[first], size)
-        runs = []
-        for row, start, doc, own, piece in zip(frame["row"], frame["start"], docs.tolist(), (np.cumsum(new) - 1).tolist(), pieces):
-            if doc > docs[first[own]]:
-                runs.append((row, start, start + len(piece) - size))
-            elif masks[own].any():
-                runs.extend((row, start + a, start + b - 1) for a, b in runs_of(masks[own]).tolist())
-        return pa.RecordBatch.from_arrays(list(map(pa.array, zip(*runs) if runs else ([], [], []), RUN.types)), schema=RUN)
+        if len(frame):
+            pieces, docs = frame["piece"].tolist(), frame["doc"].to_numpy()
+            new = np.array([True, *(a != b for a, b in zip(pieces, pieces[1:]))])
+            different, own = np.flatnonzero(new), np.cumsum(new) - 1
+            masks = found_earlier([pieces[i] for i in different], docs[different], size)
+            copies = docs > docs[different][own]
+            runs.append(frame.loc[copies, RUN.names])
+            parts = [
+                (row, first + a, first + b - 1)
+                for row, first, k in zip(*(frame.loc[~copies, name].tolist() for name in ("row", "first")), own[~copies])
+                if masks[k].any()
+                for a, b in runs_of(masks[k]).tolist()
+            ]
+            runs.append(pd.DataFrame(parts, columns=RUN.names))
+        return pa.RecordBatch.from_pandas(pd.concat(runs).astype({"row": "int64", "first": "int32", "last": "int32"}), RUN, preserve_index=False)
 
     def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compares the pieces of whole anchors, about ``UNIT_BYTES`` at a time."""
@@ -232,7 +257,7 @@ def repeats_of_earlier(texts: DataFrame, size: int, firsts: np.ndarray) -> DataF
             for k in range(0, len(frame), 4096):
                 part = frame.iloc[k : k + 4096]
                 held_rows.append(part)
-                held_bytes += part["piece"].str.len().sum()
+                held_bytes += part["piece"].str.len().sum() + len(part)
                 if held_bytes > UNIT_BYTES:
                     whole = pd.concat(held_rows, ignore_index=True)
                     ends = int(np.searchsorted(whole["anchor"], whole["anchor"].iloc[-1]))
@@ -244,7 +269,7 @@ def repeats_of_earlier(texts: DataFrame, size: int, firsts: np.ndarray) -> DataF
             yield compare(pd.concat(held_rows, ignore_index=True))
 
     return (
-        stretches.mapInArrow(cut, "anchor long, row long, doc long, start int, piece binary")
+        stretches.mapInArrow(cut, "anchor long, row long, doc long, first int, last int, piece binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "piece", "doc")
         .mapInArrow(ranked, "row long, first int, last int")
