@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from storeops.llm.bloom import filter_bits, key_filter, known, repeat_filter
 from storeops.llm.substrings import anchors, row_key, window_hashes
 from storeops.llm.texts import utf8
-from storeops.session import checkpoint_dataframe
+from storeops.session import scratch_path
 
 BYTE_HASHES = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 UNIT_BYTES = 1 << 20
@@ -74,7 +74,9 @@ def first_holders(texts: DataFrame, size: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([*np.concatenate(found).T.copy().view(np.int64), docs], schema=CHUNK)
 
     firsts = texts.select("doc", "data").mapInArrow(hashed, "high long, low long, doc long").groupBy("high", "low").agg(F.min("doc").alias("doc"))
-    return key_filter(checkpoint_dataframe(firsts.select(F.col("low").bitwiseXOR(F.xxhash64("doc")).alias("key"))))
+    path = scratch_path(texts.sparkSession, "first-holders")
+    firsts.select(F.col("low").bitwiseXOR(F.xxhash64("doc")).alias("key")).write.parquet(path)
+    return key_filter(texts.sparkSession.read.parquet(path))
 
 
 def copied_chunks(text: bytes, doc: int, size: int, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,7 +187,8 @@ def repeats_of_earlier(texts: DataFrame, size: int, firsts: np.ndarray) -> DataF
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), STRETCH.types)), schema=STRETCH)
 
     def anchored(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        best = np.unique(anchors(byte_hashes(data), -(-size // 2), size)[0])
+        best = anchors(byte_hashes(data), -(-size // 2), size)[0]
+        best = np.unique(best[np.append(True, best[1:] != best[:-1])])
         return best, best[:0]
 
     stretches = texts.mapInArrow(uncopied, "row long, doc long, start int, data binary")
@@ -226,27 +229,32 @@ def repeats_of_earlier(texts: DataFrame, size: int, firsts: np.ndarray) -> DataF
     def compare(frame: pd.DataFrame) -> pa.RecordBatch:
         """Rows sorted by anchor, piece and document.
 
-        An anchor of one document has no earlier ones, and copies of a piece need no sorting.
+        Copies of a piece need no sorting, nor does the only piece of an anchor.
         """
         copies = frame["piece"].isna()
         runs = [frame.loc[copies, RUN.names]]
         frame = frame[~copies]
-        by_anchor = frame.groupby("anchor", sort=False)["doc"]
-        frame = frame[by_anchor.transform("min") < by_anchor.transform("max")]
         if len(frame):
-            pieces, docs = frame["piece"].tolist(), frame["doc"].to_numpy()
+            anchor, pieces, docs = frame["anchor"].to_numpy(), frame["piece"].tolist(), frame["doc"].to_numpy()
             new = np.array([True, *(a != b for a, b in zip(pieces, pieces[1:]))])
+            new[1:] |= anchor[1:] != anchor[:-1]
             different, own = np.flatnonzero(new), np.cumsum(new) - 1
-            masks = found_earlier([pieces[i] for i in different], docs[different], size)
-            copies = docs > docs[different][own]
-            runs.append(frame.loc[copies, RUN.names])
-            parts = [
-                (row, first + a, first + b - 1)
-                for row, first, k in zip(*(frame.loc[~copies, name].tolist() for name in ("row", "first")), own[~copies])
-                if masks[k].any()
-                for a, b in runs_of(masks[k]).tolist()
-            ]
-            runs.append(pd.DataFrame(parts, columns=RUN.names))
+            runs.append(frame[docs > docs[different][own]][RUN.names])
+            shared = np.zeros(len(different), bool)
+            same = anchor[different[1:]] == anchor[different[:-1]]
+            shared[1:] |= same
+            shared[:-1] |= same
+            if shared.any():
+                compared = different[shared]
+                masks = dict(zip(np.flatnonzero(shared).tolist(), found_earlier([pieces[i] for i in compared], docs[compared], size)))
+                some = shared[own] & (docs == docs[different][own])
+                parts = [
+                    (row, first + a, first + b - 1)
+                    for row, first, k in zip(frame["row"][some].tolist(), frame["first"][some].tolist(), own[some].tolist())
+                    if masks[k].any()
+                    for a, b in runs_of(masks[k]).tolist()
+                ]
+                runs.append(pd.DataFrame(parts, columns=RUN.names))
         return pa.RecordBatch.from_pandas(pd.concat(runs).astype({"row": "int64", "first": "int32", "last": "int32"}), RUN, preserve_index=False)
 
     def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
