@@ -57,7 +57,7 @@ def test_null_id_and_repeated_rows_come_back(spark, docs):
         assert lines.drop_shared_lines(frame).count() == expected
         assert simhash.near_duplicates(frame).count() == expected
         assert substrings.drop_repeats(frame).count() == expected
-        assert suffixes.drop_earlier_strings(frame).count() == expected
+        assert len(suffixes.drop_earlier_strings(frame).collect()) == expected
         assert licenses.scan(frame).count() == expected
         assert bpe.encode(frame, vocabulary).count() == expected
 
