@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 
 SLICE_BYTES = 1 << 16
@@ -42,7 +43,7 @@ def repeat_filter(texts: DataFrame, hashed: Callable[[bytes], tuple[np.ndarray,
 
     ``hashed`` gives a text's distinct hashes and those that the text repeats by itself.
     Each task fills two filters, for hashes seen once and seen twice, and sends only
-    their non-empty slices. Merged, a bit counts as seen twice if one side has it twice
+    their non-empty slices, compressed, since few of their bits are set. Merged, a bit counts as seen twice if one side has it twice
     or both have it once. The result has no false negatives.
     """
 
@@ -54,16 +55,18 @@ def repeat_filter(texts: DataFrame, hashed: Callable[[bytes], tuple[np.ndarray,
                 if len(hashes):
                     fill(twice, np.concatenate((again, hashes[known(once, hashes)])))
                     fill(once, hashes)
+        squeeze = zstandard.ZstdCompressor().compress
         for k in range(0, len(once), SLICE_BYTES):
             part = once[k : k + SLICE_BYTES]
             if part.any():
-                yield pd.DataFrame({"slice": [k], "once": [part.tobytes()], "twice": [twice[k : k + SLICE_BYTES].tobytes()]})
+                yield pd.DataFrame({"slice": [k], "once": [squeeze(part)], "twice": [squeeze(twice[k : k + SLICE_BYTES])]})
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for k, a, b in zip(batch["slice"], batch["once"], batch["twice"]):
-                a, b = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+                a, b = np.frombuffer(expand(a), np.uint8), np.frombuffer(expand(b), np.uint8)
                 once, twice = merged.get(k, (np.zeros_like(a), np.zeros_like(b)))
                 merged[k] = once | a, twice | b | (once & a)
         for k, (_, twice) in merged.items():
