@@ -20,27 +20,47 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeops.llm.bloom import filter_bits, key_filter, known, repeat_filter
-from storeops.llm.substrings import anchors, row_key, window_hashes
-from storeops.llm.texts import utf8
+from storeops.llm.substrings import FACTOR, row_key, sliding_min
+from storeops.llm.texts import in_slices, utf8
 from storeops.session import scratch_path
 
-BYTE_HASHES = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 UNIT_BYTES = 1 << 20
 CHUNK_WINDOWS = 128  # on average
-MARK_BYTES = 8
 CHUNK = pa.schema({"high": pa.int64(), "low": pa.int64(), "doc": pa.int64()})
-STRETCH = pa.schema({"row": pa.int64(), "doc": pa.int64(), "start": pa.int32(), "data": pa.binary()})
+STRETCH = pa.schema({"row": pa.int64(), "doc": pa.int64(), "first": pa.int32(), "last": pa.int32(), "data": pa.binary()})
 PIECE = pa.schema({"anchor": pa.int64(), "row": pa.int64(), "doc": pa.int64(), "first": pa.int32(), "last": pa.int32(), "piece": pa.binary()})
 RUN = pa.schema({"row": pa.int64(), "first": pa.int32(), "last": pa.int32()})
 
 
-def byte_hashes(text: bytes) -> np.ndarray:
-    return BYTE_HASHES[np.frombuffer(text, np.uint8)]
+def eight_bytes(text: bytes) -> np.ndarray:
+    """A mixed 64-bit number for the eight bytes from each place on; zeros follow the text."""
+    mixed = np.ndarray(len(text), "<u8", text + bytes(8), strides=(1,)) * FACTOR
+    mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
+def string_hashes(text: bytes, size: int) -> np.ndarray:
+    """Hash of each string of ``size`` bytes, eight or more, built from overlapping shorter ones."""
+    hashes, length = eight_bytes(text)[: max(0, len(text) - 7)], 8
+    while length < size:
+        # The last step may overlap more, so that it ends at the size asked for.
+        shift = min(length, size - length)
+        longer = hashes[: max(0, len(hashes) - shift)] * (FACTOR ^ np.uint64(length << 8))
+        longer += hashes[shift:]
+        hashes, length = longer, length + shift
+    return hashes
+
+
+def smallest_inside(text: bytes, size: int) -> np.ndarray:
+    """For each ``size``-byte window the smallest hash of the strings half as long within it."""
+    half = max(8, -(-size // 2))
+    return sliding_min(string_hashes(text, half), size - half + 1)
 
 
 def chunks(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,8 +71,8 @@ def chunks(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
     windows = len(text) - size + 1
     if windows < 1:
         return np.zeros(1, np.int64), np.empty((0, 2), np.uint64)
-    marks = window_hashes(byte_hashes(text), MARK_BYTES)[1:windows]
-    edges = np.concatenate(([0], np.flatnonzero(marks < np.uint64((1 << 64) // CHUNK_WINDOWS)) + 1, [windows]))
+    marks = eight_bytes(text)[1:windows] < np.uint64((1 << 64) // CHUNK_WINDOWS)
+    edges = np.concatenate(([0], np.flatnonzero(marks) + 1, [windows]))
     ends = edges.tolist()
     digests = b"".join(xxhash.xxh3_128_digest(text[a : b + size - 1]) for a, b in zip(ends, ends[1:]))
     return edges, np.frombuffer(digests, np.uint64).reshape(-1, 2)
@@ -67,7 +87,7 @@ def first_holders(texts: DataFrame, size: int) -> np.ndarray:
     """A filter of all pairs of a chunk and the smallest document that holds it."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, "data"):
             found = [chunks(data, size)[1] for data in batch["data"].to_pylist()]
             docs = np.repeat(batch["doc"].to_numpy(), list(map(len, found)))
             if len(docs):
@@ -166,34 +186,34 @@ def found_earlier(pieces: list[bytes], docs: np.ndarray, size: int) -> list[np.n
     return np.split(earlier, shift[1:])
 
 
-def repeats_of_earlier(texts: DataFrame, size: int, firsts: np.ndarray) -> DataFrame:
-    """Runs of windows outside copied chunks that a document with a smaller id holds too.
+def repeats_of_earlier(texts: DataFrame, size: int) -> DataFrame:
+    """Runs of windows that a document with a smaller id holds too.
 
-    ``texts`` has (row long, doc long, data binary), ``firsts`` the first holder of each
-    chunk. Returns (row, runs array<struct<first int, last int>>), the first and last start
-    of each run.
+    ``texts`` has (row long, doc long, data binary). Returns
+    (row, runs array<struct<first int, last int>>), the first and last start of each run.
     """
     context = texts.sparkSession.sparkContext
-    holders = context.broadcast(firsts)
+    holders = context.broadcast(first_holders(texts, size))
 
-    def uncopied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The stretches of text between copied chunks."""
-        for batch in batches:
+    def parted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's runs of copied chunks, without data, and the stretches between them."""
+        for batch in in_slices(batches, "data"):
             rows = []
             for row, doc, data in zip(*(batch[name].to_pylist() for name in ("row", "doc", "data"))):
                 edges, copied = copied_chunks(data, doc, size, holders.value)
-                rows.extend((row, doc, a, data[a : b + size - 1]) for a, b in edges[runs_of(~copied)].tolist())
+                rows.extend((row, doc, a, b - 1, None) for a, b in edges[runs_of(copied)].tolist())
+                rows.extend((row, doc, a, b - 1, data[a : b + size - 1]) for a, b in edges[runs_of(~copied)].tolist())
             if rows:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), STRETCH.types)), schema=STRETCH)
 
     def anchored(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        best = anchors(byte_hashes(data), -(-size // 2), size)[0]
+        best = smallest_inside(data, size)
         best = np.unique(best[np.append(True, best[1:] != best[:-1])])
         return best, best[:0]
 
-    stretches = texts.mapInArrow(uncopied, "row long, doc long, start int, data binary")
+    stretches = texts.mapInArrow(parted, "row long, doc long, first int, last int, data binary")
     n_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 0
-    repeated = context.broadcast(repeat_filter(stretches.select("data"), anchored, filter_bits(n_bytes // 1024)))
+    repeated = context.broadcast(repeat_filter(stretches.select("data").filter("data is not null"), anchored, filter_bits(n_bytes // 1024)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per run of windows with the same smallest sub-window, if that repeats.
@@ -205,8 +225,11 @@ def repeats_of_earlier(texts: DataFrame, size: int, firsts: np.ndarray) -> DataF
         for batch in batches:
             keys, rows, docs, firsts, lasts, pieces = [], [], [], [], [], []
             smallest: dict[bytes, int] = {}
-            for row, doc, start, data in zip(*(batch[name].to_pylist() for name in STRETCH.names)):
-                best = anchors(byte_hashes(data), -(-size // 2), size)[0]
+            copied = batch.filter(pc.is_null(batch["data"]))
+            if copied.num_rows:
+                yield pa.RecordBatch.from_arrays([copied["row"], *copied.columns], schema=PIECE)
+            for row, doc, start, _, data in zip(*(column.to_pylist() for column in batch.filter(pc.is_valid(batch["data"])).columns)):
+                best = smallest_inside(data, size)
                 edges = np.concatenate(([0], np.flatnonzero(best[1:] != best[:-1]) + 1, [len(best)]))
                 found = np.flatnonzero(known(repeated.value, best[edges[:-1]]))
                 at, ends = edges[found], edges[found + 1]
@@ -289,7 +312,7 @@ def repeats_of_earlier(texts: DataFrame, size: int, firsts: np.ndarray) -> DataF
 def drop_earlier_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 50) -> DataFrame:
     """Remove every byte that lies in a ``size``-byte string found in an earlier document.
 
-    Earlier means a smaller id. Returns doc_id, kept (the remaining bytes), n_bytes,
+    Earlier means a smaller id. ``size`` is eight or more. Returns doc_id, kept (the remaining bytes), n_bytes,
     n_removed and n_spans, the number of gaps that the removal leaves.
 
     Null and empty texts are empty. Rows with the same id don't count as earlier than
@@ -298,23 +321,17 @@ def drop_earlier_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     order = F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1))
     rows = docs.select(F.col(doc_id).alias("doc_id"), order.alias("doc"), row_key(doc_id, text).alias("row"), utf8(text).alias("data"))
-    texts = rows.select("row", "doc", "data")
-    firsts = first_holders(texts, size)
-    holders = docs.sparkSession.sparkContext.broadcast(firsts)
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
-    def cleaned(numbers: pd.Series, texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
+    def cleaned(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
         rows = []
-        for doc, data, found in zip(numbers, texts, runs):
-            edges, copied = copied_chunks(data, doc, size, holders.value)
-            covered = edges[runs_of(copied)].tolist()
-            covered.extend((run["first"], run["last"] + 1) for run in (() if found is None else found))
+        for data, found in zip(texts, runs):
             gone = np.zeros(len(data), bool)
-            for a, b in covered:
-                gone[a : b + size - 1] = True
+            for run in () if found is None else found:
+                gone[run["first"] : run["last"] + size] = True
             kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
             rows.append((kept, len(data), int(gone.sum()), len(runs_of(gone))))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    repeats = repeats_of_earlier(texts, size, firsts)
-    return rows.join(repeats, "row", "left").select("doc_id", cleaned("doc", "data", "runs").alias("_new")).select("doc_id", "_new.*")
+    repeats = repeats_of_earlier(rows.select("row", "doc", "data"), size)
+    return rows.join(repeats, "row", "left").select("doc_id", cleaned("data", "runs").alias("_new")).select("doc_id", "_new.*")
