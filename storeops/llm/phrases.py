@@ -1,13 +1,12 @@
 """Phrases whose words stand together more often than by chance.
 
-Mining goes in two passes (the SON scheme). The first splits the texts into shards and
-finds all phrases that are frequent in a shard, with the support lowered to the shard's
-share of the text. What is frequent overall is frequent in some shard, so nothing is
-lost. The second pass counts these candidates in all texts.
-
-The first pass ships 64-bit hashes. With each it ships the most occurrences that shards
-can have left out, so that few candidates turn out to be rare. Phrases themselves are
-shipped, counted and compared as text.
+Frequent phrases are found by growing length: a phrase can only be frequent if its parts
+are. Words are counted first, then pairs of frequent words, then longer phrases whose pairs
+are all frequent. Each task counts the phrases of its own texts, and the counts of a phrase
+meet in one partition. So a pass ships at most a row for every phrase that stands in the text.
+
+These passes ship 64-bit hashes. A last one counts what they found again, as text, so that
+two phrases with the same hash stay apart.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from storeops.session import checkpoint_dataframe
 BREAKS = byte_class(*b".,;:!?", *range(0x0A, 0x0E))
 GAPS = BREAKS | byte_class(*b" \t")
 SHARD_BYTES = 1 << 24
+ROWS_AT_ONCE = 1 << 16
 
 
 class Shard:
@@ -47,7 +47,7 @@ class Shard:
             self.words.append(found.words)
             self.pieces.append(found.pieces + before)
 
-    def encode(self) -> None:
+    def encoded(self) -> Shard:
         """Number the distinct words and hash each once."""
         coded = pa.concat_arrays(self.words).dictionary_encode()
         self.words, self.pieces = [], [np.concatenate(self.pieces)]
@@ -55,6 +55,7 @@ class Shard:
         self.distinct = coded.dictionary
         seed = xxhash.xxh64_intdigest(self.lang)
         self.hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.distinct.to_pylist()], np.uint64)
+        return self
 
     def keys(self, at: np.ndarray, size: int) -> np.ndarray:
         """64-bit hashes of the phrases of ``size`` words that start at the given places."""
@@ -97,72 +98,68 @@ class Shard:
 
 
 def shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[Shard]:
-    """Gather the texts of a task by language, about ``shard_bytes`` in a shard."""
+    """Gather the texts of a task by language, about ``shard_bytes`` in a shard, and number their words.
+
+    Shards without words are left out.
+    """
     open_shards: dict[str, Shard] = {}
     for batch in in_slices(batches, "data", shard_bytes // 4):
         langs = batch.column("lang").dictionary_encode()
         for code, lang in enumerate(langs.dictionary.to_pylist()):
             shard = open_shards.setdefault(lang, Shard(lang))
             shard.add(batch.column("data").filter(pc.equal(langs.indices, code)))
-            if shard.n_bytes >= shard_bytes:
-                yield open_shards.pop(lang)
-    yield from open_shards.values()
+            if shard.n_bytes >= shard_bytes and shard.pieces:
+                yield open_shards.pop(lang).encoded()
+    for lang in list(open_shards):
+        if open_shards[lang].pieces:
+            yield open_shards.pop(lang).encoded()
 
 
-def candidates(texts: DataFrame, support: int, longest: int, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """Keys of all phrases that may reach ``support``, and the words of each language.
+def parts_of(rows: int) -> Iterator[slice]:
+    """Slices of so many rows that a batch of them stays small."""
+    return (slice(k, k + ROWS_AT_ONCE) for k in range(0, rows, ROWS_AT_ONCE))
 
-    A shard reports what reaches its own share of the support. A phrase that it leaves out
-    occurs there less often than that, which bounds each phrase's count from above.
-    """
-    by_lang = texts.groupBy("lang").agg(F.sum(F.length("data")).alias("n_bytes"))
-    n_bytes = {row["lang"]: row["n_bytes"] for row in by_lang.toLocalIterator()}
 
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches, shard_bytes):
-            if not shard.pieces:
-                continue
-            local = max(1, -(-support * shard.n_bytes // max(1, n_bytes[shard.lang])))
-            shard.encode()
-            parts = [(np.zeros(1, np.int64), np.array([len(shard.codes)]), np.ones(1, bool))]
-            for size, at, counts in shard.mine(longest, lambda at, size, counts: counts >= local):
-                parts.append((shard.keys(at, size).view(np.int64), counts, np.zeros(len(at), bool)))
-            for keys, counts, total in parts:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard.lang]).take(pa.array(np.zeros(len(keys), np.int64))), pa.array(keys), pa.array(counts),
-                     pa.array(np.full(len(keys), local - 1)), pa.array(total)],
-                    ["lang", "key", "n", "left_out", "total"],
-                )
-
-    found = checkpoint_dataframe(texts.mapInArrow(report, "lang string, key long, n long, left_out long, total boolean"))
-    words = found.filter("total").groupBy("lang").agg(F.sum("n").alias("n"), F.sum("left_out").alias("_most_left_out"))
-    most = found.filter("not total").groupBy("lang", "key").agg(F.sum("n").alias("_n"), F.sum("left_out").alias("_reported"))
-    possible = most.join(words, "lang").filter(F.col("_n") + F.col("_most_left_out") - F.col("_reported") >= support)
-    return possible.select("key"), words.select("lang", "n")
-
-
-def frequent(texts: DataFrame, keys: DataFrame, support: int, longest: int, shard_bytes: int) -> DataFrame:
+def frequent_keys(texts: DataFrame, support: int, longest: int, shard_bytes: int) -> np.ndarray:
+    """A filter of the keys of all phrases that occur ``support`` times or more."""
+    found, wanted, filtered = None, None, 0
+    for most in sorted({1, min(2, longest), longest}):
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in shards(batches, shard_bytes):
+                kept = lambda at, size, counts: known(wanted, shard.keys(at, size)) if size <= filtered else np.ones(len(at), bool)
+                for size, at, counts in shard.mine(most, kept):
+                    for part in parts_of(len(at) if size > filtered else 0):
+                        yield pa.RecordBatch.from_arrays([pa.array(shard.keys(at[part], size).view(np.int64)), pa.array(counts[part])], ["key", "n"])
+
+        # A shard has each phrase once, so its rows are not worth combining before they travel.
+        counts = texts.mapInArrow(count, "key long, n long").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
+        keys = checkpoint_dataframe(counts.filter(F.col("n") >= support).select("key"))
+        found = keys if found is None else found.union(keys)
+        wanted, filtered = key_filter(found), most
+    return wanted
+
+
+def frequent(texts: DataFrame, support: int, longest: int, shard_bytes: int) -> DataFrame:
     """Phrases that occur ``support`` times or more: (lang, phrase, size, a).
 
-    A filter of the candidates' keys tells each task what to count. It lets a few others
-    through, in every task alike, so their counts are whole too.
+    A row of size 0 has the number of all words of its language. The filter of frequent keys
+    lets a few other phrases through, in every task alike, so their counts are whole too.
     """
-    wanted = key_filter(keys)
+    wanted = frequent_keys(texts, support, longest, shard_bytes)
+    names = ["lang", "phrase", "size", "n"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_bytes):
-            if not shard.pieces:
-                continue
-            shard.encode()
+            yield pa.RecordBatch.from_arrays([pa.array([shard.lang]), pa.array([""]), pa.array([0], pa.int32()), pa.array([len(shard.codes)])], names)
             for size, at, counts in shard.mine(longest, lambda at, size, counts: known(wanted, shard.keys(at, size))):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard.lang]).take(pa.array(np.zeros(len(at), np.int64))), shard.texts(at, size).cast(pa.string()),
-                     pa.array(np.full(len(at), size, np.int32)), pa.array(counts)],
-                    ["lang", "phrase", "size", "n"],
-                )
+                for part in parts_of(len(at)):
+                    phrases = shard.texts(at[part], size).cast(pa.string())
+                    same = np.zeros(len(phrases), np.int32)
+                    yield pa.RecordBatch.from_arrays([pa.array([shard.lang]).take(pa.array(same)), phrases, pa.array(same + np.int32(size)), pa.array(counts[part])], names)
 
     counted = texts.mapInArrow(count, "lang string, phrase string, size int, n long")
-    return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a")).filter(F.col("a") >= support)
+    return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a")).filter((F.col("a") >= support) | (F.col("size") == 0))
 
 
 def score_cuts(found: DataFrame, words: DataFrame) -> DataFrame:
@@ -215,12 +212,9 @@ def collocations(
     Repeated rows count each time. An empty table gives an empty result.
     """
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), utf8(text).alias("data"))
-    # Small files are read by fewer tasks: the larger a shard, the fewer rare phrases it reports.
-    n_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 0
-    texts = texts.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, n_bytes // shard_bytes))
-    keys, words = candidates(texts, support, longest, shard_bytes)
-    found = checkpoint_dataframe(frequent(texts, keys, support, longest, shard_bytes))
-    scored = checkpoint_dataframe(score_cuts(found, words))
+    found = checkpoint_dataframe(frequent(texts, support, longest, shard_bytes))
+    words = found.filter("size = 0").select("lang", F.col("a").alias("n"))
+    scored = checkpoint_dataframe(score_cuts(found.filter("size > 0"), words))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = whole_phrases(scored).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", F.col("score").cast("long").alias("score"))

@@ -69,6 +69,24 @@ def test_collocations(spark, rows):
     assert phrases.collocations(frame.filter("false")).count() == 0
 
 
+def test_phrases_of_rare_words_are_not_kept(spark, monkeypatch):
+    """However small a shard's share of the text is, it must not report all that it has."""
+    sizes = []
+
+    def measured(frame):
+        frame = frame.localCheckpoint()
+        sizes.append(frame.count())
+        return frame
+
+    monkeypatch.setattr(phrases, "checkpoint_dataframe", measured)
+    # Made-up texts: one frequent phrase among words that occur once.
+    texts = [(k, f"a{k} b{k} new york c{k} d{k}", "en") for k in range(200)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, lang string").coalesce(2)
+    found = phrases.collocations(frame, support=100, shard_bytes=50).collect()
+    assert [(row.phrase, row.a, row.l, row.r, row.n) for row in found] == [("new york", 200, 200, 200, 1200)]
+    assert max(sizes) < 10
+
+
 def audited(rows, min_docs: int, top: int) -> list[tuple]:
     documents, counts = defaultdict(Counter), defaultdict(Counter)
     for _, text, lang, source, *_ in rows:
