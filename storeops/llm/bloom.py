@@ -6,9 +6,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from storeops.llm.texts import in_slices
+from storeops.session import checkpoint_dataframe
+
 SLICE_BYTES = 1 << 16
 BITS_PER_ROW = 512
 
@@ -38,20 +42,33 @@ def fill(filled: np.ndarray, hashes: np.ndarray) -> None:
     np.bitwise_or.at(filled, at >> 3, np.left_shift(1, at & 7).astype(np.uint8))
 
 
-def repeat_filter(texts: DataFrame, hashed: Callable[[bytes], tuple[np.ndarray, np.ndarray]], bits: int) -> np.ndarray:
-    """The filter of hashes that occur two or more times in ``texts`` (data binary).
+def gathered(parts: DataFrame, merge: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], bits: int) -> np.ndarray:
+    """One filter from the slices that many tasks filled.
+
+    ``merge`` joins the parts of whole slices into (slice long, filled binary). It runs in
+    parallel tasks before the driver fetches the result, one partition after the other.
+    """
+    merged = checkpoint_dataframe(parts.repartition("slice").mapInPandas(merge, "slice long, filled binary"))
+    whole = np.zeros(bits // 8, np.uint8)
+    for row in merged.toLocalIterator():
+        whole[row["slice"] : row["slice"] + SLICE_BYTES] = np.frombuffer(row["filled"], np.uint8)
+    return whole
+
+
+def repeat_filter(texts: DataFrame, hashed: Callable[..., tuple[np.ndarray, np.ndarray]], bits: int) -> np.ndarray:
+    """The filter of hashes that occur two or more times in ``texts`` (data binary, without nulls).
 
-    ``hashed`` gives a text's distinct hashes and those that the text repeats by itself.
+    ``hashed`` takes a row's columns and gives its distinct hashes and those that it repeats by itself.
     Each task fills two filters, for hashes seen once and seen twice, and sends only
     their non-empty slices, compressed, since few of their bits are set. Merged, a bit counts as seen twice if one side has it twice
     or both have it once. The result has no false negatives.
     """
 
-    def fill_both(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fill_both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
-        for batch in batches:
-            for data in batch["data"]:
-                hashes, again = hashed(data)
+        for batch in in_slices(batches, "data"):
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                hashes, again = hashed(*row)
                 if len(hashes):
                     fill(twice, np.concatenate((again, hashes[known(once, hashes)])))
                     fill(once, hashes)
@@ -59,7 +76,7 @@ def repeat_filter(texts: DataFrame, hashed: Callable[[bytes], tuple[np.ndarray,
         for k in range(0, len(once), SLICE_BYTES):
             part = once[k : k + SLICE_BYTES]
             if part.any():
-                yield pd.DataFrame({"slice": [k], "once": [squeeze(part)], "twice": [squeeze(twice[k : k + SLICE_BYTES])]})
+                yield pa.RecordBatch.from_pydict({"slice": [k], "once": [squeeze(part)], "twice": [squeeze(twice[k : k + SLICE_BYTES])]})
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -71,39 +88,35 @@ def repeat_filter(texts: DataFrame, hashed: Callable[[bytes], tuple[np.ndarray,
                 merged[k] = once | a, twice | b | (once & a)
         for k, (_, twice) in merged.items():
             if twice.any():
-                yield pd.DataFrame({"slice": [k], "twice": [twice.tobytes()]})
+                yield pd.DataFrame({"slice": [k], "filled": [twice.tobytes()]})
 
-    parts = texts.mapInPandas(fill_both, "slice long, once binary, twice binary")
-    whole = np.zeros(bits // 8, np.uint8)
-    for row in parts.repartition("slice").mapInPandas(merge, "slice long, twice binary").toLocalIterator():
-        whole[row["slice"] : row["slice"] + SLICE_BYTES] = np.frombuffer(row["twice"], np.uint8)
-    return whole
+    return gathered(texts.mapInArrow(fill_both, "slice long, once binary, twice binary"), merge, bits)
 
 
 def key_filter(keys: DataFrame, most: int = 1 << 27) -> np.ndarray:
     """A filter of the 64-bit keys in ``keys`` (key long), of at most ``most`` bits.
 
-    The bits are set in tasks that each hold their own slices; the driver puts the slices
-    together.
+    Each task fills its own filter and sends the non-empty slices, compressed.
     """
     bits = min(most, 1 << max(20, (keys.count() * 16).bit_length()))
 
-    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fill_one(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filled = np.zeros(bits // 8, np.uint8)
         for batch in batches:
-            at = np.unique(probes(batch["key"].to_numpy().view(np.uint64), bits))
-            yield pd.DataFrame({"slice": at // (8 * SLICE_BYTES), "at": at % (8 * SLICE_BYTES)})
+            fill(filled, batch["key"].to_numpy().view(np.uint64))
+        squeeze = zstandard.ZstdCompressor().compress
+        for k in range(0, len(filled), SLICE_BYTES):
+            part = filled[k : k + SLICE_BYTES]
+            if part.any():
+                yield pd.DataFrame({"slice": [k], "part": [squeeze(part)]})
 
-    def filled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts: dict[int, np.ndarray] = {}
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        merged: dict[int, np.ndarray] = {}
+        expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for k, at in batch.groupby("slice")["at"]:
-                parts.setdefault(k, np.zeros(8 * SLICE_BYTES, bool))[at.to_numpy()] = True
-        for k, part in parts.items():
-            yield pd.DataFrame({"slice": [k], "part": [np.packbits(part, bitorder="little").tobytes()]})
+            for k, part in zip(batch["slice"], batch["part"]):
+                merged[k] = merged.get(k, np.uint8(0)) | np.frombuffer(expand(part), np.uint8)
+        for k, part in merged.items():
+            yield pd.DataFrame({"slice": [k], "filled": [part.tobytes()]})
 
-    whole = np.zeros(bits // 8, np.uint8)
-    slices = keys.mapInPandas(places, "slice long, at long").repartition("slice").mapInPandas(filled, "slice long, part binary")
-    for row in slices.toLocalIterator():
-        start = row["slice"] * SLICE_BYTES
-        whole[start : start + SLICE_BYTES] = np.frombuffer(row["part"], np.uint8)[: len(whole) - start]
-    return whole
+    return gathered(keys.mapInPandas(fill_one, "slice long, part binary"), merge, bits)

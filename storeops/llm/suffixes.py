@@ -7,10 +7,9 @@ whole is removed without sorting, and each different chunk stays in one document
 Of what is left, only windows that can repeat are sorted: those whose sub-window with
 the smallest hash occurs again somewhere. Each run of such windows travels as one piece
 of text to the partition of that sub-window, where all its other occurrences arrive too.
-There the difference-cover algorithm ranks the suffixes of the pieces: it sorts the
-triples at two of every three positions, recurses on their names, and merges the
-remaining suffixes. Equal strings are then neighbours, and comparing adjacent prefixes
-finds them.
+There prefix doubling ranks the suffixes of the pieces: it sorts them by their first eight
+bytes, and then again and again by the ranks of two neighbouring parts, until the ranks
+cover a whole window. Equal strings then share a rank.
 """
 
 from __future__ import annotations
@@ -113,77 +112,42 @@ def runs_of(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate(([False], flags, [False])))).reshape(-1, 2)
 
 
-def dense(values: np.ndarray) -> np.ndarray:
-    """The values' places, from 0, among the different ones. None is negative."""
-    top = int(values.max()) + 1
-    if top > 4 * len(values):
-        return np.unique(values, return_inverse=True)[1]
-    present = np.zeros(top, bool)
-    present[values] = True
-    return (np.cumsum(present) - 1)[values]
+def places(values: np.ndarray) -> np.ndarray:
+    """The values' places, from 0, among the different ones."""
+    order = np.argsort(values)
+    ordered = values[order]
+    found = np.zeros(len(values), np.int64)
+    found[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return found
 
 
-def names(*symbols: np.ndarray) -> np.ndarray:
-    """Ranks, from 1, of the tuples that the arrays form."""
-    packed = dense(symbols[-1])
-    for more in reversed(symbols[:-1]):
-        packed = dense(more * (packed.max() + 1) + packed)
-    return packed + 1
+def suffix_ranks(text: bytes, depth: int) -> np.ndarray:
+    """The order of the suffixes of ``text`` by their first ``depth`` bytes, eight or more.
 
-
-def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
-    """Number of suffixes that precede each suffix of ``text``, by ``depth`` symbols or more.
-
-    ``text`` has positive symbols below 2**31.
+    Suffixes that are equal so far share a rank. Shorter ones than ``depth`` have no meaningful rank.
     """
-    n = len(text)
-    padded = np.concatenate((text, np.zeros(3, np.int64)))
-    zero, one, two = (np.arange(k, n, 3) for k in range(3))
-    sample = np.concatenate((one, two))
-    if not len(sample):
-        return np.zeros(n, np.int64)
-    named = names(padded[sample], padded[sample + 1], padded[sample + 2])
-    if depth > 3 and named.max() < len(sample):
-        deeper = suffix_ranks(np.concatenate((named[: len(one)] + 1, [1], named[len(one) :] + 1)), -(-depth // 3))
-        named = np.delete(deeper, len(one)) + 1
-    rank = np.zeros(n + 3, np.int64)
-    rank[sample] = named
-    # A suffix between two sampled ones is compared by one or two symbols and a rank.
-    next_rank = lambda at: padded[at] << 32 | rank[at + 1]
-    pairs = names(padded[:n], padded[1 : n + 1])
-    after_pair = lambda at: pairs[at] << 32 | rank[at + 2]
-    before = lambda key, at, others: np.searchsorted(np.sort(key(others)), key(at))
-    # Looking suffixes up in their own order keeps the search in the processor's cache.
-    zero, one, two = zero[np.argsort(next_rank(zero))], one[np.argsort(rank[one])], two[np.argsort(rank[two])]
-    sizes = np.bincount(named)
-    smaller = np.cumsum(sizes) - sizes
-    result = np.empty(n, np.int64)
-    result[zero] = before(next_rank, zero, zero) + before(next_rank, zero, one) + before(after_pair, zero, two)
-    result[one] = smaller[rank[one]] + before(next_rank, one, zero)
-    result[two] = smaller[rank[two]] + before(after_pair, two, zero)
-    return result
+    ranks, length = places(np.ndarray(len(text), ">u8", text + bytes(8), strides=(1,)).astype(np.uint64)), 8
+    while length < depth:
+        # The last step may overlap more, so that it ends at the depth asked for.
+        shift = min(length, depth - length)
+        pairs = ranks << 32
+        pairs[:-shift] |= ranks[shift:]
+        ranks, length = places(pairs), length + shift
+    return ranks
 
 
 def found_earlier(pieces: list[bytes], docs: np.ndarray, size: int) -> list[np.ndarray]:
     """For each piece, which of its ``size``-byte windows a piece of a smaller document has."""
-    text = np.frombuffer(b"".join(pieces), np.uint8)
     lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
     counts = lengths - size + 1
     firsts = np.cumsum(lengths) - lengths
     shift = np.cumsum(counts) - counts
     starts = np.arange(counts.sum()) + np.repeat(firsts - shift, counts)
     owner = np.repeat(docs, counts)
-    order = np.argsort(suffix_ranks(dense(text) + 1, size)[starts])
-    prefixes = np.lib.stride_tricks.sliding_window_view(text, size)
-    at = starts[order]
-    differs = np.concatenate(
-        ([True], *((prefixes[at[k + 1 : k + 65537]] != prefixes[at[k : k + 65536][: len(at) - k - 1]]).any(axis=1) for k in range(0, len(at) - 1, 65536)))
-    )
-    groups = np.flatnonzero(differs)
-    least = np.repeat(np.minimum.reduceat(owner[order], groups), np.diff(np.append(groups, len(at))))
-    earlier = np.empty(len(at), bool)
-    earlier[order] = least < owner[order]
-    return np.split(earlier, shift[1:])
+    ranks = suffix_ranks(b"".join(pieces), size)[starts]
+    least = np.full(ranks.max() + 1, docs.max())
+    np.minimum.at(least, ranks, owner)
+    return np.split(least[ranks] < owner, shift[1:])
 
 
 def repeats_of_earlier(texts: DataFrame, size: int) -> DataFrame:
@@ -206,14 +170,15 @@ def repeats_of_earlier(texts: DataFrame, size: int) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), STRETCH.types)), schema=STRETCH)
 
-    def anchored(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        best = smallest_inside(data, size)
-        best = np.unique(best[np.append(True, best[1:] != best[:-1])])
+    def anchored(doc: int, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The smallest sub-windows of a text outside its copied chunks. Those that only it repeats don't matter."""
+        edges, copied = copied_chunks(data, doc, size, holders.value)
+        best = [smallest_inside(data[a : b + size - 1], size) for a, b in edges[runs_of(~copied)].tolist()]
+        best = np.unique(np.concatenate([x[np.append(True, x[1:] != x[:-1])] for x in best])) if best else np.zeros(0, np.uint64)
         return best, best[:0]
 
-    stretches = texts.mapInArrow(parted, "row long, doc long, first int, last int, data binary")
     n_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 0
-    repeated = context.broadcast(repeat_filter(stretches.select("data").filter("data is not null"), anchored, filter_bits(n_bytes // 1024)))
+    repeated = context.broadcast(repeat_filter(texts.select("doc", "data"), anchored, filter_bits(n_bytes // 1024)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per run of windows with the same smallest sub-window, if that repeats.
@@ -222,7 +187,7 @@ def repeats_of_earlier(texts: DataFrame, size: int) -> DataFrame:
         the comparison. The others are sure to be copies. They travel without their text,
         by row, so that a passage of many documents does not gather in one task.
         """
-        for batch in batches:
+        for batch in parted(batches):
             keys, rows, docs, firsts, lasts, pieces = [], [], [], [], [], []
             smallest: dict[bytes, int] = {}
             copied = batch.filter(pc.is_null(batch["data"]))
@@ -300,7 +265,7 @@ def repeats_of_earlier(texts: DataFrame, size: int) -> DataFrame:
             yield compare(pd.concat(held_rows, ignore_index=True))
 
     return (
-        stretches.mapInArrow(cut, "anchor long, row long, doc long, first int, last int, piece binary")
+        texts.mapInArrow(cut, "anchor long, row long, doc long, first int, last int, piece binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "piece", "doc")
         .mapInArrow(ranked, "row long, first int, last int")

@@ -13,13 +13,15 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from storeops.llm import bpe, licenses, lines, packing, quality, simhash, substrings, suffixes, topk, wrappers
+from storeops.llm import bloom, bpe, licenses, lines, packing, quality, simhash, substrings, suffixes, topk, wrappers
 from storeops.operators.sequences import linked_groups
 
 SCHEMA = "doc_id long, text string, source string, n_chars int, row string, lines int, words int, quality int, kept int"
@@ -207,6 +209,33 @@ def test_windows_with_half_a_hash_in_common_are_not_equal():
     assert found == [11, 12, 14, 15, 16]
 
 
+def test_filter_slices_are_merged_in_one_stage(spark):
+    def merge(batches):
+        stage = TaskContext.get().stageId() % 255 + 1
+        for batch in batches:
+            for k in batch["slice"]:
+                yield pd.DataFrame({"slice": [k], "filled": [bytes([stage]) * bloom.SLICE_BYTES]})
+
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        slices = spark.range(8).select((F.col("id") * bloom.SLICE_BYTES).alias("slice"))
+        assert len(set(bloom.gathered(slices, merge, 64 * bloom.SLICE_BYTES).tolist())) == 1
+    finally:
+        spark.conf.set(coalesce, before)
+
+
+def test_filters_know_their_keys(spark):
+    keys = np.random.default_rng(3).integers(-(2**63), 2**63 - 1, 3000)
+    hashes = keys.view(np.uint64)
+    kept = bloom.key_filter(spark.createDataFrame([(int(k),) for k in keys[:2000]], "key long").repartition(3))
+    assert bloom.known(kept, hashes[:2000]).all() and not bloom.known(kept, hashes[2000:]).any()
+    texts = spark.createDataFrame([(bytearray(keys[a:b].tobytes()),) for a, b in ((0, 1000), (500, 1500), (1500, 3000))], "data binary").repartition(3)
+    twice = bloom.repeat_filter(texts, lambda data: (np.frombuffer(data, np.uint64), np.zeros(0, np.uint64)), 1 << 22)
+    assert bloom.known(twice, hashes[500:1000]).all() and not bloom.known(twice, hashes[1000:]).any()
+
+
 def test_strings_of_earlier_documents(spark, docs, texts):
     assert_earlier_strings_go(docs, texts)
     # Made-up near copies of one long text, in no order, and parts of it in other texts.
