@@ -21,6 +21,7 @@ from storeops.llm.texts import byte_class, in_slices, split_words, utf8
 from storeops.session import checkpoint_dataframe
 
 GAPS = byte_class(*(c for c in range(128) if not chr(c).isalpha()))
+STEP_BYTES = 1 << 22
 BLOCK = 128
 TERMS_PER_TASK = 4096
 PART_SCALE = 1_000_000_000
@@ -43,20 +44,27 @@ def count_terms(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "data", 1 << 25):
-            found = split_words(batch.column("data"), GAPS)
-            coded = found.words.dictionary_encode()
-            if not len(coded):
+            # Small steps keep the memory low: only the words and how many each text has outlive a step.
+            parts = [split_words(part.column("data"), GAPS)[:2] for part in in_slices([batch], "data", STEP_BYTES)]
+            coded = pa.chunked_array([words for words, _ in parts]).dictionary_encode().chunks
+            sizes = [np.diff(stops) for _, stops in parts]
+            del parts
+            dictionary = coded[0].dictionary
+            if not len(dictionary):
                 continue
-            digests = np.array([digest(word) for word in coded.dictionary.to_pylist()], np.uint64)
-            codes = coded.indices.to_numpy().astype(np.int64)
+            digests = np.array([digest(word) for word in dictionary.to_pylist()], np.uint64)
             groups = pa.Table.from_batches([batch.select(group)]).group_by(group).aggregate([])
             numbers = {tuple(row.values()): k for k, row in enumerate(groups.to_pylist())}
             of_text = np.array([numbers[row] for row in zip(*(batch.column(c).to_pylist() for c in group))])
-            text = np.repeat(np.arange(batch.num_rows), np.diff(found.stops))
-            if wanted is not None:
-                ok = known(wanted, digests)[codes]
-                codes, text = codes[ok], text[ok]
-            pairs, per_text = np.unique(text * len(digests) + codes, return_counts=True)
+            ok = None if wanted is None else known(wanted, digests)
+            counted, before = [], 0
+            for part, size in zip(coded, sizes):
+                codes, text = part.indices.to_numpy(), np.repeat(np.arange(before, before + len(size)), size)
+                before += len(size)
+                if ok is not None:
+                    codes, text = codes[ok[codes]], text[ok[codes]]
+                counted.append(np.unique(text * len(digests) + codes, return_counts=True))
+            pairs, per_text = map(np.concatenate, zip(*counted))
             in_group = of_text[pairs // len(digests)] * len(digests) + pairs % len(digests)
             keys, place, df = np.unique(in_group, return_inverse=True, return_counts=True)
             n = np.bincount(place, per_text, len(keys)).astype(np.int64)
@@ -68,7 +76,7 @@ def count_terms(
                 shown = np.full(len(keys), named == "every")
                 langs = rows.column("lang").combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
                 shown[np.unique(langs * len(digests) + code, return_index=True)[1]] = True
-                columns.append(coded.dictionary.take(pa.array(code, mask=~shown)).cast(pa.string()))
+                columns.append(dictionary.take(pa.array(code, mask=~shown)).cast(pa.string()))
                 names.append("term")
             yield pa.RecordBatch.from_arrays(columns, names)
 

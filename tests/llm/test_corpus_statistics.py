@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -163,3 +164,22 @@ def test_classifier_on_held_out_rows(spark):
             assert row["doc_id"] == 600 or row["predicted"] == (row["doc_id"] % 3 != 0)
     assert {row["score"] for row in classifier.classify(docs, labels.filter("false")).collect()} == {0.5}
     assert classifier.classify(docs.filter("false"), labels).count() == 0
+
+
+def test_term_counts_take_little_memory():
+    class InThisProcess:
+        def mapInArrow(self, count, schema):
+            return count
+
+    # Made-up texts that fill several steps.
+    text = b" ".join([b"some", b"made", b"up", b"words"] * 13000)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 64, "data": [text] * 64})
+    count = divergence.count_terms(InThisProcess(), ["lang"], divergence.term_digest)
+    tracemalloc.start()
+    try:
+        found = [row for part in count(iter([batch])) for row in part.to_pylist()]
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sorted((row["n"], row["df"]) for row in found) == [(13000 * 64, 64)] * 4
+    assert most < 5 * len(text) * 64
