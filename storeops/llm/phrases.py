@@ -5,8 +5,9 @@ are. Words are counted first, then pairs of frequent words, then longer phrases
 are all frequent. Each task counts the phrases of its own texts, and the counts of a phrase
 meet in one partition. So a pass ships at most a row for every phrase that stands in the text.
 
-These passes ship 64-bit hashes. A last one counts what they found again, as text, so that
-two phrases with the same hash stay apart.
+These passes ship hashes, of 80 bits so that no two phrases are likely to share one. A last
+pass looks up the words of the frequent phrases. Each text has a mark, and a phrase is sent
+only from texts with the smallest mark that it occurs under, so about once in all.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ BREAKS = byte_class(*b".,;:!?", *range(0x0A, 0x0E))
 GAPS = BREAKS | byte_class(*b" \t")
 SHARD_BYTES = 1 << 24
 ROWS_AT_ONCE = 1 << 16
+MARKS = 1 << 16
+SPREAD = (1 << 32) + 1  # puts a mark into both halves of a key
 
 
 class Shard:
@@ -38,6 +41,7 @@ class Shard:
         self.lang, self.n_bytes = lang, 0
         self.words: list[pa.Array] = []
         self.pieces: list[np.ndarray] = []
+        self.marks: list[np.ndarray] = []
 
     def add(self, texts: pa.Array) -> None:
         found = split_words(texts, GAPS, BREAKS)
@@ -46,25 +50,40 @@ class Shard:
         if len(found.words):
             self.words.append(found.words)
             self.pieces.append(found.pieces + before)
+            marks = np.array([xxhash.xxh64_intdigest(text) % MARKS for text in texts.to_pylist()], np.uint16)
+            self.marks.append(np.repeat(marks, np.diff(found.stops)))
 
     def encoded(self) -> Shard:
-        """Number the distinct words and hash each once."""
+        """Number the distinct words and hash each once.
+
+        Texts are put in the order of their marks, so a phrase first stands under its smallest.
+        """
         coded = pa.concat_arrays(self.words).dictionary_encode()
-        self.words, self.pieces = [], [np.concatenate(self.pieces)]
-        self.codes = coded.indices.to_numpy().astype(np.int64)
+        marks = np.concatenate(self.marks)
+        order = np.argsort(marks, kind="stable")
+        self.words, self.marks, self.pieces = [], [marks[order]], [np.concatenate(self.pieces)[order]]
+        self.codes = coded.indices.to_numpy()[order].astype(np.int64)
         self.distinct = coded.dictionary
         seed = xxhash.xxh64_intdigest(self.lang)
-        self.hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.distinct.to_pylist()], np.uint64)
+        digests = b"".join(xxhash.xxh3_128_digest(w, seed) for w in self.distinct.to_pylist())
+        self.hashes = np.frombuffer(digests, np.uint64).reshape(-1, 2).T.copy()
         return self
 
-    def keys(self, at: np.ndarray, size: int) -> np.ndarray:
-        """64-bit hashes of the phrases of ``size`` words that start at the given places."""
+    def keys(self, at: np.ndarray, size: int, half: int = 0) -> np.ndarray:
+        """64-bit hashes of the phrases of ``size`` words that start at the given places.
+
+        The second ``half`` of the words' hashes gives other, independent ones.
+        """
         key = np.full(len(at), size, np.uint64)
         for k in range(size):
-            key = (key ^ self.hashes[self.codes[at + k]]) * np.uint64(0x9E3779B97F4A7C15)
+            key = (key ^ self.hashes[half][self.codes[at + k]]) * np.uint64(0x9E3779B97F4A7C15)
             key ^= key >> np.uint64(32)
         return key
 
+    def tails(self, at: np.ndarray, size: int) -> np.ndarray:
+        """16 more bits of each phrase's hash."""
+        return (self.keys(at, size, 1) >> np.uint64(48)).astype(np.int64)
+
     def texts(self, at: np.ndarray, size: int) -> pa.Array:
         words = [self.distinct.take(pa.array(self.codes[at + k])) for k in range(size)]
         return pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.binary())) if size > 1 else words[0]
@@ -120,8 +139,11 @@ def parts_of(rows: int) -> Iterator[slice]:
     return (slice(k, k + ROWS_AT_ONCE) for k in range(0, rows, ROWS_AT_ONCE))
 
 
-def frequent_keys(texts: DataFrame, support: int, longest: int, shard_bytes: int) -> np.ndarray:
-    """A filter of the keys of all phrases that occur ``support`` times or more."""
+def frequent_keys(texts: DataFrame, support: int, longest: int, shard_bytes: int) -> tuple[DataFrame, np.ndarray]:
+    """All phrases that occur ``support`` times or more, as (key, tail, a, mark), and a filter of their keys.
+
+    ``key`` and ``tail`` are the phrase's hash, ``mark`` is the smallest of the texts that it occurs in.
+    """
     found, wanted, filtered = None, None, 0
     for most in sorted({1, min(2, longest), longest}):
 
@@ -130,36 +152,46 @@ def frequent_keys(texts: DataFrame, support: int, longest: int, shard_bytes: int
                 kept = lambda at, size, counts: known(wanted, shard.keys(at, size)) if size <= filtered else np.ones(len(at), bool)
                 for size, at, counts in shard.mine(most, kept):
                     for part in parts_of(len(at) if size > filtered else 0):
-                        yield pa.RecordBatch.from_arrays([pa.array(shard.keys(at[part], size).view(np.int64)), pa.array(counts[part])], ["key", "n"])
+                        # One number for count, tail and mark takes less room in a shuffle than three.
+                        seen = counts[part] << 32 | shard.tails(at[part], size) << 16 | shard.marks[0][at[part]]
+                        yield pa.RecordBatch.from_arrays([pa.array(shard.keys(at[part], size).view(np.int64)), pa.array(seen)], ["key", "seen"])
 
         # A shard has each phrase once, so its rows are not worth combining before they travel.
-        counts = texts.mapInArrow(count, "key long, n long").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
-        keys = checkpoint_dataframe(counts.filter(F.col("n") >= support).select("key"))
-        found = keys if found is None else found.union(keys)
-        wanted, filtered = key_filter(found), most
-    return wanted
+        rows = texts.mapInArrow(count, "key long, seen long").repartition("key")
+        rows = rows.selectExpr("key", "shiftright(seen, 16) & 65535 AS tail", "shiftright(seen, 32) AS n", "seen & 65535 AS mark")
+        counts = rows.groupBy("key", "tail").agg(F.sum("n").alias("a"), F.min("mark").alias("mark"))
+        often = checkpoint_dataframe(counts.filter(F.col("a") >= support))
+        found = often if found is None else found.union(often)
+        wanted, filtered = key_filter(found.select("key")), most
+    return found, wanted
 
 
 def frequent(texts: DataFrame, support: int, longest: int, shard_bytes: int) -> DataFrame:
     """Phrases that occur ``support`` times or more: (lang, phrase, size, a).
 
-    A row of size 0 has the number of all words of its language. The filter of frequent keys
-    lets a few other phrases through, in every task alike, so their counts are whole too.
+    A row of size 0 has the number of all words of its language. The filters let a few other
+    phrases through, which the join with the frequent ones drops.
     """
-    wanted = frequent_keys(texts, support, longest, shard_bytes)
-    names = ["lang", "phrase", "size", "n"]
+    found, wanted = frequent_keys(texts, support, longest, shard_bytes)
+    places = key_filter(found.select(F.col("key").bitwiseXOR(F.col("mark") * SPREAD).alias("key")))
+    names = ["lang", "phrase", "size", "key", "tail", "n"]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_bytes):
-            yield pa.RecordBatch.from_arrays([pa.array([shard.lang]), pa.array([""]), pa.array([0], pa.int32()), pa.array([len(shard.codes)])], names)
+            nothing = pa.array([None], pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array([shard.lang]), pa.array([""]), pa.array([0], pa.int32()), nothing, nothing, pa.array([len(shard.codes)])], names)
             for size, at, counts in shard.mine(longest, lambda at, size, counts: known(wanted, shard.keys(at, size))):
+                here = known(places, shard.keys(at, size) ^ shard.marks[0][at] * np.uint64(SPREAD))
+                at, counts = at[here], counts[here]
                 for part in parts_of(len(at)):
                     phrases = shard.texts(at[part], size).cast(pa.string())
                     same = np.zeros(len(phrases), np.int32)
-                    yield pa.RecordBatch.from_arrays([pa.array([shard.lang]).take(pa.array(same)), phrases, pa.array(same + np.int32(size)), pa.array(counts[part])], names)
+                    key, tail = pa.array(shard.keys(at[part], size).view(np.int64)), pa.array(shard.tails(at[part], size))
+                    yield pa.RecordBatch.from_arrays([pa.array([shard.lang]).take(pa.array(same)), phrases, pa.array(same + np.int32(size)), key, tail, pa.array(counts[part])], names)
 
-    counted = texts.mapInArrow(count, "lang string, phrase string, size int, n long")
-    return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a")).filter((F.col("a") >= support) | (F.col("size") == 0))
+    spelt = texts.mapInArrow(spell, "lang string, phrase string, size int, key long, tail long, n long")
+    once = spelt.groupBy("lang", "phrase", "size", "key", "tail").agg(F.sum("n").alias("n")).join(found, ["key", "tail"], "left")
+    return once.select("lang", "phrase", "size", F.when(F.col("size") == 0, F.col("n")).otherwise(F.col("a")).alias("a")).filter("a IS NOT NULL")
 
 
 def score_cuts(found: DataFrame, words: DataFrame) -> DataFrame:

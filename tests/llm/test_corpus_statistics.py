@@ -88,6 +88,26 @@ def test_phrases_of_rare_words_are_not_kept(spark, monkeypatch):
     assert max(sizes) < 10
 
 
+def test_phrases_are_spelt_about_once(spark, monkeypatch):
+    """The texts of frequent phrases must not be sent again from every part of the table."""
+    # Made-up texts: the same frequent phrase among words that occur once.
+    texts = [(k, f"a{k} b{k} new york c{k}", "en") for k in range(300)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, lang string").coalesce(2)
+    spelt = []
+
+    def measured(self, *args, **options):
+        rows = whole(self, *args, **options).localCheckpoint()
+        if "phrase" in rows.columns:
+            spelt.append(rows.filter("size > 0").count())
+        return rows
+
+    whole = type(frame).mapInArrow
+    monkeypatch.setattr(type(frame), "mapInArrow", measured)
+    found = phrases.collocations(frame, support=100, shard_bytes=50).collect()
+    assert [(row.phrase, row.a, row.l, row.r, row.n) for row in found] == [("new york", 300, 300, 300, 1500)]
+    assert len(spelt) == 1 and 3 <= spelt[0] < 10
+
+
 def audited(rows, min_docs: int, top: int) -> list[tuple]:
     documents, counts = defaultdict(Counter), defaultdict(Counter)
     for _, text, lang, source, *_ in rows:
