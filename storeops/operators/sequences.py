alert_accuracy: shuffle each ticket export once and only the columns in use

Symptom: alert_accuracy wrote 402 MB to shuffles and read 544 MB back for 0.08 GB of tables.
Evidence: Ticket exports were shuffled once to drop copies and again to be ordered, the latest tickets carried customer names and other unread columns inside a struct, and all queue changes were grouped by instant in two separate shuffles.
Fix: Order the exports directly, since copies only make empty periods; name the columns that the latest tickets keep; leave the grouping by instant to the running total that follows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1221 -> 896 s, shuffle 4.09 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.81 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 576 -> 373 MB; at 6 GB of input CPU 4836 -> 3464 s, shuffle 24.40 -> 13.31 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 4.89 GB, longest task 61 -> 54 s, peak JVM execution memory of a task 915 -> 671 MB; with hot keys, at 1 GB of input CPU 1214 -> 747 s, shuffle 4.00 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.81 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 576 -> 373 MB.

@@ -75,9 +75,8 @@ def overlapping_periods(periods: DataFrame, moments: DataFrame, keys: list[str])
     own = [c for c in moments.columns if c not in (*keys, "at")]
     event = lambda at, change: F.struct(F.col(at).alias("at"), F.lit(change).alias("_change"))
     changes = periods.select(*keys, F.inline(F.array(event("begins", 1), event("ends", -1)))).filter("at is not null")
-    net = changes.groupBy(*keys, "at").agg(F.sum("_change").alias("_change"))
     asked = moments.withColumns({"_change": F.lit(0).cast("long"), "_asks": F.lit(True)})
-    timeline = asked.unionByName(net, allowMissingColumns=True)
+    timeline = asked.unionByName(changes, allowMissingColumns=True)
     # Changes at the very moment count, so they come first.
     order = [F.col("at"), F.col("_asks").asc_nulls_first()]
     counted = running_total(timeline, keys, order, floor_to_hour(F.col("at")), "_change", "periods")

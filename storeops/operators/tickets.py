@@ -12,6 +12,7 @@ per map task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,21 +33,29 @@ from storeops.schemas import (
 MICROS_PER_MINUTE = 60_000_000
 
 
-def latest_snapshots(snapshots: DataFrame, key: str = "ticket_id", order: str = "exported_at") -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order``; ties are copies."""
-    cols = [c for c in snapshots.columns]
+def latest_snapshots(
+    snapshots: DataFrame, key: str = "ticket_id", order: str = "exported_at", columns: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per ``key``: the row with the greatest ``order``; ties are copies.
+
+    Only ``columns`` (all by default) are kept and shuffled. The optimizer cannot leave out
+    those that a job never reads, since they travel in one struct.
+    """
+    cols = columns or snapshots.columns
     agg = snapshots.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_s"))
     return agg.select(*(F.col("_s." + c).alias(c) for c in cols))
 
 
-def current_tickets(tickets: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Each ticket's latest exported state at ``as_of`` (no cutoff when None).
+def current_tickets(
+    tickets: DataFrame, as_of: dt.datetime | None = None, columns: Sequence[str] = TICKET_COLUMNS
+) -> DataFrame:
+    """The ``columns`` of each ticket's latest exported state at ``as_of`` (no cutoff when None).
 
     The cutoff is a literal range on ``exported_at`` and is pushed to the scan.
     """
     if as_of is not None:
         tickets = tickets.filter(F.col("exported_at") <= ts_lit(as_of))
-    return latest_snapshots(tickets.select(*TICKET_COLUMNS))
+    return latest_snapshots(tickets, columns=columns)
 
 
 def _in_window(ts: Column, start: dt.datetime, end: dt.datetime) -> Column:
@@ -300,12 +309,17 @@ def repeat_contacts(current: DataFrame, days: int = 7, offset_hours: int = -3) -
 
 
 def shown_waits(snapshots: DataFrame) -> DataFrame:
-    """Periods in which a ticket's newest export called it waiting, per store."""
-    in_order = Window.partitionBy("ticket_id").orderBy("exported_at")
-    exports = snapshots.select("ticket_id", "store_id", "status", "exported_at").distinct()
-    periods = exports.withColumn("ends", F.lead("exported_at").over(in_order))
-    waiting = periods.filter((F.col("status") == WAITING) & F.col("store_id").isNotNull())
-    return waiting.select("store_id", F.col("exported_at").alias("begins"), "ends")
+    """Periods in which a ticket's newest export called it waiting, per store.
+
+    Copies of an export need no grouping of their own: all but the last make an empty
+    period, and those are left out.
+    """
+    in_order = Window.partitionBy("ticket_id").orderBy("begins")
+    waiting_at = F.when(F.col("status") == WAITING, F.col("store_id")).alias("store_id")
+    exports = snapshots.select("ticket_id", waiting_at, F.col("exported_at").alias("begins"))
+    periods = exports.withColumn("ends", F.lead("begins").over(in_order))
+    waiting = periods.filter(F.col("store_id").isNotNull() & ~F.col("begins").eqNullSafe(F.col("ends")))
+    return waiting.select("store_id", "begins", "ends")
 
 
 def real_waits(current: DataFrame) -> DataFrame:

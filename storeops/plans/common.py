@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storeops.functions.clock import RunClock
 from storeops.operators.tickets import current_tickets
+from storeops.schemas import TICKET_COLUMNS
 from storeops.sources.tables import Tables
 from storeops.streaming.jobs import read_tickets_at
 
@@ -31,12 +34,14 @@ def tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
-def tickets_at(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Each ticket's latest state exported up to ``as_of`` (no cutoff when None).
+def tickets_at(
+    spark: SparkSession, tables_dir: str, as_of=None, columns: Sequence[str] = TICKET_COLUMNS
+) -> DataFrame:
+    """The ``columns`` of each ticket's latest state exported up to ``as_of`` (no cutoff when None).
 
     Comes from the stored ticket history if the session names one, else from the export.
     """
     history = spark.conf.get(HISTORY_CONF, None)
     if history:
-        return read_tickets_at(spark, history, as_of)
-    return current_tickets(tables(spark, tables_dir).tickets, as_of)
+        return read_tickets_at(spark, history, as_of).select(*columns)
+    return current_tickets(tables(spark, tables_dir).tickets, as_of, columns)

@@ -207,8 +207,9 @@ def alert_accuracy(spark: SparkSession, tables_dir: str, offset: int = LOGIN_OFF
         .select("delivery_id", "employee_id", "sent_at", F.coalesce("_managed", -F.col("_last._store")).alias("store_id"))
     )
     placed = checkpoint_dataframe(placed)
+    tickets = tickets_at(spark, tables_dir, columns=["store_id", "created_at", "started_at"])
     counted = overlapping_periods(
-        shown_waits(t.tickets).withColumn("queue", F.lit("shown")).unionByName(real_waits(tickets_at(spark, tables_dir)).withColumn("queue", F.lit("real"))),
+        shown_waits(t.tickets).withColumn("queue", F.lit("shown")).unionByName(real_waits(tickets).withColumn("queue", F.lit("real"))),
         placed.filter("store_id is not null").select("delivery_id", "store_id", F.col("sent_at").alias("at"), F.explode(F.array(F.lit("shown"), F.lit("real"))).alias("queue")),
         ["store_id", "queue"],
     )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
-from storeops.operators.tickets import ticket_abandonment
+from storeops.operators.sequences import overlapping_periods
+from storeops.operators.tickets import current_tickets, real_waits, shown_waits, ticket_abandonment
 from storeops.schemas import TABLES
 
 T0 = dt.datetime(2024, 1, 10, 15, 0)
@@ -44,3 +46,53 @@ def test_abandonment_uses_the_whole_history(spark):
     s8 = got[8]
     assert (s8["local_day"], s8["created"], s8["abandoned"]) == (dt.date(2024, 1, 10), 1, 1)
     assert s8["max_minutes_to_cancel"] == 15.0
+
+
+def test_shown_waits_order_the_exports_with_one_shuffle(spark):
+    waits = ("NAO_INICIADO", "a", at(0), None, None)
+    rows = [
+        # Repeated exports: one period, until the next different instant.
+        ("t1", 7, *waits, at(10)),
+        ("t1", 7, *waits, at(10)),
+        ("t1", 7, "INICIADO", "a", at(0), at(15), None, at(20)),
+        ("t1", 7, "INICIADO", "a", at(0), at(15), None, at(20)),
+        # An export without a store or status still ends the period before it.
+        ("t2", 7, *waits, at(5)),
+        ("t2", None, *waits, at(6)),
+        ("t3", 8, *waits, at(5)),
+        ("t3", 8, None, "a", at(0), None, None, at(7)),
+        # Repeated last exports: open.
+        ("t4", 8, *waits, at(9)),
+        ("t4", 8, *waits, at(9)),
+    ]
+    waits = shown_waits(spark.createDataFrame(rows, TABLES["tickets"]))
+    assert waits._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert Counter(map(tuple, waits.collect())) == Counter(
+        [(7, at(10), at(20)), (7, at(5), at(6)), (8, at(5), at(7)), (8, at(9), None)]
+    )
+
+
+def test_current_tickets_shuffle_only_the_columns_asked_for(spark):
+    rows = [
+        ("t1", 7, "NAO_INICIADO", "a", at(0), None, None, at(10)),
+        ("t1", None, "INICIADO", "a", at(0), at(15), None, at(20)),
+        ("t2", 8, "INICIADO", None, at(1), at(2), None, at(10)),
+    ]
+    current = current_tickets(spark.createDataFrame(rows, TABLES["tickets"]), columns=["store_id", "created_at", "started_at"])
+    assert set(map(tuple, current.collect())) == {(None, at(0), at(15)), (8, at(1), at(2))}
+    grouped = [line for line in current._jdf.queryExecution().optimizedPlan().toString().splitlines() if "max_by" in line]
+    assert grouped and not any("customer_name" in line for line in grouped)
+    assert real_waits(current).collect() == [(8, at(1), at(2))]
+
+
+def test_moments_count_the_periods_around_them(spark):
+    periods = spark.createDataFrame(
+        [(7, at(0), at(10)), (7, at(0), at(10)), (7, at(10), None), (7, at(-300), at(5)), (8, at(3), at(3)), (None, at(0), None)],
+        "store_id long, begins timestamp_ntz, ends timestamp_ntz",
+    )
+    moments = spark.createDataFrame(
+        [(1, 7, at(0)), (2, 7, at(5)), (3, 7, at(10)), (4, 7, at(-301)), (5, 8, at(3)), (6, 9, at(3)), (7, 7, at(900))],
+        "id long, store_id long, at timestamp_ntz",
+    )
+    counted = overlapping_periods(periods, moments, ["store_id"])
+    assert dict(counted.select("id", "periods").collect()) == {1: 3, 2: 2, 3: 1, 4: 0, 5: 0, 6: 0, 7: 1}
