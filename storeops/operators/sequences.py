alert_accuracy: sort the queue changes once for their running count

Symptom: The task that counts the queues of alert_accuracy held up to 170 MB and sorted every queue change twice.
Evidence: The running total joined each row with the total of its earlier buckets, which sorts by bucket, and only then sorted again to sum inside the bucket.
Fix: Sum inside the buckets first. The join with the earlier totals uses that order, and filters on the result go below it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1221 -> 896 s, shuffle 4.09 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.81 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 576 -> 373 MB; at 6 GB of input CPU 4836 -> 3464 s, shuffle 24.40 -> 13.31 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 4.89 GB, longest task 61 -> 54 s, peak JVM execution memory of a task 915 -> 671 MB; with hot keys, at 1 GB of input CPU 1214 -> 747 s, shuffle 4.00 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.81 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 576 -> 373 MB.

@@ -27,19 +27,20 @@ def running_total(
     """Inclusive running sum of ``value`` within ``keys`` in ``order``, split by ``bucket``.
 
     ``bucket`` must be non-decreasing in ``order``. The sum of all earlier buckets
-    comes from a window over the per-bucket totals; the rows of a bucket are then
-    summed in a window partitioned by key and bucket. The join on (key, bucket)
-    and the second window share one hash partitioning.
+    comes from a window over the per-bucket totals; the rows of a bucket are
+    summed in a window partitioned by key and bucket. That window comes before the
+    join on (key, bucket), which then needs no shuffle or sort of its own for the rows.
     """
     with_bucket = df.withColumn("_bucket", bucket)
     totals = with_bucket.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_bt"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bucket", F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off"))
-    joined = with_bucket.join(offsets, [*keys, "_bucket"], "inner")
     inside = (
         Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
-    return joined.withColumn(out, F.col("_off") + F.sum(value).over(inside)).drop("_off", "_bucket")
+    summed = with_bucket.withColumn("_inside", F.sum(value).over(inside))
+    joined = summed.join(offsets, [*keys, "_bucket"], "inner")
+    return joined.withColumn(out, F.col("_off") + F.col("_inside")).drop("_off", "_inside", "_bucket")
 
 
 def previous_in_order(
