@@ -10,7 +10,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from storeops.llm.texts import in_slices
+from storeops.llm.texts import BATCH_BYTES, in_slices
 from storeops.session import checkpoint_dataframe
 
 SLICE_BYTES = 1 << 16
@@ -55,10 +55,14 @@ def gathered(parts: DataFrame, merge: Callable[[Iterator[pd.DataFrame]], Iterato
     return whole
 
 
-def repeat_filter(texts: DataFrame, hashed: Callable[..., tuple[np.ndarray, np.ndarray]], bits: int) -> np.ndarray:
+def repeat_filter(
+    texts: DataFrame, hashed: Callable[..., tuple[np.ndarray, np.ndarray]], bits: int, together: int | None = None
+) -> np.ndarray:
     """The filter of hashes that occur two or more times in ``texts`` (data binary, without nulls).
 
     ``hashed`` takes a row's columns and gives its distinct hashes and those that it repeats by itself.
+    With ``together`` it takes lists, the columns of neighbouring rows with about so many bytes of data,
+    and answers for all of them at once.
     Each task fills two filters, for hashes seen once and seen twice, and sends only
     their non-empty slices, compressed, since few of their bits are set. Merged, a bit counts as seen twice if one side has it twice
     or both have it once. The result has no false negatives.
@@ -66,8 +70,9 @@ def repeat_filter(texts: DataFrame, hashed: Callable[..., tuple[np.ndarray, np.n
 
     def fill_both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
-        for batch in in_slices(batches, "data"):
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
+        for batch in in_slices(batches, "data", together or BATCH_BYTES):
+            columns = [column.to_pylist() for column in batch.columns]
+            for row in [columns] if together else zip(*columns):
                 hashes, again = hashed(*row)
                 if len(hashes):
                     fill(twice, np.concatenate((again, hashes[known(once, hashes)])))

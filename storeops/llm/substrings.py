@@ -11,7 +11,7 @@ a shuffle of their 128-bit hashes, which differ for different words at any size
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,10 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeops.llm.bloom import filter_bits, known, repeat_filter
-from storeops.llm.texts import utf8
+from storeops.llm.texts import in_slices, utf8
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SHORTEST = 8
+# Texts of about so many bytes are searched in one go; most are short, and one by one the calls cost more than the work.
+TOGETHER_BYTES = 1 << 20
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -49,14 +51,11 @@ def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def wide_hashes(text: bytes) -> np.ndarray:
-    """A 128-bit hash of each word, as two rows of 64-bit numbers."""
-    digests = b"".join(map(xxhash.xxh3_128_digest, text.split()))
-    return np.ascontiguousarray(np.frombuffer(digests, np.uint64).reshape(-1, 2).T)
-
-
-def word_hashes(text: bytes) -> np.ndarray:
-    return wide_hashes(text)[0]
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 128-bit hash of each word of the texts, as two rows of 64-bit numbers, and the place of its text."""
+    digests = [b"".join(map(xxhash.xxh3_128_digest, text.split())) for text in texts]
+    hashes = np.ascontiguousarray(np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2).T)
+    return hashes, np.repeat(np.arange(len(texts)), [len(d) // 16 for d in digests])
 
 
 def levels(size: int, shortest: int = SHORTEST) -> list[int]:
@@ -73,40 +72,38 @@ def anchors(words: np.ndarray, length: int, size: int) -> tuple[np.ndarray, np.n
     return sliding_min(subs, size - length + 1), subs
 
 
-def candidates(words: np.ndarray, size: int, filters: list[tuple[int, np.ndarray]]) -> np.ndarray:
-    """Which windows of ``size`` words have a repeated sub-window at every length so far."""
-    open_ = np.ones(max(0, len(words) - size + 1), bool)
+def candidates(words: np.ndarray, owners: np.ndarray, size: int, filters: list[tuple[int, np.ndarray]]) -> np.ndarray:
+    """Where windows of ``size`` words start that have a repeated sub-window at every length so far.
+
+    ``owners`` says which text each word is in. A window lies in one text.
+    """
+    at = np.flatnonzero(owners[: max(0, len(words) - size + 1)] == owners[size - 1 :])
     for length, filled in filters:
-        if open_.any():
-            best = anchors(words, length, size)[0]
+        if len(at):
+            best = anchors(words, length, size)[0][at]
             runs = np.flatnonzero(np.concatenate(([True], best[1:] != best[:-1])))
-            open_ &= np.repeat(known(filled, best[runs]), np.diff(np.append(runs, len(best))))
-    return open_
-
+            at = at[np.repeat(known(filled, best[runs]), np.diff(np.append(runs, len(best))))]
+    return at
 
-def repeat_filters(
-    texts: DataFrame, size: int, lengths: list[int], units: Callable[[bytes], np.ndarray]
-) -> list[tuple[int, np.ndarray]]:
-    """For each length a filter of the repeated sub-windows in ``texts`` (data binary).
 
-    ``units`` gives the hashes of the words, or other units, that make up a text.
-    """
+def repeat_filters(texts: DataFrame, size: int, lengths: list[int]) -> list[tuple[int, np.ndarray]]:
+    """For each length a filter of the repeated sub-windows in ``texts`` (data binary)."""
     context = texts.sparkSession.sparkContext
     bits = filter_bits(texts.count())
     filters: list[tuple[int, np.ndarray]] = []
     for length in lengths:
         held = context.broadcast(filters)
 
-        def hashed(data: bytes, length: int = length, held=held) -> tuple[np.ndarray, np.ndarray]:
-            words = units(data)
-            if len(words) < size:
+        def hashed(data: list[bytes], length: int = length, held=held) -> tuple[np.ndarray, np.ndarray]:
+            (words, _), owners = word_hashes(data)
+            at = candidates(words, owners, size, held.value)
+            if not len(at):
                 return words[:0], words[:0]
             best, subs = anchors(words, length, size)
-            best = np.unique(best[candidates(words, size, held.value)])
-            subs = np.sort(subs)
+            best, subs = np.unique(best[at]), np.sort(subs)
             return best, np.intersect1d(best, subs[1:][subs[1:] == subs[:-1]])
 
-        filters = [*filters, (length, repeat_filter(texts.select("data"), hashed, bits))]
+        filters = [*filters, (length, repeat_filter(texts.select("data"), hashed, bits, TOGETHER_BYTES))]
         if not filters[-1][1].any():
             break
     return filters
@@ -143,7 +140,7 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
     ``texts`` has (row long, data binary). Returns (row, starts array<int>), where a
     start may be listed more than once.
     """
-    filters = repeat_filters(texts, size, levels(size), word_hashes)
+    filters = repeat_filters(texts, size, levels(size))
     held = texts.sparkSession.sparkContext.broadcast(filters)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,16 +148,15 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
         0 for the only one, 1 for the first of several, 2 for the others. Of equal windows
         only the first goes to the comparison, but all of them are sure to repeat."""
         for batch in batches:
-            frame = batch.to_pandas()
-            for k in range(0, len(frame), 1024):
+            for k in range(0, batch.num_rows, 1024):
                 hashes, rows, starts = [], [], []
-                for row, data in zip(frame["row"][k : k + 1024], frame["data"][k : k + 1024]):
-                    words = wide_hashes(data)
-                    at = np.flatnonzero(candidates(words[0], size, held.value))
+                for part in in_slices([batch.slice(k, 1024)], "data", TOGETHER_BYTES):
+                    words, owners = word_hashes(part["data"].to_pylist())
+                    at = candidates(words[0], owners, size, held.value)
                     if len(at):
                         hashes.append(np.stack([window_hashes(half, size)[at] for half in words]))
-                        rows.append(np.full(len(at), row))
-                        starts.append(at.astype(np.int32))
+                        rows.append(part["row"].to_numpy()[owners[at]])
+                        starts.append((at - np.searchsorted(owners, owners[at])).astype(np.int32))
                 if hashes:
                     hashes = np.concatenate(hashes, axis=1).view(np.int64)
                     order = np.lexsort(hashes)

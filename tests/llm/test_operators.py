@@ -201,6 +201,14 @@ def test_passage_repeated_in_one_document_only(spark):
     assert found == {1: "between", 2: "", 3: "end", 4: "alone " * 3}
 
 
+def test_passages_do_not_run_on_into_the_next_document(spark):
+    words = [f"w{k}" for k in range(40)]
+    halves = [" ".join(words[:20]), " ".join(words[20:])]
+    rows = [(1, halves[0]), (2, halves[1]), (3, ""), (4, halves[0]), (4, halves[1]), (None, None), (5, " ".join(words))]
+    found = substrings.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    assert Counter((r["doc_id"], r["text"], r["words"]["n_removed"]) for r in found.collect()) == Counter((k, t or "", 0) for k, t in rows)
+
+
 def test_windows_with_half_a_hash_in_common_are_not_equal():
     names = ["hash", "also", "row", "start", "place"]
     batches = [[(1, 1, 10, 0, 0), (1, 2, 11, 1, 0)], [(1, 2, 12, 2, 0), (1, 3, 13, 3, 0)], [], [(2, 3, 14, 4, 1)], [(3, 3, 15, 5, 0)], [(3, 3, 16, 6, 0)]]
@@ -235,6 +243,14 @@ def test_filters_know_their_keys(spark):
     twice = bloom.repeat_filter(texts, lambda data: (np.frombuffer(data, np.uint64), np.zeros(0, np.uint64)), 1 << 22)
     assert bloom.known(twice, hashes[500:1000]).all() and not bloom.known(twice, hashes[1000:]).any()
 
+    def of_many(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        assert len(texts) == 3
+        found, counts = np.unique(np.frombuffer(b"".join(texts), np.uint64), return_counts=True)
+        return found, found[counts > 1]
+
+    twice = bloom.repeat_filter(texts.coalesce(1), of_many, 1 << 22, together=1 << 20)
+    assert bloom.known(twice, hashes[500:1000]).all() and not bloom.known(twice, hashes[1000:]).any()
+
 
 def test_strings_of_earlier_documents(spark, docs, texts):
     assert_earlier_strings_go(docs, texts)
